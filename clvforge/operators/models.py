@@ -105,6 +105,16 @@ def log_likelihood(params: PurchaseParams, dropout_at_first: bool = False,
     return ll
 
 
+def likelihood_row_part(params: PurchaseParams, dropout_at_first: bool = False,
+                        x="x", t_x="t_x", t_cal="t_cal") -> Column:
+    """The terms of ``log_likelihood`` that depend on recency and age:
+    -n ln(alpha + T) + ln(S + D). The remaining terms depend on ``x`` alone
+    (or are constants) and can be totalled from a histogram of ``x``."""
+    x_, _, T, n, log_s, log_d, has_d = _parts(params, dropout_at_first, x, t_x, t_cal)
+    log_sum = F.when(has_d, log_add_exp(log_s, log_d)).otherwise(log_s)
+    return log_sum - n * F.log(F.lit(params.alpha) + T)
+
+
 def _lbeta(a: float, b: float) -> float:
     return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
 
