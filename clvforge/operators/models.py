@@ -126,23 +126,14 @@ def p_alive(params: PurchaseParams, dropout_at_first: bool = False,
     return F.when(has_d, F.lit(1.0) / (F.lit(1.0) + F.exp(log_d - log_s))).otherwise(F.lit(1.0))
 
 
-def expected_orders(params: PurchaseParams, horizon, dropout_at_first: bool = False,
-                    x="x", t_x="t_x", t_cal="t_cal") -> Column:
-    """Expected purchase days in the next ``horizon`` days (a number or column).
+def negative_binomial_beta_series(rho: Column, c: Column, z: Column, a: float) -> Column:
+    """sum_{i>=1} NB(i; rho, z) sum_{m<i} B(a, c+m)/B(a, c).
 
-    P(alive) times sum_{i>=1} NB(i; r+x, z) sum_{m<i} B(a, c+m)/B(a, c), with
-    c = b + x + delta and z = h / (k alpha + T + h). The terms are positive and
-    need no gamma function: the negative-binomial weight and the beta ratio are
-    both stepped by a ratio. The series is cut after
-    ceil((rho + 10 sqrt(rho) + 40) / (1 - z)) terms, far in its tail.
+    NB(i; rho, z) = (rho)_i / i! (1-z)^rho z^i. The terms are positive and
+    need no gamma function: the negative-binomial weight and the beta ratio
+    are both stepped by a ratio, the weight in log space. The series is cut
+    after ceil((rho + 10 sqrt(rho) + 40) / (1 - z)) terms, far in its tail.
     """
-    x_, t_x_, T = _d(x), _d(t_x), _d(t_cal)
-    h = _d(horizon if isinstance(horizon, Column) else F.lit(float(horizon)))
-    r, alpha, a, b, k = params.r, params.alpha, params.a, params.b, params.k
-    delta = 1.0 if dropout_at_first else 0.0
-    rho = F.lit(r) + x_
-    c = F.lit(b) + x_ + delta
-    z = h / (F.lit(k * alpha) + T + h)
     terms = F.ceil((rho + F.lit(10.0) * F.sqrt(rho) + F.lit(40.0)) / (F.lit(1.0) - z)).cast("int")
     init = F.struct(
         (rho * F.log1p(-z)).alias("lnnb"),
@@ -159,11 +150,44 @@ def expected_orders(params: PurchaseParams, horizon, dropout_at_first: bool = Fa
         total = acc["total"] + F.exp(lnnb + F.log(v))
         return F.struct(lnnb.alias("lnnb"), v.alias("v"), ratio.alias("ratio"), total.alias("total"))
 
-    series = F.aggregate(F.sequence(F.lit(1), terms), init, step, lambda acc: acc["total"])
+    return F.when(z > 0, F.aggregate(F.sequence(F.lit(1), terms), init, step,
+                                     lambda acc: acc["total"])).otherwise(F.lit(0.0))
+
+
+def expected_orders(params: PurchaseParams, horizon, dropout_at_first: bool = False,
+                    x="x", t_x="t_x", t_cal="t_cal") -> Column:
+    """Expected purchase days in the next ``horizon`` days (a number or column).
+
+    P(alive) times sum_{i>=1} NB(i; r+x, z) sum_{m<i} B(a, c+m)/B(a, c), with
+    c = b + x + delta and z = h / (k alpha + T + h); see
+    ``negative_binomial_beta_series``.
+    """
+    x_, T = _d(x), _d(t_cal)
+    h = _d(horizon if isinstance(horizon, Column) else F.lit(float(horizon)))
+    r, alpha, a, b, k = params.r, params.alpha, params.a, params.b, params.k
+    delta = 1.0 if dropout_at_first else 0.0
+    rho = F.lit(r) + x_
+    c = F.lit(b) + x_ + delta
+    z = h / (F.lit(k * alpha) + T + h)
+    series = negative_binomial_beta_series(rho, c, z, a)
     value = p_alive(params, dropout_at_first, x, t_x, t_cal) * series
     return F.when(h > 0, value).otherwise(F.lit(0.0))
 
 
+def expected_repeats_by_age(params: PurchaseParams, age, dropout_at_first: bool = False) -> Column:
+    """Unconditional expected repeat purchases by age ``t`` of a new customer:
+    E[X(t)] = sum_{m>=1} P(N >= m) B(a, b+m-1+delta)/B(a, b), N ~ NB(r, t/(alpha+t)),
+    which is B(a, b+delta)/B(a, b) times the series with rho = r, c = b + delta.
+    0 for t <= 0."""
+    t = _d(age if isinstance(age, Column) else F.lit(float(age)))
+    r, alpha, a, b = params.r, params.alpha, params.a, params.b
+    delta = 1.0 if dropout_at_first else 0.0
+    z = t / (F.lit(alpha) + t)
+    scale = math.exp(_lbeta(a, b + delta) - _lbeta(a, b))
+    series = negative_binomial_beta_series(F.lit(r), F.lit(b + delta), z, a)
+    return F.when(t > 0, F.lit(scale) * series).otherwise(F.lit(0.0))
+
+
 def spend_expected_value(params: SpendParams, m="m", x="x") -> Column:
     """Expected profit per future purchase, shrunk from ``m`` towards the
     population mean p gamma / (q - 1); null when p x + q - 1 <= 0."""
