@@ -382,3 +382,34 @@ def fit_spend(data: SpendData, max_passes: int = 120) -> FitResult:
     total = spend_evaluator(data)([("spend", np.log(values))])[0]
     return FitResult(SPEND_NAMES, values, total if total is not None else f, converged, passes,
                      key="spend", at_bound=_at_bound(SPEND_NAMES, values))
+
+
+# ---------------------------------------------------------------- Pareto/NBD
+
+PARETO_NAMES = ("r", "alpha", "s", "beta")
+PARETO_START = (1.0, 1.0, 1.0, 1.0)
+
+
+def pareto_evaluator(data: PurchaseData):
+    from clvforge.operators import pareto as P
+
+    part = P.log_likelihood([F.col("p.r"), F.col("p.alpha"), F.col("p.s"), F.col("p.beta")])
+
+    def evaluate(batch):
+        rows = [tuple(float(v) for v in np.exp(u)) for _, u in batch]
+        exploded = data.patterns.select("x", "t_x", "t_cal", "w", _candidates(rows, PARETO_NAMES))
+        sums = dict(exploded.groupBy(F.col("p.id").alias("id"))
+                    .agg(F.sum(F.col("w") * part).alias("v")).collect())
+        return [sums.get(i) if sums.get(i) is not None and math.isfinite(sums.get(i)) else None
+                for i in range(len(rows))]
+    return evaluate
+
+
+def fit_pareto(data: PurchaseData, max_passes: int = 120) -> FitResult:
+    """Maximum-likelihood Pareto/NBD parameters over the kept patterns."""
+    found = maximize(pareto_evaluator(data), {"pnbd": np.log(PARETO_START)}, 4, max_passes=max_passes)
+    u, f, converged, passes = found["pnbd"]
+    values = tuple(float(min(v, UPPER)) for v in np.exp(u))
+    total = pareto_evaluator(data)([("pnbd", np.log(values))])[0]
+    return FitResult(PARETO_NAMES, values, total if total is not None else f, converged, passes,
+                     key="pnbd", at_bound=_at_bound(PARETO_NAMES, values))
