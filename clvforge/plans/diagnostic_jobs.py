@@ -69,3 +69,37 @@ def timing_patterns(spark: SparkSession, tables_dir: str, n: int = 30,
         end = C.latest_date(log)
         cutoff = (end or dt.date(1970, 1, 1)) - dt.timedelta(days=540)
     return G.timing_patterns(log, cutoff, n, seed)
+
+
+INCREMENTAL_TRANSACTIONS_SQL = "WITH " + model_jobs._EVENT_LOG_CTE + """,
+bounds AS (SELECT min(order_date) AS s, max(order_date) AS e FROM log),
+days AS (SELECT DISTINCT company_key, order_date FROM log),
+firsts AS (SELECT company_key, min(order_date) AS f FROM days GROUP BY company_key),
+rep AS (
+  SELECT CAST(floor((d.order_date - (SELECT s FROM bounds)) / 7) AS INTEGER) AS period
+  FROM days d JOIN firsts USING (company_key) WHERE d.order_date > firsts.f
+),
+periods AS (SELECT CAST(unnest(range(0, ((e - s) - 6) // 7 + 1)) AS INTEGER) AS period FROM bounds),
+counts AS (SELECT period, count(*) AS repeats FROM rep GROUP BY period)
+SELECT p.period, CAST((SELECT s FROM bounds) + 7 * p.period AS DATE) AS period_start,
+       CAST(coalesce(c.repeats, 0) AS BIGINT) AS repeats,
+       CAST(sum(coalesce(c.repeats, 0)) OVER (ORDER BY p.period) AS BIGINT) AS cumulative
+FROM periods p LEFT JOIN counts c USING (period)"""
+
+PURCHASE_REGULARITY_SQL = "WITH " + model_jobs._EVENT_LOG_CTE + """,
+days AS (SELECT DISTINCT company_key, order_date FROM log),
+ranked AS (
+  SELECT company_key, order_date,
+         row_number() OVER (PARTITION BY company_key ORDER BY order_date DESC) AS rn
+  FROM days
+),
+per AS (
+  SELECT company_key,
+         max(order_date) FILTER (WHERE rn = 1) AS d1,
+         max(order_date) FILTER (WHERE rn = 2) AS d2,
+         max(order_date) FILTER (WHERE rn = 3) AS d3
+  FROM ranked WHERE rn <= 3 GROUP BY company_key HAVING count(*) >= 3
+),
+u AS (SELECT CAST(d1 - d2 AS DOUBLE) / ((d1 - d2) + (d2 - d3)) AS u FROM per),
+agg AS (SELECT CAST(count(*) AS BIGINT) AS companies, avg((u - 0.5) * (u - 0.5)) AS v FROM u)
+SELECT companies, v, CASE WHEN v > 0 THEN (1 - 4 * v) / (8 * v) END AS regularity FROM agg"""

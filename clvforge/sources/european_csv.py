@@ -146,5 +146,6 @@ def write(df: DataFrame, path: str) -> str:
     """
     (format_frame(df).write.mode("overwrite")
      .option("sep", ";").option("header", True).option("quote", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path

@@ -73,6 +73,7 @@ def write_csv(df: DataFrame, path: str) -> str:
     (df.write.mode("overwrite")
      .option("header", True).option("nullValue", "NA").option("emptyValue", '""')
      .option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
 
@@ -82,6 +83,7 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.schema(schema)
             .option("header", True).option("nullValue", "NA")
             .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 
