@@ -17,6 +17,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clvforge.session import keep
+
 SUM_MONEY = "decimal(28,2)"
 
 
@@ -61,10 +63,14 @@ def cbs(event_log: DataFrame, cutoff: dt.date | None = None,
     Rows after the cutoff are ignored; customers first buying after it are
     absent. Always ``0 <= t_x <= t_cal``.
     """
+    days = purchase_days(event_log, customer)
     if cutoff is None:
-        cutoff = latest_date(event_log)
+        # Keep the day-level table (far smaller than the order lines) so the
+        # latest date and the summary come from one scan of the orders.
+        days = keep(days)
+        cutoff = days.agg(F.max("order_date")).first()[0]
     cut = F.lit(cutoff).cast("date")
-    days = purchase_days(event_log.where(F.col("order_date") <= cut), customer)
+    days = days.where(F.col("order_date") <= cut)
     return (_days_with_gaps(days, customer)
             .groupBy(customer)
             .agg(*_summary_columns(cut, F.lit(True))))
@@ -78,13 +84,13 @@ def cbs_holdout(event_log: DataFrame, cutoff: dt.date | None = None,
     minus ``holdout_days``. ``t_star`` is the same for every row; ``x_star`` and
     ``sales_star`` count purchase days and profit in (cutoff, end].
     """
-    end = latest_date(event_log)
+    days = keep(purchase_days(event_log, customer))
+    end = days.agg(F.max("order_date")).first()[0]
     if end is None:
         end = dt.date(1970, 1, 1)
     if cutoff is None:
         cutoff = end - dt.timedelta(days=holdout_days)
     cut = F.lit(cutoff).cast("date")
-    days = purchase_days(event_log, customer)
     in_cal = F.col("order_date") <= cut
     after = F.col("order_date") > cut
     t_star = (end - cutoff).days
@@ -111,9 +117,3 @@ def average_spend(summary: DataFrame, customer: str = "company_key") -> DataFram
                F.greatest(F.col("sales").cast("double") / F.col("x"), F.lit(0.0))).otherwise(F.lit(0.0))
     return summary.select(customer, "x", "sales", m.alias("m"))
 
-
-def purchase_statistics(summary: DataFrame) -> DataFrame:
-    """Distinct ``(x, t_x, t_cal)`` patterns with their weight: all that the
-    purchase-model likelihoods need apart from the total of ``litt``."""
-    return (summary.groupBy("x", "t_x", "t_cal")
-            .agg(F.count(F.lit(1)).cast("double").alias("w")))

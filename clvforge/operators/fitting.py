@@ -16,6 +16,7 @@ small, fixed-size table however many customers there are.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -197,9 +198,16 @@ class PurchaseData:
     litt_total: float
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread a kept fitting table over all cores: each pass multiplies every
+    row by the number of candidates, so the work is CPU-bound, while the
+    table itself is small in bytes and would otherwise land in few tasks."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def purchase_data(summary: DataFrame) -> PurchaseData:
-    patterns = keep(summary.groupBy("x", "t_x", "t_cal")
-                    .agg(F.count(F.lit(1)).cast("double").alias("w")))
+    patterns = keep(_spread(summary.groupBy("x", "t_x", "t_cal")
+                            .agg(F.count(F.lit(1)).cast("double").alias("w"))))
     hist = (patterns.groupBy("x").agg(F.sum("w").alias("c"))
             .orderBy("x").limit(MAX_HISTOGRAM + 1).collect())
     if len(hist) > MAX_HISTOGRAM:
@@ -229,60 +237,68 @@ def _sql_double(value: float) -> str:
     return repr(float(value)) + "D"
 
 
-def _candidates(rows: list[tuple], names: tuple):
-    """Candidate parameter vectors exploded next to each data row.
-
-    They are written as one array-of-struct literal (a single expression sent
-    to the JVM), so one aggregate scores every candidate, grouped by candidate
-    id. The array is passed to generated code by reference, so later passes
-    with new values reuse the compiled code.
-    """
+def _candidate_array(rows: list[tuple], names: tuple) -> str:
+    """Candidate parameter vectors as one SQL array-of-struct literal."""
     structs = []
     for i, row in enumerate(rows):
         fields = ", ".join(f"'{n}', {_sql_double(v)}" for n, v in zip(names, row))
         structs.append(f"named_struct('id', {i}, {fields})")
-    return F.expr(f"explode(array({', '.join(structs)}))").alias("p")
+    return f"array({', '.join(structs)})"
 
 
-def _purchase_terms(exploded: DataFrame, dropout_at_first: bool) -> DataFrame:
-    """Per row and candidate: w * (-n ln(alpha + T) + ln(S + D)).
+def _candidates(rows: list[tuple], names: tuple):
+    """Candidate parameter vectors exploded next to each data row.
 
-    Built as a short chain of projections so that shared terms are computed
-    once and the expression trees stay small; S is stepped through its k terms
-    with ``aggregate`` instead of being unrolled.
+    They are written as one array-of-struct literal (a single expression sent
+    to the JVM), so one aggregate scores every candidate, grouped by candidate
+    id. The array is passed to generated code by reference, so later passes
+    with new values reuse the compiled code.
     """
-    delta = 1.0 if dropout_at_first else 0.0
-    x = F.col("x").cast("double")
-    T = F.col("t_cal").cast("double")
-    step1 = exploded.select(
-        F.col("p.id").alias("id"), "w", x.alias("xd"),
-        F.col("p.k").alias("k"), F.col("p.a").alias("a"), F.col("p.b").alias("b"),
-        (F.col("p.r") + F.col("p.k") * x).alias("n"),
-        ((T - F.col("t_x")) / (F.col("p.alpha") + T)).alias("u"),
-        F.log(F.col("p.alpha") + T).alias("lat"),
-        F.log(F.col("p.alpha") + F.col("t_x")).alias("ltx"))
-    n, u, k = F.col("n"), F.col("u"), F.col("k")
-    init = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
-
-    def add_term(acc, j):
-        jd = j.cast("double")
-        term = acc["term"] * (n + jd - 1.0) / jd * u
-        return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
-
-    s_sum = F.when(k > 1.5, F.aggregate(F.sequence(F.lit(1), (k - 1.0).cast("int")), init, add_term,
-                                        lambda acc: acc["total"])).otherwise(F.lit(1.0))
-    step2 = step1.select(
-        "id", "w", "n", "lat",
-        F.log(s_sum).alias("log_s"),
-        (F.log(F.col("a")) - F.log(F.col("b") + F.col("xd") + (delta - 1.0))
-         + n * (F.col("lat") - F.col("ltx"))).alias("log_d"),
-        ((F.col("xd") + delta) > 0).alias("has_d"))
-    log_s, log_d = F.col("log_s"), F.col("log_d")
-    log_sum = F.when(F.col("has_d"), log_add_exp(log_s, log_d)).otherwise(log_s)
-    return step2.select("id", (F.col("w") * (log_sum - n * F.col("lat"))).alias("v"))
+    return F.expr(f"explode({_candidate_array(rows, names)})").alias("p")
+
+
+def _view(df: DataFrame) -> str:
+    """Register a kept fitting table under a unique temporary view name."""
+    name = f"clvforge_fit_{uuid.uuid4().hex}"
+    df.createOrReplaceTempView(name)
+    return name
+
+
+_PURCHASE_PASS = """
+SELECT id, sum(v) AS v FROM (
+  SELECT id, w * (CASE WHEN has_d THEN greatest(log_s, log_d) + log1p(exp(-abs(log_s - log_d)))
+                       ELSE log_s END - n * lat) AS v
+  FROM (
+    SELECT id, w, n, lat,
+           ln(CASE WHEN k > 1.5 THEN aggregate(
+                  sequence(1, CAST(k - 1 AS INT)),
+                  named_struct('term', 1.0D, 'total', 1.0D),
+                  (acc, j) -> named_struct('term', acc.term * (n + j - 1) / j * u,
+                                           'total', acc.total + acc.term * (n + j - 1) / j * u),
+                  acc -> acc.total)
+                ELSE 1.0D END) AS log_s,
+           ln(a) - ln(b + xd + ({delta} - 1.0D)) + n * (lat - ltx) AS log_d,
+           (xd + {delta}) > 0 AS has_d
+    FROM (
+      SELECT p.id AS id, w, CAST(x AS DOUBLE) AS xd, p.k AS k, p.a AS a, p.b AS b,
+             p.r + p.k * CAST(x AS DOUBLE) AS n,
+             (CAST(t_cal AS DOUBLE) - CAST(t_x AS DOUBLE)) / (p.alpha + CAST(t_cal AS DOUBLE)) AS u,
+             ln(p.alpha + CAST(t_cal AS DOUBLE)) AS lat,
+             ln(p.alpha + CAST(t_x AS DOUBLE)) AS ltx
+      FROM {view} LATERAL VIEW explode({candidates}) c AS p
+    )
+  )
+) GROUP BY id"""
 
 
 def purchase_evaluator(data: PurchaseData, dropout_at_first: bool):
+    """One distributed pass per call: the total log-likelihood of every
+    ``(k, log-parameters)`` candidate, written as one SQL statement over the
+    kept patterns (one call into the JVM per pass)."""
+    spark = data.patterns.sparkSession
+    view = _view(data.patterns)
+    delta = "1.0D" if dropout_at_first else "0.0D"
+
     def evaluate(batch):
         rows = []
         params = []
@@ -290,10 +306,9 @@ def purchase_evaluator(data: PurchaseData, dropout_at_first: bool):
             r, alpha, a, b = (float(v) for v in np.exp(u))
             params.append(M.PurchaseParams(r, alpha, a, b, int(k)))
             rows.append((float(k), r, alpha, a, b))
-        exploded = data.patterns.select("x", "t_x", "t_cal", "w",
-                                        _candidates(rows, ("k", "r", "alpha", "a", "b")))
-        terms = _purchase_terms(exploded, dropout_at_first)
-        sums = dict(terms.groupBy("id").agg(F.sum("v").alias("v")).collect())
+        sql = _PURCHASE_PASS.format(delta=delta, view=view,
+                                    candidates=_candidate_array(rows, ("k", "r", "alpha", "a", "b")))
+        sums = dict(spark.sql(sql).collect())
         out = []
         for i, p in enumerate(params):
             v = sums.get(i)
@@ -337,8 +352,8 @@ class SpendData:
 
 
 def spend_data(average_spend: DataFrame) -> SpendData:
-    rows = keep(average_spend.where((F.col("x") > 0) & (F.col("m") > 0))
-                .groupBy("x", "m").agg(F.count(F.lit(1)).cast("double").alias("w")))
+    rows = keep(_spread(average_spend.where((F.col("x") > 0) & (F.col("m") > 0))
+                        .groupBy("x", "m").agg(F.count(F.lit(1)).cast("double").alias("w"))))
     hist = rows.groupBy("x").agg(F.sum("w").alias("c")).orderBy("x").limit(MAX_HISTOGRAM + 1).collect()
     if len(hist) > MAX_HISTOGRAM:
         raise ValueError("histogram of x is larger than expected for day-level summaries")

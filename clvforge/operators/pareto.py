@@ -20,15 +20,24 @@ frequent buyers stay finite.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clvforge.functions import special
 from clvforge.functions.special import lbeta_np, lgamma_np
 from clvforge.operators.models import ParetoParams
 
+# The UDFs below ship their NumPy code with each job, so executors need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(special)
+
 MAX_TERMS = 200_000
 CALIBRATION_BINS = 7
 
