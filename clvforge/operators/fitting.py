@@ -321,16 +321,19 @@ def purchase_evaluator(data: PurchaseData, dropout_at_first: bool):
 def fit_purchase(data: PurchaseData, ks=range(1, 13), dropout_at_first: bool = False,
                  max_passes: int = 120) -> list[FitResult]:
     """Fit the (M)BG/CNBD-k model for each ``k``; one result per k."""
+    evaluate = purchase_evaluator(data, dropout_at_first)
     starts = {int(k): np.log(PURCHASE_START) for k in ks}
-    found = maximize(purchase_evaluator(data, dropout_at_first), starts, 4, max_passes=max_passes)
+    found = maximize(evaluate, starts, 4, max_passes=max_passes)
+    keys = sorted(found)
+    values = {k: tuple(float(min(v, UPPER)) for v in np.exp(found[k][0])) for k in keys}
+    # Report every total recomputed at exactly the returned values, in one pass.
+    totals = evaluate([(k, np.log(values[k])) for k in keys])
     results = []
-    for k, (u, f, converged, passes) in found.items():
-        values = tuple(float(min(v, UPPER)) for v in np.exp(u))
-        # Report the total recomputed at exactly the returned values.
-        total = purchase_evaluator(data, dropout_at_first)([(k, np.log(values))])[0]
-        results.append(FitResult(PURCHASE_NAMES, values, total if total is not None else f,
-                                 converged, passes, key=k, at_bound=_at_bound(PURCHASE_NAMES, values)))
-    return sorted(results, key=lambda res: res.key)
+    for k, total in zip(keys, totals):
+        _, f, converged, passes = found[k]
+        results.append(FitResult(PURCHASE_NAMES, values[k], total if total is not None else f,
+                                 converged, passes, key=k, at_bound=_at_bound(PURCHASE_NAMES, values[k])))
+    return results
 
 
 def best_fit(results: list[FitResult]) -> FitResult:
@@ -369,19 +372,25 @@ def spend_total(data: SpendData, p: float, q: float, g: float, row_total: float)
                  + data.n * (q * math.log(g) - math.lgamma(q)))
 
 
+_SPEND_PASS = """
+SELECT p.id AS id,
+       sum(w * ((p.p * CAST(x AS DOUBLE) - 1.0D) * ln(m) + p.p * CAST(x AS DOUBLE) * ln(CAST(x AS DOUBLE))
+                - (p.p * CAST(x AS DOUBLE) + p.q) * ln(p.gamma + m * CAST(x AS DOUBLE)))) AS v
+FROM {view} LATERAL VIEW explode({candidates}) c AS p
+GROUP BY p.id"""
+
+
 def spend_evaluator(data: SpendData):
-    x = F.col("x").cast("double")
-    m = F.col("m")
-    p, q, g = F.col("p.p"), F.col("p.q"), F.col("p.gamma")
-    part = (p * x - 1.0) * F.log(m) + p * x * F.log(x) - (p * x + q) * F.log(g + m * x)
+    """Total Gamma-Gamma log-likelihood of each candidate, one SQL pass per call."""
+    spark = data.rows.sparkSession
+    view = _view(data.rows)
 
     def evaluate(batch):
         rows = [tuple(float(v) for v in np.exp(u)) for _, u in batch]
         if data.n == 0:
             return [0.0 for _ in batch]
-        exploded = data.rows.select("x", "m", "w", _candidates(rows, SPEND_NAMES))
-        sums = dict(exploded.groupBy(F.col("p.id").alias("id"))
-                    .agg(F.sum(F.col("w") * part).alias("v")).collect())
+        sql = _SPEND_PASS.format(view=view, candidates=_candidate_array(rows, SPEND_NAMES))
+        sums = dict(spark.sql(sql).collect())
         out = []
         for i, prm in enumerate(rows):
             v = sums.get(i)
@@ -391,10 +400,11 @@ def spend_evaluator(data: SpendData):
 
 
 def fit_spend(data: SpendData, max_passes: int = 120) -> FitResult:
-    found = maximize(spend_evaluator(data), {"spend": np.log(SPEND_START)}, 3, max_passes=max_passes)
+    evaluate = spend_evaluator(data)
+    found = maximize(evaluate, {"spend": np.log(SPEND_START)}, 3, max_passes=max_passes)
     u, f, converged, passes = found["spend"]
     values = tuple(float(min(v, UPPER)) for v in np.exp(u))
-    total = spend_evaluator(data)([("spend", np.log(values))])[0]
+    total = evaluate([("spend", np.log(values))])[0]
     return FitResult(SPEND_NAMES, values, total if total is not None else f, converged, passes,
                      key="spend", at_bound=_at_bound(SPEND_NAMES, values))
 
@@ -422,9 +432,10 @@ def pareto_evaluator(data: PurchaseData):
 
 def fit_pareto(data: PurchaseData, max_passes: int = 120) -> FitResult:
     """Maximum-likelihood Pareto/NBD parameters over the kept patterns."""
-    found = maximize(pareto_evaluator(data), {"pnbd": np.log(PARETO_START)}, 4, max_passes=max_passes)
+    evaluate = pareto_evaluator(data)
+    found = maximize(evaluate, {"pnbd": np.log(PARETO_START)}, 4, max_passes=max_passes)
     u, f, converged, passes = found["pnbd"]
     values = tuple(float(min(v, UPPER)) for v in np.exp(u))
-    total = pareto_evaluator(data)([("pnbd", np.log(values))])[0]
+    total = evaluate([("pnbd", np.log(values))])[0]
     return FitResult(PARETO_NAMES, values, total if total is not None else f, converged, passes,
                      key="pnbd", at_bound=_at_bound(PARETO_NAMES, values))
