@@ -193,8 +193,7 @@ def cvr_clv_comparison(spark: SparkSession, tables_dir: str,
     scored, purchase, spend = fit_and_score(summary, key="cvr")
     model_report(purchase, spend, spark)
     result = _compare(scored, R.company_rollup(t.order_fact, t.company_dim, t.customer_dim))
-    out = output_dir or sinks.output_root(spark)
-    european_csv.write(result, sinks.scratch_path(spark, "cvr_clv_comparison"))
+    european_csv.write(result, output_dir or sinks.scratch_path(spark, "cvr_clv_comparison"))
     return result
 
 
@@ -211,3 +210,18 @@ def holdout_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = out.agg(F.sum("x_star"), F.sum("expected_orders")).first()
     log.info("holdout fit %s; actual %s, expected %s", best.as_dict(), totals[0], totals[1])
     return out
+
+
+def company_clv_fit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted purchase and spend parameters behind the company CLV table:
+    chosen k, every parameter, both log-likelihoods, and which parameters sit
+    at the 10,000 bound (``at_bound`` = 1.0)."""
+    summary = keep(MJ.company_cbs(spark, tables_dir))
+    purchase, _ = fit_purchase_model(summary, False)
+    spend = spend_fit_result(C.average_spend(summary))
+    report = model_report(purchase, spend, spark)
+    bounds = [("purchase", f"at_bound_{n}", 1.0) for n in purchase.at_bound]
+    bounds += [("spend", f"at_bound_{n}", 1.0) for n in spend.at_bound]
+    if bounds:
+        report = report.unionByName(spark.createDataFrame(bounds, report.schema))
+    return report
