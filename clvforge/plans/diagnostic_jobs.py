@@ -103,3 +103,21 @@ per AS (
 u AS (SELECT CAST(d1 - d2 AS DOUBLE) / ((d1 - d2) + (d2 - d3)) AS u FROM per),
 agg AS (SELECT CAST(count(*) AS BIGINT) AS companies, avg((u - 0.5) * (u - 0.5)) AS v FROM u)
 SELECT companies, v, CASE WHEN v > 0 THEN (1 - 4 * v) / (8 * v) END AS regularity FROM agg"""
+
+
+ESTIMATE_SCATTER_BINS_SQL = fit_jobs._CVR_MODEL_CTE + """
+SELECT CAST(least(floor(clv540 / 100), 49) AS INTEGER) AS bin_model,
+       CAST(least(floor(CAST(clv540_2 AS DOUBLE) / 100), 49) AS INTEGER) AS bin_rollup,
+       CAST(count(*) AS BIGINT) AS n
+FROM comparison
+WHERE clv540 BETWEEN 0 AND 5000 AND clv540_2 BETWEEN 0 AND 5000
+GROUP BY 1, 2"""
+
+CLV_ESTIMATE_CORRELATION_SQL = fit_jobs._CVR_MODEL_CTE + """
+SELECT CAST(count(*) FILTER (WHERE clv540 IS NOT NULL AND clv540_2 IS NOT NULL) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE clv540 IS NULL OR clv540_2 IS NULL) AS BIGINT) AS skipped,
+       CASE WHEN regr_sxx(CAST(clv540_2 AS DOUBLE), clv540) > 0 AND regr_syy(CAST(clv540_2 AS DOUBLE), clv540) > 0
+            THEN regr_sxy(CAST(clv540_2 AS DOUBLE), clv540)
+                 / sqrt(regr_sxx(CAST(clv540_2 AS DOUBLE), clv540) * regr_syy(CAST(clv540_2 AS DOUBLE), clv540))
+       END AS correlation
+FROM comparison"""

@@ -19,6 +19,7 @@ from clvforge.operators import fitting as FT
 from clvforge.operators import models as M
 from clvforge.operators import rollup as R
 from clvforge.plans import model_jobs as MJ
+from clvforge.plans import rollup_jobs as rollup_sql
 from clvforge.session import keep
 from clvforge.sources import sinks
 from clvforge.sources.tables import Tables
@@ -225,3 +226,25 @@ def company_clv_fit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     if bounds:
         report = report.unionByName(spark.createDataFrame(bounds, report.schema))
     return report
+
+
+_CVR_MODEL_CTE = ("WITH rollup AS (" + rollup_sql.COMPANY_ROLLUP_SQL + "), " + MJ._EVENT_LOG_CTE + """,
+cvr_log AS (
+  SELECT cp.cvr, l.order_date, l.profit FROM log l JOIN company_dim cp USING (company_key)
+),""" + MJ._cbs_cte_for("cvr_log", "cvr", "cvr_cbs") + "," +
+    MJ._expected_orders_sql("cvr_cbs", "cvr", "540", False, prefix="cvr_eo") + """,
+cvr_model AS (
+  SELECT c.cvr, c.x AS rep_transactions, c.sales AS sum_profit, e.expected_orders AS est_orders540,
+         CASE WHEN c.x > 0 THEN e.p_alive END AS active,
+         e.expected_orders * """ + MJ._spend_sql(MJ._M_SQL, "c.x") + """ AS clv540
+  FROM cvr_cbs c JOIN cvr_eo_out e ON e.cvr IS NOT DISTINCT FROM c.cvr
+),
+comparison AS (
+  SELECT m.cvr, r.company_name, m.rep_transactions, m.sum_profit, m.est_orders540, m.active, m.clv540,
+         r.cltv_togo540_profit AS clv540_2,
+         (m.clv540 + CAST(r.cltv_togo540_profit AS DOUBLE)) / 2 AS clv_avg
+  FROM cvr_model m JOIN rollup r ON r.cvr IS NOT DISTINCT FROM m.cvr
+)""")
+
+CVR_CLV_COMPARISON_SCORED_SQL = _CVR_MODEL_CTE + """
+SELECT * FROM comparison"""

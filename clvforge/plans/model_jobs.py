@@ -16,6 +16,7 @@ from clvforge.operators import cbs as C
 from clvforge.operators import eventlog as E
 from clvforge.operators import models as M
 from clvforge.operators import rollup as R
+from clvforge.plans import rollup_jobs as rollup_sql
 from clvforge.sources.tables import Tables
 
 HORIZON = 540
@@ -171,17 +172,18 @@ def clv_horizon_curve(spark: SparkSession, tables_dir: str, horizons=CURVE_HORIZ
                       spend: M.SpendParams = M.DEFAULT_SPEND) -> DataFrame:
     """Total expected purchase days and profit for several horizons.
 
-    All horizons are evaluated in one pass over the summary: one sum per
-    horizon in a single global aggregate, then reshaped to rows.
+    Each company's expected orders are computed once per horizon in one
+    projection, then every horizon is totalled in a single global aggregate
+    and reshaped to rows.
     """
     s = company_cbs(spark, tables_dir).withColumn("m", average_spend_column())
-    value = M.spend_expected_value(spend)
+    per_company = s.select(M.spend_expected_value(spend).alias("value"),
+                           *[M.expected_orders(purchase, h).alias(f"e{h}") for h in horizons])
     aggs = [F.count(F.lit(1)).alias("companies")]
     for h in horizons:
-        est = M.expected_orders(purchase, h)
-        aggs.append(F.sum(est).alias(f"o{h}"))
-        aggs.append(F.sum(est * value).alias(f"p{h}"))
-    totals = s.agg(*aggs)
+        aggs.append(F.sum(f"e{h}").alias(f"o{h}"))
+        aggs.append(F.sum(F.col(f"e{h}") * F.col("value")).alias(f"p{h}"))
+    totals = per_company.agg(*aggs)
     stack = ", ".join(f"{h}, o{h}, p{h}" for h in horizons)
     return totals.selectExpr(
         "companies",
@@ -358,3 +360,117 @@ SELECT company_key, m, x,
        CASE WHEN 3.0 * x + 4.0 - 1.0 > 0 THEN 3.0 * (100.0 + m * x) / (3.0 * x + 4.0 - 1.0) END
          AS expected_spend
 FROM avg_spend"""
+
+
+def _expected_orders_sql(src: str, key: str, horizon: str, dropout_at_first: bool,
+                         prefix: str = "eo", params: M.PurchaseParams = M.DEFAULT_PURCHASE) -> str:
+    """CTEs ending in ``{prefix}_out(key, expected_orders, p_alive)`` that state
+    expected purchase days over ``horizon`` (a SQL expression over ``src``)
+    for the rows of ``src`` (which has x, t_x, t_cal), by summing the series
+    term by term with window sums. DuckDB dialect."""
+    r, alpha, a, b = params.r, params.alpha, params.a, params.b
+    delta = 1.0 if dropout_at_first else 0.0
+    has_d = "TRUE" if dropout_at_first else "x > 0"
+    return f"""
+{prefix}_base AS (
+  SELECT {key}, x, t_x, t_cal, CAST({horizon} AS DOUBLE) AS h,
+         {r} + x AS rho, {b} + x + {delta} AS c,
+         CAST({horizon} AS DOUBLE) / ({alpha} + t_cal + CAST({horizon} AS DOUBLE)) AS z,
+         ln({a}) - ln({b} + x + {delta} - 1) + ({r} + x) * (ln({alpha} + t_cal) - ln({alpha} + t_x)) AS log_d
+  FROM {src}
+),
+{prefix}_terms AS (
+  SELECT {key}, rho, c, z,
+         unnest(generate_series(1, CAST(ceil((rho + 10 * sqrt(rho) + 40) / (1 - z)) AS BIGINT))) AS i
+  FROM {prefix}_base WHERE h > 0
+),
+{prefix}_logs AS (
+  SELECT {key}, i,
+         rho * ln(1 - z) + sum(ln(z * (rho + i - 1) / i)) OVER w AS lnnb,
+         coalesce(sum(ln((c + i - 1) / ({a} + c + i - 1))) OVER w_prev, 0) AS ln_r_prev
+  FROM {prefix}_terms
+  WINDOW w AS (PARTITION BY {key} ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         w_prev AS (PARTITION BY {key} ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+{prefix}_v AS (
+  SELECT {key}, lnnb,
+         sum(exp(ln_r_prev)) OVER (PARTITION BY {key} ORDER BY i
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS v
+  FROM {prefix}_logs
+),
+{prefix}_series AS (SELECT {key}, sum(exp(lnnb + ln(v))) AS series FROM {prefix}_v GROUP BY {key}),
+{prefix}_out AS (
+  SELECT b.{key},
+         CASE WHEN {has_d} THEN 1.0 / (1.0 + exp(least(b.log_d, 700))) ELSE 1.0 END AS p_alive,
+         CASE WHEN b.h > 0 THEN (CASE WHEN {has_d} THEN 1.0 / (1.0 + exp(least(b.log_d, 700))) ELSE 1.0 END)
+                                * s.series ELSE 0.0 END AS expected_orders
+  FROM {prefix}_base b LEFT JOIN {prefix}_series s ON s.{key} IS NOT DISTINCT FROM b.{key}
+)"""
+
+
+BGCNBD_EXPECTED_ORDERS_SQL = "WITH " + _CBS_CTE + "," + _expected_orders_sql("cbs", "company_key", "540", False) + """
+SELECT company_key, expected_orders FROM eo_out"""
+
+MBGCNBD_EXPECTED_ORDERS_SQL = "WITH holdout AS (" + COMPANY_CBS_HOLDOUT_SQL + ")," + _expected_orders_sql(
+    "holdout", "company_key", "t_star", True) + """
+SELECT h.company_key, h.t_star, e.expected_orders, h.x_star
+FROM holdout h JOIN eo_out e USING (company_key)"""
+
+# Model columns per summary row at the frozen parameters (p = 3, q = 4, gamma = 100).
+_MODEL_CLV_CTE = _CBS_CTE + "," + _expected_orders_sql("cbs", "company_key", "540", False) + """,
+model AS (
+  SELECT c.company_key, c.x AS rep_transactions, c.sales AS sum_profit,
+         e.expected_orders AS est_orders540,
+         CASE WHEN c.x > 0 THEN e.p_alive END AS active,
+         e.expected_orders * CASE WHEN 3.0 * c.x + 3.0 > 0 THEN 3.0 * (100.0 + (
+             CASE WHEN c.x > 0 THEN greatest(CAST(c.sales AS DOUBLE) / c.x, 0.0) ELSE 0.0 END) * c.x)
+             / (3.0 * c.x + 3.0) END AS clv540
+  FROM cbs c JOIN eo_out e USING (company_key)
+)"""
+
+COMPANY_MODEL_CLV_SQL = "WITH " + _MODEL_CLV_CTE + """
+SELECT company_key, rep_transactions, sum_profit, est_orders540, active, clv540 FROM model"""
+
+COMPANY_CLV_SCORED_SQL = "WITH rollup AS (" + rollup_sql.COMPANY_ROLLUP_SQL + "), " + _MODEL_CLV_CTE + """
+SELECT m.company_key, CAST(m.rep_transactions + 1 AS BIGINT) AS transactions, m.active, m.est_orders540,
+       m.sum_profit AS profit_to_date, m.clv540, r.cltv_togo540_profit AS clv540_old,
+       (m.clv540 + CAST(r.cltv_togo540_profit AS DOUBLE)) / 2 AS clv_avg
+FROM model m JOIN rollup r USING (company_key)"""
+
+
+def _cbs_cte_for(log: str, key: str, name: str) -> str:
+    """CTEs ``{name}_days``, ``{name}_gaps`` and ``{name}`` summarising the
+    purchase log CTE ``log`` per ``key`` up to its latest date."""
+    return f"""
+{name}_cut AS (SELECT max(order_date) AS cutoff FROM {log}),
+{name}_days AS (
+  SELECT {key}, order_date, sum(coalesce(profit, 0)) AS day_profit
+  FROM {log} GROUP BY {key}, order_date
+),
+{name}_gaps AS (
+  SELECT *, order_date - lag(order_date) OVER (PARTITION BY {key} ORDER BY order_date) AS gap
+  FROM {name}_days
+),
+{name} AS (
+  SELECT {key}, CAST(count(*) - 1 AS BIGINT) AS x,
+         CAST(max(order_date) - min(order_date) AS INTEGER) AS t_x,
+         CAST((SELECT cutoff FROM {name}_cut) - min(order_date) AS INTEGER) AS t_cal,
+         coalesce(sum(ln(gap)), 0) AS litt, min(order_date) AS first_date,
+         CAST(sum(day_profit) AS DECIMAL(28,2)) AS sales
+  FROM {name}_gaps GROUP BY {key}
+)"""
+
+
+def _spend_sql(m: str, x: str) -> str:
+    """Expected spend at p = 3, q = 4, gamma = 100 (DuckDB)."""
+    return f"CASE WHEN 3.0 * {x} + 3.0 > 0 THEN 3.0 * (100.0 + ({m}) * {x}) / (3.0 * {x} + 3.0) END"
+
+
+_M_SQL = "CASE WHEN c.x > 0 THEN greatest(CAST(c.sales AS DOUBLE) / c.x, 0.0) ELSE 0.0 END"
+
+CLV_HORIZON_CURVE_SQL = "WITH " + _CBS_CTE + "".join(
+    "," + _expected_orders_sql("cbs", "company_key", str(h), False, prefix=f"eo{h}") for h in CURVE_HORIZONS) + "\n" + \
+    "\nUNION ALL\n".join(
+        f"""SELECT {h} AS horizon, CAST(count(*) AS BIGINT) AS companies, sum(e.expected_orders) AS expected_orders,
+       sum(e.expected_orders * {_spend_sql(_M_SQL, 'c.x')}) AS expected_profit
+FROM cbs c JOIN eo{h}_out e USING (company_key)""" for h in CURVE_HORIZONS)

@@ -4,7 +4,7 @@ rows and repeated keys."""
 
 import pytest
 
-from clvforge.plans import diagnostic_jobs, model_jobs, name_jobs, rollup_jobs
+from clvforge.plans import diagnostic_jobs, fit_jobs, model_jobs, name_jobs, rollup_jobs
 from compare import compare_with_sql
 from conftest import duck
 
@@ -32,6 +32,14 @@ CASES = [
     (name_jobs.name_cvr_clv_sums, name_jobs.NAME_CVR_CLV_SUMS_SQL),
     (diagnostic_jobs.incremental_transactions, diagnostic_jobs.INCREMENTAL_TRANSACTIONS_SQL),
     (diagnostic_jobs.purchase_regularity, diagnostic_jobs.PURCHASE_REGULARITY_SQL),
+    (model_jobs.bgcnbd_expected_orders, model_jobs.BGCNBD_EXPECTED_ORDERS_SQL),
+    (model_jobs.mbgcnbd_expected_orders, model_jobs.MBGCNBD_EXPECTED_ORDERS_SQL),
+    (model_jobs.company_model_clv, model_jobs.COMPANY_MODEL_CLV_SQL),
+    (model_jobs.company_clv_scored, model_jobs.COMPANY_CLV_SCORED_SQL),
+    (model_jobs.clv_horizon_curve, model_jobs.CLV_HORIZON_CURVE_SQL),
+    (fit_jobs.cvr_clv_comparison_scored, fit_jobs.CVR_CLV_COMPARISON_SCORED_SQL),
+    (diagnostic_jobs.estimate_scatter_bins, diagnostic_jobs.ESTIMATE_SCATTER_BINS_SQL),
+    (diagnostic_jobs.clv_estimate_correlation, diagnostic_jobs.CLV_ESTIMATE_CORRELATION_SQL),
 ]
 
 
