@@ -42,20 +42,39 @@ MAX_TERMS = 200_000
 CALIBRATION_BINS = 7
 
 
-def _euler_series(a_plus_1_minus_w, a_plus_1, z):
-    """sum_j (a+1-w)_j / (a+1)_j z^j for arrays; terms decrease monotonically."""
-    term = np.ones_like(z)
+def _sum_series(ratio, z, *args):
+    """sum_j t_j with t_0 = 1 and t_{j+1} = t_j * ratio(j, *args) * z, per row.
+
+    Rows leave the loop as soon as their terms stop mattering (and are
+    falling), so a batch pays for its slow rows only, not for every row.
+    """
+    z = np.asarray(z, dtype=float)
     total = np.ones_like(z)
-    active = z > 0
+    idx = np.nonzero(z > 0)[0]
+    term = np.ones(len(idx))
+    tot = np.ones(len(idx))
+    zz = z[idx]
+    parts = [np.asarray(a, dtype=float)[idx] for a in args]
     j = 0
-    while active.any() and j < MAX_TERMS:
-        term = np.where(active, term * (a_plus_1_minus_w + j) / (a_plus_1 + j) * z, 0.0)
-        total = total + term
-        active = active & (term > 1e-17 * total)
+    while len(idx) and j < MAX_TERMS:
+        step = ratio(j, *parts) * zz
+        term = term * step
+        tot = tot + term
+        going = ~((step < 1.0) & (term <= 1e-17 * tot))
+        if not going.all():
+            total[idx[~going]] = tot[~going]
+            idx, term, tot, zz = idx[going], term[going], tot[going], zz[going]
+            parts = [a[going] for a in parts]
         j += 1
+    total[idx] = tot
     return total
 
 
+def _euler_series(a_plus_1_minus_w, a_plus_1, z):
+    """sum_j (a+1-w)_j / (a+1)_j z^j for arrays; terms decrease monotonically."""
+    return _sum_series(lambda j, p, q: (p + j) / (q + j), z, a_plus_1_minus_w, a_plus_1)
+
+
 def _log_h(A, w, M, D, u):
     z = D / (M + u)
     series = _euler_series(A + 1.0 - w, A + 1.0, z)
@@ -68,6 +87,7 @@ def log_likelihood_np(x, t_x, T_cal, r, alpha, s, beta) -> np.ndarray:
     r, alpha, s, beta = (np.broadcast_to(np.asarray(v, dtype=float), x.shape) for v in (r, alpha, s, beta))
     A = r + s + x
     M = np.maximum(alpha, beta)
+    x = np.broadcast_to(x, A.shape)
     D = np.abs(alpha - beta)
     w = np.where(alpha >= beta, s + 1.0, r + x)
     h_tx = _log_h(A, w, M, D, t_x)
@@ -83,17 +103,9 @@ def log_likelihood_np(x, t_x, T_cal, r, alpha, s, beta) -> np.ndarray:
 
 def _hyp2f1(a, b, c, z):
     """Gauss series sum_j (a)_j (b)_j / ((c)_j j!) z^j for arrays with 0 <= z < 1."""
-    term = np.ones_like(z)
-    total = np.ones_like(z)
-    active = z > 0
-    j = 0
-    while active.any() and j < MAX_TERMS:
-        term = np.where(active, term * (a + j) * (b + j) / ((c + j) * (j + 1.0)) * z, 0.0)
-        total = total + term
-        shrinking = (a + j) * (b + j) / ((c + j) * (j + 1.0)) * z < 1.0
-        active = active & ~(shrinking & (term <= 1e-17 * total))
-        j += 1
-    return total
+    z = np.asarray(z, dtype=float)
+    a, b, c = (np.broadcast_to(np.asarray(v, dtype=float), z.shape) for v in (a, b, c))
+    return _sum_series(lambda j, a_, b_, c_: (a_ + j) * (b_ + j) / ((c_ + j) * (j + 1.0)), z, a, b, c)
 
 
 def repeat_probability_np(x: int, t, r, alpha, s, beta) -> np.ndarray:

@@ -13,6 +13,7 @@ from clvforge.operators import ordering as O
 from clvforge.operators import quantiles as Q
 from clvforge.operators import rollup as R
 from clvforge.plans import rollup_jobs
+from clvforge.session import keep
 from clvforge.sources import european_csv as EC
 from clvforge.sources import sinks
 from clvforge.sources.tables import ORDER_FACT, Tables
@@ -122,3 +123,12 @@ def order_extract(spark: SparkSession, tables_dir: str, output_dir: str | None =
         T.StructField("company_name", T.StringType()), T.StructField("cvr", T.StringType()),
         by_name["customer_key"], by_name["order_id"], by_name["net_revenue"], by_name["profit"]])
     return sinks.read_csv(spark, target, schema)
+
+
+def company_rollup_with_export(spark: SparkSession, tables_dir: str,
+                               output_dir: str | None = None) -> DataFrame:
+    """The company roll-up, also written as a semicolon-separated file with
+    decimal commas, NA for null, sorted by company name with nulls last."""
+    rollup = keep(rollup_jobs.company_rollup(spark, tables_dir))
+    sinks.write_lines(rollup_lines(rollup), output_dir or sinks.scratch_path(spark, "company_rollup"))
+    return rollup

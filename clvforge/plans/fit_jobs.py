@@ -157,10 +157,17 @@ def company_clv_scored_published(spark: SparkSession, tables_dir: str,
 
 def cvr_event_log(order_fact: DataFrame, company_dim: DataFrame) -> DataFrame:
     """Purchase log keyed by the company's registration-number text; all
-    companies without one form a single customer."""
-    log_rows = E.company_event_log(order_fact, company_dim)
+    companies without one form a single customer.
+
+    Order lines are first reduced to company purchase days (a map-side
+    partial aggregate), so the join to the company dimension moves day rows,
+    not order lines, and a company with a large share of the orders does not
+    skew it. Day profits sum to the same totals as the lines they came from.
+    """
+    days = C.purchase_days(E.company_event_log(order_fact, company_dim))
     cvrs = company_dim.select("company_key", "cvr")
-    return log_rows.join(cvrs, "company_key").select("cvr", "order_date", "profit")
+    return days.join(cvrs, "company_key").select(
+        "cvr", "order_date", F.col("day_profit").alias("profit"))
 
 
 def _compare(scored: DataFrame, rollup: DataFrame) -> DataFrame:

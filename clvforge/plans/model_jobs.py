@@ -8,6 +8,7 @@ parameters live in ``fit_jobs``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,12 @@ from clvforge.operators import eventlog as E
 from clvforge.operators import models as M
 from clvforge.operators import rollup as R
 from clvforge.plans import rollup_jobs as rollup_sql
+from clvforge.session import keep
+from clvforge.sources import sinks
 from clvforge.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 HORIZON = 540
 CURVE_HORIZONS = (90, 180, 360, 540, 720)
 
@@ -40,6 +45,25 @@ def company_cbs(spark: SparkSession, tables_dir: str, cutoff: dt.date | None = N
     return C.cbs(event_log(spark, tables_dir), cutoff)
 
 
+def company_cbs_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The company summary, kept (checkpointed or cached) for the several
+    model fits that read it."""
+    return keep(company_cbs(spark, tables_dir))
+
+
+def order_fact_quarantine_table(spark: SparkSession, tables_dir: str,
+                                output_dir: str | None = None) -> DataFrame:
+    """Rejected order lines written to the ``order_fact_quarantine`` table
+    (replaced whole), with the count per reason logged; returns the table."""
+    out = output_dir or sinks.output_root(spark)
+    path = f"{out}/order_fact_quarantine"
+    sinks.publish_table(order_fact_quarantine(spark, tables_dir), path)
+    table = spark.read.parquet(path)
+    counts = {r["reason"]: r["rows"] for r in E.quarantine_counts(table).collect()}
+    log.info("rejected order lines per reason: %s", counts)
+    return table
+
+
 def company_cbs_holdout(spark: SparkSession, tables_dir: str,
                         cutoff: dt.date | None = None) -> DataFrame:
     """Calibration summary at a cutoff plus the purchases that followed."""
