@@ -352,6 +352,7 @@ class SpendData:
     xs: np.ndarray
     counts: np.ndarray
     n: float
+    mean_m: float = 1.0
 
 
 def spend_data(average_spend: DataFrame) -> SpendData:
@@ -362,7 +363,9 @@ def spend_data(average_spend: DataFrame) -> SpendData:
         raise ValueError("histogram of x is larger than expected for day-level summaries")
     xs = np.array([float(r["x"]) for r in hist])
     counts = np.array([float(r["c"]) for r in hist])
-    return SpendData(rows, xs, counts, float(counts.sum()))
+    total_m = rows.agg(F.sum(F.col("w") * F.col("m"))).first()[0] or 0.0
+    n = float(counts.sum())
+    return SpendData(rows, xs, counts, n, total_m / n if n else 1.0)
 
 
 def spend_total(data: SpendData, p: float, q: float, g: float, row_total: float) -> float:
@@ -401,7 +404,10 @@ def spend_evaluator(data: SpendData):
 
 def fit_spend(data: SpendData, max_passes: int = 120) -> FitResult:
     evaluate = spend_evaluator(data)
-    found = maximize(evaluate, {"spend": np.log(SPEND_START)}, 3, max_passes=max_passes)
+    # Start where the population mean spend p gamma / (q - 1) equals the
+    # observed mean, with p = 1 and q = 2.
+    start = (1.0, 2.0, min(max(data.mean_m, 1e-6), UPPER))
+    found = maximize(evaluate, {"spend": np.log(start)}, 3, max_passes=max_passes)
     u, f, converged, passes = found["spend"]
     values = tuple(float(min(v, UPPER)) for v in np.exp(u))
     total = evaluate([("spend", np.log(values))])[0]
