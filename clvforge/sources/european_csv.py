@@ -144,7 +144,7 @@ def write(df: DataFrame, path: str) -> str:
     them, so each part file carries the header and parts are written in
     parallel.
     """
-    (format_frame(df).write.mode("overwrite")
+    (format_frame(df).write.mode("errorifexists")
      .option("sep", ";").option("header", True).option("quote", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

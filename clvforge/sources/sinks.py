@@ -3,7 +3,8 @@
 ``publish_table`` replaces a Parquet table so that a reader (or a rerun after
 a crash) always finds one complete copy: the new rows are written to a staging
 folder next to the target and swapped in with file-system renames, which are
-atomic on HDFS and object stores with rename support.
+atomic on HDFS and object stores with rename support. Nothing is deleted: the
+replaced copy is renamed aside.
 """
 
 from __future__ import annotations
@@ -58,9 +59,8 @@ def publish_table(df: DataFrame, path: str) -> str:
         if had_previous:
             fs.rename(retired, target)
         raise OSError(f"could not publish {path}")
-    if had_previous:
-        # The retired copy was created by this call's rename; remove it.
-        fs.delete(retired, True)
+    # The previous copy stays beside the table under its ".old-" name, for
+    # the operator's retention policy to drop.
     return path
 
 
@@ -70,7 +70,7 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Comma-separated file set with a header, NA for null and "" escaping."""
-    (df.write.mode("overwrite")
+    (df.write.mode("errorifexists")
      .option("header", True).option("nullValue", "NA").option("emptyValue", '""')
      .option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -95,7 +95,7 @@ def write_lines(lines: DataFrame, path: str, order_col: str = "line_no",
     is a distributed range sort, so no single task holds every line.
     """
     (lines.repartitionByRange(order_col).sortWithinPartitions(order_col)
-     .select(text_col).write.mode("overwrite").text(path))
+     .select(text_col).write.mode("errorifexists").text(path))
     return path
 
 
