@@ -132,3 +132,10 @@ def company_rollup_with_export(spark: SparkSession, tables_dir: str,
     rollup = keep(rollup_jobs.company_rollup(spark, tables_dir))
     sinks.write_lines(rollup_lines(rollup), output_dir or sinks.scratch_path(spark, "company_rollup"))
     return rollup
+
+
+ORDER_EXTRACT_SQL = """
+SELECT f.date_ordered_key, f.company_key, c.company_name, c.cvr, f.customer_key, f.order_id,
+       f.net_revenue, f.profit
+FROM order_fact f JOIN company_dim c ON c.company_key = f.company_key
+WHERE f.company_key > 0"""

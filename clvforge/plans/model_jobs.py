@@ -498,3 +498,35 @@ CLV_HORIZON_CURVE_SQL = "WITH " + _CBS_CTE + "".join(
         f"""SELECT {h} AS horizon, CAST(count(*) AS BIGINT) AS companies, sum(e.expected_orders) AS expected_orders,
        sum(e.expected_orders * {_spend_sql(_M_SQL, 'c.x')}) AS expected_profit
 FROM cbs c JOIN eo{h}_out e USING (company_key)""" for h in CURVE_HORIZONS)
+
+MODEL_GLOBAL_SCALARS_SQL = """
+WITH p AS (""" + MBGCNBD_P_ALIVE_SQL + """),
+h AS (""" + COMPANY_CBS_HOLDOUT_SQL + """)
+SELECT (SELECT avg(p_alive) FROM p) AS mean_p_alive,
+       (SELECT CAST(max(t_cal + t_star) AS INTEGER) FROM h) AS longest_span"""
+
+TOP_COMPANIES_BY_P_ALIVE_SQL = """
+WITH p AS (""" + BGCNBD_P_ALIVE_SQL + """),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY p_alive DESC, company_key ASC) AS INTEGER) AS rank,
+         company_key, p_alive, x
+  FROM p WHERE p_alive IS NOT NULL
+)
+SELECT * FROM ranked WHERE rank <= 100"""
+
+TOP_COMPANIES_BY_CLV_SQL = """
+WITH c AS (""" + COMPANY_CLV_SCORED_SQL + """),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY clv540 DESC, company_key ASC) AS INTEGER) AS rank,
+         company_key, clv540, clv_avg
+  FROM c WHERE clv540 IS NOT NULL
+)
+SELECT * FROM ranked WHERE rank <= 100"""
+
+COMPANY_CLV_BY_TRADE_CODE_SQL = """
+WITH c AS (""" + COMPANY_CLV_SCORED_SQL + """),
+bridge AS (SELECT DISTINCT company_key, trade_code_key, weighting_factor FROM company_trade_code)
+SELECT b.trade_code_key, d.trade_code, CAST(count(DISTINCT c.company_key) AS BIGINT) AS companies,
+       sum(c.clv540) AS clv540, sum(CAST(b.weighting_factor AS DOUBLE) * c.clv540) AS weighted_clv540
+FROM c JOIN bridge b USING (company_key) JOIN trade_code_dim d ON d.trade_code_key = b.trade_code_key
+GROUP BY b.trade_code_key, d.trade_code"""

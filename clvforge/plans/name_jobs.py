@@ -96,3 +96,72 @@ SELECT k.cleaned_name, k.cvr, CAST(count(*) AS BIGINT) AS customers,
 FROM keyed k LEFT JOIN customer_cltv m ON m.customer_key = k.customer_key
 WHERE NOT (k.name_cvr = '_' OR contains(k.name_cvr, '_NA') OR contains(k.name_cvr, 'NA_'))
 GROUP BY k.cleaned_name, k.cvr"""
+
+
+def _chars(col: str) -> str:
+    """DuckDB: the distinct characters of a text as a list ([] for '')."""
+    return f"(CASE WHEN {col} = '' THEN []::VARCHAR[] ELSE list_distinct(string_split({col}, '')) END)"
+
+
+def _within_sql(a: str, b: str, num: int = 1, den: int = 10) -> str:
+    """DuckDB: character-set Jaccard distance of a and b at most num/den."""
+    shared = f"len(list_intersect({_chars(a)}, {_chars(b)}))"
+    union = f"len(list_distinct(list_concat({_chars(a)}, {_chars(b)})))"
+    return f"({union} * {den - num} <= {shared} * {den})"
+
+
+def _distance_sql(a: str, b: str) -> str:
+    shared = f"len(list_intersect({_chars(a)}, {_chars(b)}))"
+    union = f"len(list_distinct(list_concat({_chars(a)}, {_chars(b)})))"
+    return f"(CASE WHEN {union} = 0 THEN 0.0 ELSE 1.0 - CAST({shared} AS DOUBLE) / {union} END)"
+
+
+_CONSOLIDATED_CTE = "WITH sums AS (" + NAME_CVR_CLV_SUMS_SQL + """),
+ordered AS (
+  SELECT *, lead(cleaned_name) OVER (ORDER BY cleaned_name, cvr) AS nxt FROM sums
+),
+consolidated AS (
+  SELECT cleaned_name, cvr,
+         CASE WHEN nxt IS NOT NULL AND """ + _within_sql("cleaned_name", "nxt") + """
+              THEN nxt ELSE cleaned_name END AS company,
+         cltv_todate_revenue, cltv_todate_profit, cltv_togo360_revenue, cltv_togo360_profit,
+         cltv_togo720_revenue, cltv_togo720_profit
+  FROM ordered
+)"""
+
+COMPANY_NAME_CONSOLIDATION_SQL = _CONSOLIDATED_CTE + """
+SELECT * FROM consolidated"""
+
+DISTINCT_NAMES_BEFORE_AFTER_SQL = _CONSOLIDATED_CTE + """
+SELECT CAST(count(DISTINCT cleaned_name) AS BIGINT) AS before,
+       CAST(count(DISTINCT company) AS BIGINT) AS after
+FROM consolidated"""
+
+NAME_RELABEL_PREVIOUS_SQL = _CONSOLIDATED_CTE + """,
+prev AS (
+  SELECT cleaned_name, cvr, company,
+         lag(company) OVER (ORDER BY cleaned_name, cvr) AS previous_company
+  FROM consolidated
+)
+SELECT cleaned_name, cvr, company, previous_company,
+       CASE WHEN previous_company IS NULL THEN NULL
+            WHEN """ + _within_sql("company", "previous_company", 9, 10) + """ THEN previous_company
+            ELSE company END AS relabelled
+FROM prev"""
+
+COMPANY_NAME_SIMILARITY_SQL = _CONSOLIDATED_CTE + """,
+names AS (SELECT DISTINCT company AS name FROM consolidated)
+SELECT a.name AS name_a, b.name AS name_b, """ + _distance_sql("a.name", "b.name") + """ AS distance
+FROM names a JOIN names b ON a.name < b.name
+WHERE """ + _within_sql("a.name", "b.name")
+
+NAME_RELABEL_NEXT_SQL = """
+WITH names AS (
+  SELECT DISTINCT regexp_replace(lower(company_name), '[^\\p{L}]', '', 'g') AS name
+  FROM company_dim WHERE company_name IS NOT NULL
+),
+ordered AS (SELECT name, lead(name) OVER (ORDER BY name) AS next_name FROM names)
+SELECT name, next_name,
+       CASE WHEN next_name IS NOT NULL AND """ + _within_sql("name", "next_name") + """
+            THEN next_name ELSE name END AS new_name
+FROM ordered"""

@@ -4,7 +4,7 @@ rows and repeated keys."""
 
 import pytest
 
-from clvforge.plans import diagnostic_jobs, fit_jobs, model_jobs, name_jobs, rollup_jobs
+from clvforge.plans import diagnostic_jobs, export_jobs, fit_jobs, model_jobs, name_jobs, rollup_jobs
 from compare import compare_with_sql
 from conftest import duck
 
@@ -40,6 +40,16 @@ CASES = [
     (fit_jobs.cvr_clv_comparison_scored, fit_jobs.CVR_CLV_COMPARISON_SCORED_SQL),
     (diagnostic_jobs.estimate_scatter_bins, diagnostic_jobs.ESTIMATE_SCATTER_BINS_SQL),
     (diagnostic_jobs.clv_estimate_correlation, diagnostic_jobs.CLV_ESTIMATE_CORRELATION_SQL),
+    (name_jobs.consolidated, name_jobs.COMPANY_NAME_CONSOLIDATION_SQL),
+    (name_jobs.distinct_names_before_after, name_jobs.DISTINCT_NAMES_BEFORE_AFTER_SQL),
+    (name_jobs.name_relabel_previous, name_jobs.NAME_RELABEL_PREVIOUS_SQL),
+    (name_jobs.company_name_similarity, name_jobs.COMPANY_NAME_SIMILARITY_SQL),
+    (name_jobs.name_relabel_next, name_jobs.NAME_RELABEL_NEXT_SQL),
+    (model_jobs.model_global_scalars, model_jobs.MODEL_GLOBAL_SCALARS_SQL),
+    (model_jobs.top_companies_by_p_alive, model_jobs.TOP_COMPANIES_BY_P_ALIVE_SQL),
+    (model_jobs.top_companies_by_clv, model_jobs.TOP_COMPANIES_BY_CLV_SQL),
+    (model_jobs.company_clv_by_trade_code, model_jobs.COMPANY_CLV_BY_TRADE_CODE_SQL),
+    (export_jobs.order_extract, export_jobs.ORDER_EXTRACT_SQL),
 ]
 
 
