@@ -254,17 +254,18 @@ def company_clv_by_trade_code(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def model_global_scalars(spark: SparkSession, tables_dir: str,
                          params: M.PurchaseParams = M.DEFAULT_PURCHASE) -> DataFrame:
-    """Mean MBG/CNBD-k activity over companies and the longest observation span."""
+    """Mean MBG/CNBD-k activity over companies and the longest observation span.
+
+    The two one-row aggregates are stacked and folded into one row, so no
+    join is needed to put them side by side.
+    """
     log = event_log(spark, tables_dir)
     mean_p = C.cbs(log).agg(F.avg(M.p_alive(params, True)).alias("mean_p_alive"))
     span = C.cbs_holdout(log).agg(F.max(F.col("t_cal") + F.col("t_star")).cast("int").alias("longest_span"))
-    return _one_row(mean_p, span)
-
-
-def _one_row(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put two one-row aggregates side by side through a constant key."""
-    return (left.withColumn("_k", F.lit(1))
-            .join(right.withColumn("_k", F.lit(1)), "_k").drop("_k"))
+    stacked = (mean_p.withColumn("longest_span", F.lit(None).cast("int"))
+               .unionByName(span.withColumn("mean_p_alive", F.lit(None).cast("double"))))
+    return stacked.agg(F.max("mean_p_alive").alias("mean_p_alive"),
+                       F.max("longest_span").alias("longest_span"))
 
 
 _EVENT_LOG_CTE = """

@@ -9,7 +9,6 @@ from clvforge.operators import fitting as FT
 from clvforge.operators import models as M
 from clvforge.operators import pareto as P
 from clvforge.plans import model_jobs
-from clvforge.plans.fit_jobs import fit_purchase_model
 from clvforge.session import keep
 
 BINS = P.CALIBRATION_BINS

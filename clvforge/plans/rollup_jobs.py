@@ -8,7 +8,6 @@ returns; the test suite runs them on DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clvforge.operators import rollup as R
 from clvforge.sources.tables import CUSTOMER_MART_MEASURES, Tables
