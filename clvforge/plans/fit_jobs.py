@@ -137,7 +137,8 @@ def company_clv_table(spark: SparkSession, tables_dir: str, output_dir: str | No
     result = MJ.blend(scored, rollup)
     sinks.publish_table(model_report(purchase, spend, spark), f"{out}/company_clv_parameters")
     sinks.publish_table(result, f"{out}/company_clv")
-    return spark.read.parquet(f"{out}/company_clv")
+    # Kept, so a later run replacing the table does not change these rows.
+    return keep(spark.read.parquet(f"{out}/company_clv"), eager=True)
 
 
 def company_clv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +151,7 @@ def company_clv_scored_published(spark: SparkSession, tables_dir: str,
     """The frozen-parameter CLV table, published whole like the fitted job."""
     out = output_dir or sinks.output_root(spark)
     sinks.publish_table(MJ.company_clv_scored(spark, tables_dir), f"{out}/company_clv")
-    return spark.read.parquet(f"{out}/company_clv")
+    return keep(spark.read.parquet(f"{out}/company_clv"), eager=True)
 
 
 # ------------------------------------------------------------ by registration number

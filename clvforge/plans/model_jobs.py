@@ -58,7 +58,7 @@ def order_fact_quarantine_table(spark: SparkSession, tables_dir: str,
     out = output_dir or sinks.output_root(spark)
     path = f"{out}/order_fact_quarantine"
     sinks.publish_table(order_fact_quarantine(spark, tables_dir), path)
-    table = spark.read.parquet(path)
+    table = keep(spark.read.parquet(path), eager=True)
     counts = {r["reason"]: r["rows"] for r in E.quarantine_counts(table).collect()}
     log.info("rejected order lines per reason: %s", counts)
     return table

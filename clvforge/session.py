@@ -57,13 +57,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def keep(df: DataFrame) -> DataFrame:
+def keep(df: DataFrame, eager: bool = False) -> DataFrame:
     """Keep a DataFrame that several later jobs read.
 
     With a checkpoint folder the rows are written there, which cuts the lineage
     so that a lost executor does not send the work back to the source scan.
-    Without one the rows are cached in memory and on local disk.
+    Without one the rows are cached in memory and on local disk (filled at
+    once when ``eager``).
     """
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if eager:
+        kept.count()
+    return kept
