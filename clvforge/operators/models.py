@@ -158,8 +158,11 @@ def expected_orders(params: PurchaseParams, horizon, dropout_at_first: bool = Fa
                     x="x", t_x="t_x", t_cal="t_cal") -> Column:
     """Expected purchase days in the next ``horizon`` days (a number or column).
 
+    For k > 1 only P(alive) uses the Erlang order; the series is the BG/NBD
+    one at the same r, alpha, a and b.
+
     P(alive) times sum_{i>=1} NB(i; r+x, z) sum_{m<i} B(a, c+m)/B(a, c), with
-    c = b + x + delta and z = h / (k alpha + T + h); see
+    c = b + x + delta and z = h / (alpha + T + h); see
     ``negative_binomial_beta_series``.
     """
     x_, T = _d(x), _d(t_cal)
@@ -168,7 +171,7 @@ def expected_orders(params: PurchaseParams, horizon, dropout_at_first: bool = Fa
     delta = 1.0 if dropout_at_first else 0.0
     rho = F.lit(r) + x_
     c = F.lit(b) + x_ + delta
-    z = h / (F.lit(k * alpha) + T + h)
+    z = h / (F.lit(alpha) + T + h)
     series = negative_binomial_beta_series(rho, c, z, a)
     value = p_alive(params, dropout_at_first, x, t_x, t_cal) * series
     return F.when(h > 0, value).otherwise(F.lit(0.0))
