@@ -264,19 +264,24 @@ def _view(df: DataFrame) -> str:
     return name
 
 
+def _s_sum_sql(max_k: int = MAX_K) -> str:
+    """S = sum_{j<k} (n)_j / j! u^j written out term by term for k up to
+    ``max_k``; terms beyond the row's k are masked. Each term is the previous
+    one times (n + j - 1) / j * u, so generated code shares the products."""
+    terms, term = [], "1.0D"
+    for j in range(1, max_k):
+        term = f"({term} * (n + {j - 1}.0D) / {j}.0D * u)"
+        terms.append(f"CASE WHEN k > {j}.5D THEN {term} ELSE 0.0D END")
+    return "(1.0D + " + " + ".join(terms) + ")"
+
+
 _PURCHASE_PASS = """
 SELECT id, sum(v) AS v FROM (
   SELECT id, w * (CASE WHEN has_d THEN greatest(log_s, log_d) + log1p(exp(-abs(log_s - log_d)))
                        ELSE log_s END - n * lat) AS v
   FROM (
     SELECT id, w, n, lat,
-           ln(CASE WHEN k > 1.5 THEN aggregate(
-                  sequence(1, CAST(k - 1 AS INT)),
-                  named_struct('term', 1.0D, 'total', 1.0D),
-                  (acc, j) -> named_struct('term', acc.term * (n + j - 1) / j * u,
-                                           'total', acc.total + acc.term * (n + j - 1) / j * u),
-                  acc -> acc.total)
-                ELSE 1.0D END) AS log_s,
+           ln(""" + _s_sum_sql() + """) AS log_s,
            ln(a) - ln(b + xd + ({delta} - 1.0D)) + n * (lat - ltx) AS log_d,
            (xd + {delta}) > 0 AS has_d
     FROM (

@@ -8,6 +8,7 @@ runs its likelihood passes over that; see ``operators.fitting``.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,10 +111,17 @@ def model_report(purchase: FT.FitResult, spend: FT.FitResult, spark: SparkSessio
 
 def fit_and_score(summary: DataFrame, key: str = "company_key",
                   horizon: int = MJ.HORIZON) -> tuple[DataFrame, FT.FitResult, FT.FitResult]:
-    """Fit both models on a kept summary and score every row."""
+    """Fit both models on a kept summary and score every row.
+
+    The purchase and spend fits are independent, so they run as concurrent
+    Spark jobs from two driver threads and share the cluster.
+    """
     summary = keep(summary)
-    purchase, _ = fit_purchase_model(summary, False)
-    spend = spend_fit_result(C.average_spend(summary, key))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        purchase_job = pool.submit(fit_purchase_model, summary, False)
+        spend_job = pool.submit(spend_fit_result, C.average_spend(summary, key))
+        purchase, _ = purchase_job.result()
+        spend = spend_job.result()
     scored = MJ.score_summary(summary, _purchase_params(purchase),
                               M.SpendParams(*spend.values), horizon, key)
     return scored, purchase, spend
