@@ -225,6 +225,7 @@ def timing_patterns(event_log: DataFrame, cutoff: dt.date, n: int = 30, seed: in
               .orderBy("_h", "company_key").limit(n).select("company_key"))
     days = event_log.select("company_key", "order_date").distinct()
     phase = F.when(F.col("order_date") <= F.lit(cutoff), F.lit("Past")).otherwise(F.lit("Future"))
+    # At most n chosen keys, so the broadcast side is bounded by the argument.
     return (days.join(F.broadcast(chosen), "company_key")
             .select("company_key", "order_date", phase.alias("phase")))
 

@@ -74,6 +74,7 @@ def kernel_density(values: DataFrame, points: int = GRID_POINTS, tiebreak=()) ->
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
     params = spark.createDataFrame(bws, "key string, n bigint, bw double")
     grid_x = F.lit(lo) + F.col("point").cast("double") * F.lit(step)
+    # One parameter row per measure: a bound set by the schema, not the data.
     contrib = (values.join(F.broadcast(params), "key")
                .select("key", "n", "bw", F.col("value").cast("double").alias("v"),
                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))

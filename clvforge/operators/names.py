@@ -180,5 +180,7 @@ def connected_clusters(names: DataFrame, edges: DataFrame, max_rounds: int = 100
         labels = updated.drop("_moved")
         if moved == 0:
             break
+    else:
+        raise RuntimeError(f"name clusters did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("name", F.col("label").alias("cluster"), "size")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clvforge.operators.joins import join_small
+
 SUM_MONEY = "decimal(28,2)"
 
 # Export header names of the two roll-up measures, in file column order.
@@ -87,14 +89,13 @@ def company_industry_clv(order_fact: DataFrame, company_dim: DataFrame, customer
     Companies are summed first and fanned out afterwards, so the bridge
     multiplies company rows, not customer rows. The weighting factor is
     reported but not applied: summing across codes counts a company once per
-    code. The trade-code dimension has a fixed size and is broadcast.
+    code. The trade-code dimension is broadcast when its row count is small.
     """
     rollup = company_rollup(order_fact, company_dim, customer_dim, INDUSTRY_MEASURES,
                             require_todate_revenue=require_todate_revenue)
     codes = trade_code_dim.select("trade_code_key", "trade_code", "trade_code_name", "section")
     bridge = company_trade_code.select("company_key", "trade_code_key", "weighting_factor")
-    return (rollup.join(bridge, "company_key")
-            .join(F.broadcast(codes), "trade_code_key")
+    return (join_small(rollup.join(bridge, "company_key"), codes, "trade_code_key")
             .select("company_key", "company_name", "cvr", *INDUSTRY_MEASURES,
                     "weighting_factor", "trade_code_key", "trade_code", "trade_code_name", "section"))
 
@@ -113,7 +114,7 @@ def trade_code_clv_summary(industry: DataFrame, trade_code_dim: DataFrame) -> Da
                  F.sum(weighted).cast("decimal(38,6)").alias("weighted_profit360"),
                  F.sum("weighting_factor").cast("decimal(25,4)").alias("weight_total")))
     codes = trade_code_dim.select("trade_code_key", "trade_code", "section")
-    return (sums.join(F.broadcast(codes), "trade_code_key")
+    return (join_small(sums, codes, "trade_code_key")
             .select("trade_code_key", "trade_code", "section", "companies", "profit360",
                     "weighted_profit360", "weight_total"))
 

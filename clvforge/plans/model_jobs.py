@@ -17,6 +17,7 @@ from clvforge.operators import cbs as C
 from clvforge.operators import eventlog as E
 from clvforge.operators import models as M
 from clvforge.operators import rollup as R
+from clvforge.operators.joins import join_small
 from clvforge.plans import rollup_jobs as rollup_sql
 from clvforge.session import keep
 from clvforge.sources import sinks
@@ -245,7 +246,7 @@ def company_clv_by_trade_code(spark: SparkSession, tables_dir: str) -> DataFrame
     scored = company_clv_scored(spark, tables_dir).select("company_key", "clv540")
     bridge = t.company_trade_code.select("company_key", "trade_code_key", "weighting_factor").distinct()
     codes = t.trade_code_dim.select("trade_code_key", "trade_code")
-    joined = scored.join(bridge, "company_key").join(F.broadcast(codes), "trade_code_key")
+    joined = join_small(scored.join(bridge, "company_key"), codes, "trade_code_key")
     return (joined.groupBy("trade_code_key", "trade_code")
             .agg(F.count_distinct("company_key").alias("companies"),
                  F.sum("clv540").alias("clv540"),
