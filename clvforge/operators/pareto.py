@@ -39,14 +39,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(special)
 
 MAX_TERMS = 200_000
+MAX_BLOCK = 512
 CALIBRATION_BINS = 7
 
 
 def _sum_series(ratio, z, *args):
     """sum_j t_j with t_0 = 1 and t_{j+1} = t_j * ratio(j, *args) * z, per row.
 
-    Rows leave the loop as soon as their terms stop mattering (and are
-    falling), so a batch pays for its slow rows only, not for every row.
+    Terms are produced a block at a time (a running product along the block,
+    the block doubling up to ``MAX_BLOCK``), so a slowly converging row costs
+    one NumPy call per block rather than per term. Rows leave as soon as their
+    terms stop mattering (and are falling), so a batch pays for its slow rows
+    only, not for every row.
     """
     z = np.asarray(z, dtype=float)
     total = np.ones_like(z)
@@ -55,17 +59,20 @@ def _sum_series(ratio, z, *args):
     tot = np.ones(len(idx))
     zz = z[idx]
     parts = [np.asarray(a, dtype=float)[idx] for a in args]
-    j = 0
+    j, block = 0, 8
     while len(idx) and j < MAX_TERMS:
-        step = ratio(j, *parts) * zz
-        term = term * step
-        tot = tot + term
-        going = ~((step < 1.0) & (term <= 1e-17 * tot))
+        js = np.arange(j, j + block, dtype=float)[None, :]
+        steps = ratio(js, *[a[:, None] for a in parts]) * zz[:, None]
+        terms = term[:, None] * np.cumprod(steps, axis=1)
+        tot = tot + terms.sum(axis=1)
+        term = terms[:, -1]
+        going = ~((steps[:, -1] < 1.0) & (term <= 1e-17 * tot))
         if not going.all():
             total[idx[~going]] = tot[~going]
             idx, term, tot, zz = idx[going], term[going], tot[going], zz[going]
             parts = [a[going] for a in parts]
-        j += 1
+        j += block
+        block = min(2 * block, MAX_BLOCK)
     total[idx] = tot
     return total
 
