@@ -3,6 +3,8 @@ checked against worked examples and brute force."""
 
 import itertools
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +87,32 @@ def test_similarity_job_brute_force(spark, data_root, folder):
     want = {(a, b) for a, b in itertools.combinations(names, 2) if _within(a, b)}
     got = {(r.name_a, r.name_b) for r in name_jobs.company_name_similarity(spark, tables).collect()}
     assert got == want
+
+
+def test_clusters_equal_union_find_on_chains(spark):
+    rng = np.random.default_rng(5)
+    names = [f"n{i:04d}" for i in range(200)]
+    order = list(rng.permutation(names))
+    # Two chains in shuffled order, a few extra links, and lone names.
+    edges = [(order[i], order[i + 1]) for i in range(0, 24)]
+    edges += [(order[i], order[i + 1]) for i in range(25, 49)]
+    edges += [(order[int(a)], order[int(b)]) for a, b in rng.integers(0, 60, (6, 2)) if a != b]
+    parent = {n: n for n in names}
+
+    def root(n):
+        while parent[n] != n:
+            n = parent[n]
+        return n
+
+    for a, b in edges:
+        ra, rb = root(a), root(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for n in names:
+        groups.setdefault(root(n), []).append(n)
+    want = {n: (min(g), len(g)) for g in groups.values() for n in g}
+    got = {r.name: (r.cluster, r.size) for r in N.connected_clusters(
+        spark.createDataFrame([(n,) for n in names], "name string"),
+        spark.createDataFrame(edges, "name_a string, name_b string")).collect()}
+    assert got == want
