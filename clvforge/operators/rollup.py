@@ -1,11 +1,13 @@
 """Roll precomputed customer lifetime value up to companies.
 
 Each customer belongs to the company of its latest valid order. The latest
-order is found with a ``max`` over ``(date_ordered_key, company_key)`` structs:
-an aggregate with map-side partial aggregation, so order lines are reduced to
-one row per customer before anything is shuffled, and a customer with a huge
-order history costs no more than any other. Ties on the date go to the higher
-company key.
+order is found with a ``max`` over ``(date_ordered_key, company_key)`` packed
+into one exact decimal number (date times 10^19 plus company key; company keys
+are positive 64-bit integers, so below 10^19). That keeps the aggregate a hash
+aggregate with map-side partial aggregation - no sort of the order lines - so
+order lines are reduced to one row per customer before anything is shuffled,
+and a customer with a huge order history costs no more than any other. Ties on
+the date go to the higher company key.
 """
 
 from __future__ import annotations
@@ -22,6 +24,24 @@ ROLLUP_MEASURE_KEYS = {"cltv_todate_profit": "CLTVtodateProfit",
                        "cltv_togo540_profit": "CLTVtogo540Profit"}
 
 
+_PACK = "10000000000000000000"
+# Stands in for a missing date key: below every 32-bit integer.
+_NO_DATE = -(2 ** 31) - 1
+
+
+def latest_order(rows: DataFrame, key: str) -> DataFrame:
+    """``(key, company_key, date_ordered_key)``: per ``key``, the row with the
+    highest date key, ties going to the highest company key. Company keys must
+    be positive; a missing date key sorts below every other."""
+    date = F.coalesce(F.col("date_ordered_key").cast("decimal(11,0)"), F.lit(_NO_DATE).cast("decimal(11,0)"))
+    packed = date * F.lit(_PACK).cast("decimal(20,0)") + F.col("company_key").cast("decimal(20,0)")
+    top = rows.groupBy(key).agg(F.max(packed).alias("_top"))
+    company = F.pmod(F.col("_top"), F.lit(_PACK).cast("decimal(20,0)"))
+    day = F.expr(f"(_top - pmod(_top, CAST({_PACK} AS DECIMAL(20,0)))) div {_PACK}")
+    return top.select(key, company.cast("bigint").alias("company_key"),
+                      F.when(day != _NO_DATE, day.cast("int")).alias("date_ordered_key"))
+
+
 def latest_company(order_fact: DataFrame, company_dim: DataFrame,
                    customer_dim: DataFrame, require_todate_revenue: bool = False) -> DataFrame:
     """``(customer_key, company_key, date_ordered_key)`` of each customer's
@@ -35,9 +55,7 @@ def latest_company(order_fact: DataFrame, company_dim: DataFrame,
     orders = (order_fact.select("customer_key", "company_key", "date_ordered_key")
               .where((F.col("company_key") > 0) & (F.col("customer_key") > 0))
               .join(companies, "company_key", "left_semi"))
-    latest = (orders.groupBy("customer_key")
-              .agg(F.max(F.struct("date_ordered_key", "company_key")).alias("latest"))
-              .select("customer_key", "latest.company_key", "latest.date_ordered_key"))
+    latest = latest_order(orders, "customer_key")
     customers = customer_dim.where(F.col("customer_key") > 0)
     if require_todate_revenue:
         customers = customers.where(F.col("cltv_todate_revenue").isNotNull())

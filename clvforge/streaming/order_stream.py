@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clvforge.functions.dates import parse_date_key
 from clvforge.operators import cbs as C
 from clvforge.operators import eventlog as E
+from clvforge.operators import rollup as R
 from clvforge.sources.tables import ORDER_FACT
 
 PURCHASE_LOG = "purchase_log"
@@ -160,9 +161,7 @@ def start_latest_company_stream(orders: DataFrame, company_dim: DataFrame, custo
 
 
 def _latest(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy("customer_key")
-            .agg(F.max(F.struct("date_ordered_key", "company_key")).alias("latest"))
-            .select("customer_key", "latest.company_key", "latest.date_ordered_key"))
+    return R.latest_order(rows, "customer_key")
 
 
 def current_latest(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clvforge.functions.special import lgamma, lgamma_np, student_t_quantile
 from clvforge.operators import cbs as C
 from clvforge.operators import models as M
+from clvforge.operators.rollup import latest_order
 
 LOG = [(1, "2019-01-01", "100"), (1, "2019-01-01", "50"), (1, "2019-01-31", "200"),
        (1, "2019-04-01", "100"), (2, "2019-03-01", "80"), (3, "2019-02-01", "40"),
@@ -142,3 +143,20 @@ def test_expected_repeats_by_age_matches_direct_sum(spark):
         expected += tail * v
     got = spark.range(1).select(M.expected_repeats_by_age(p, t, True)).first()[0]
     assert got == pytest.approx(expected, rel=1e-8)
+
+
+def test_latest_order_ties_and_extreme_keys(spark):
+    big = 2 ** 63 - 1
+    rows = [(1, 5, 20200101), (1, 7, 20200101), (1, 9, 20191231),  # tie on the date: higher company
+            (2, big, -5), (2, 3, -6),                               # negative date keys, largest key
+            (3, 4, None), (3, 2, None),                              # no date at all
+            (4, 8, None), (4, 1, 0),                                 # a date beats a missing one
+            (5, 6, 2 ** 31 - 1), (5, 6, 2 ** 31 - 1)]                # repeated row, largest date
+    df = spark.createDataFrame(rows, "customer_key long, company_key long, date_ordered_key int")
+    got = {r.customer_key: (r.company_key, r.date_ordered_key) for r in latest_order(df, "customer_key").collect()}
+    want = {}
+    for c, k, d in rows:
+        rank = (d if d is not None else -(2 ** 31) - 1, k)
+        if c not in want or rank > want[c][0]:
+            want[c] = (rank, (k, d))
+    assert got == {c: v for c, (_, v) in want.items()}
