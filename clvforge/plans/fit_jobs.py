@@ -134,14 +134,24 @@ def company_clv_table(spark: SparkSession, tables_dir: str, output_dir: str | No
     and the rejected order lines beside it."""
     t = Tables(spark, tables_dir)
     out = output_dir or sinks.output_root(spark)
-    quarantine = E.order_fact_quarantine(t.order_fact, t.company_dim)
-    sinks.publish_table(quarantine, f"{out}/order_fact_quarantine")
-    counts = E.quarantine_counts(spark.read.parquet(f"{out}/order_fact_quarantine")).collect()
-    log.info("rejected order lines: %s", {r["reason"]: r["rows"] for r in counts})
-
-    summary = C.cbs(E.company_event_log(t.order_fact, t.company_dim))
-    scored, purchase, spend = fit_and_score(summary, horizon=horizon)
-    rollup = R.company_rollup(t.order_fact, t.company_dim, t.customer_dim)
+
+    def publish_quarantine() -> None:
+        quarantine = E.order_fact_quarantine(t.order_fact, t.company_dim)
+        sinks.publish_table(quarantine, f"{out}/order_fact_quarantine")
+        counts = E.quarantine_counts(spark.read.parquet(f"{out}/order_fact_quarantine")).collect()
+        log.info("rejected order lines: %s", {r["reason"]: r["rows"] for r in counts})
+
+    # The quarantine and the roll-up do not depend on the fits. The fits are
+    # a series of small jobs that leave most cores idle between passes, so
+    # the other two run beside them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        quarantine_job = pool.submit(publish_quarantine)
+        rollup_job = pool.submit(
+            lambda: keep(R.company_rollup(t.order_fact, t.company_dim, t.customer_dim), eager=True))
+        summary = C.cbs(E.company_event_log(t.order_fact, t.company_dim))
+        scored, purchase, spend = fit_and_score(summary, horizon=horizon)
+        rollup = rollup_job.result()
+        quarantine_job.result()
     result = MJ.blend(scored, rollup)
     sinks.publish_table(model_report(purchase, spend, spark), f"{out}/company_clv_parameters")
     sinks.publish_table(result, f"{out}/company_clv")
@@ -206,10 +216,16 @@ def cvr_clv_comparison(spark: SparkSession, tables_dir: str,
     from clvforge.sources import european_csv
 
     t = Tables(spark, tables_dir)
-    summary = C.cbs(cvr_event_log(t.order_fact, t.company_dim), customer="cvr")
-    scored, purchase, spend = fit_and_score(summary, key="cvr")
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        # The roll-up does not depend on the fits; it runs beside them.
+        rollup_job = pool.submit(
+            lambda: keep(R.company_rollup(t.order_fact, t.company_dim, t.customer_dim), eager=True))
+        summary = C.cbs(cvr_event_log(t.order_fact, t.company_dim), customer="cvr")
+        scored, purchase, spend = fit_and_score(summary, key="cvr")
+        rollup = rollup_job.result()
     model_report(purchase, spend, spark)
-    result = _compare(scored, R.company_rollup(t.order_fact, t.company_dim, t.customer_dim))
+    # Kept once, so the export and the returned rows come from one computation.
+    result = keep(_compare(scored, rollup), eager=True)
     european_csv.write(result, output_dir or sinks.scratch_path(spark, "cvr_clv_comparison"))
     return result
 
