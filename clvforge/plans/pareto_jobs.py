@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,11 +59,16 @@ def model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     and mark the one with the lowest AIC."""
     summary = keep(model_jobs.company_cbs(spark, tables_dir))
     data = FT.purchase_data(summary)
-    bg_all = FT.fit_purchase(data, range(1, 13), False)
+    # The three fits are independent series of small jobs; run side by side
+    # they share the cluster instead of waiting on each other.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        bg_job = pool.submit(FT.fit_purchase, data, range(1, 13), False)
+        mbg_job = pool.submit(FT.fit_purchase, data, range(1, 13), True)
+        pnbd_job = pool.submit(FT.fit_pareto, data)
+        bg_all, mbg_all, pnbd = bg_job.result(), mbg_job.result(), pnbd_job.result()
     bgnbd = next(r for r in bg_all if r.key == 1)
     bgk = FT.best_fit(bg_all)
-    mbgk = FT.best_fit(FT.fit_purchase(data, range(1, 13), True))
-    pnbd = FT.fit_pareto(data)
+    mbgk = FT.best_fit(mbg_all)
     rows = [("bgnbd", 1, 4, bgnbd.log_likelihood), ("bgcnbd_k", int(bgk.key), 5, bgk.log_likelihood),
             ("mbgcnbd_k", int(mbgk.key), 5, mbgk.log_likelihood), ("pnbd", 1, 4, pnbd.log_likelihood)]
     aics = [2 * p - 2 * ll for _, _, p, ll in rows]
