@@ -18,6 +18,15 @@ order day lands in a later delta, and readers fold all deltas together
 (``sum`` for days, ``max`` for latest orders), so late lines update their
 company or customer exactly like on-time ones. The folded state is bounded by
 companies times calendar days (or by customers), not by order lines.
+
+A long-running stream adds one delta per micro-batch, so reading every delta
+would cost more and more over time. ``compact_purchase_days`` and
+``compact_latest_company`` fold the deltas up to the newest batch into a new
+snapshot folder beside the table (``<table>_snapshots/through_<batch>``);
+readers then read the newest snapshot plus only the deltas of later batches,
+which partition pruning skips to. Compaction writes new folders only and can
+run while the stream is appending: it folds batches that are already written,
+and a replayed batch rewrites its delta with the same rows.
 """
 
 from __future__ import annotations
@@ -63,13 +72,69 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) ->
     return writer.start()
 
 
-def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        return spark.read.parquet(path).drop("batch_id")
-    return spark.createDataFrame([], schema)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _read_table(spark: SparkSession, path: str, schema: str, after: int | None = None,
+                through: int | None = None) -> DataFrame:
+    """Deltas of ``path`` with ``after < batch_id <= through`` (either bound optional)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], schema)
+    df = spark.read.parquet(path)
+    if after is not None:
+        df = df.where(F.col("batch_id") > after)
+    if through is not None:
+        df = df.where(F.col("batch_id") <= through)
+    return df.drop("batch_id")
+
+
+def _snapshot_root(output_dir: str, table: str) -> str:
+    return os.path.join(output_dir, f"{table}_snapshots")
+
+
+def _newest_snapshot(spark: SparkSession, output_dir: str, table: str) -> tuple[int, str] | None:
+    """``(batch, path)`` of the newest complete snapshot of ``table``, if any."""
+    root = _snapshot_root(output_dir, table)
+    fs, hpath = _fs(spark, root)
+    if not fs.exists(hpath):
+        return None
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        done = f"{root}/{name}/_SUCCESS"
+        if name.startswith("through_") and fs.exists(_fs(spark, done)[1]):
+            found.append((int(name[len("through_"):]), f"{root}/{name}"))
+    return max(found) if found else None
+
+
+def _folded(spark: SparkSession, output_dir: str, table: str, schema: str, fold,
+            through: int | None = None) -> DataFrame:
+    """Newest snapshot plus later deltas (up to ``through``), folded."""
+    snapshot = _newest_snapshot(spark, output_dir, table)
+    after = snapshot[0] if snapshot else None
+    rows = _read_table(spark, os.path.join(output_dir, table), schema, after, through)
+    if snapshot:
+        rows = spark.read.schema(schema).parquet(snapshot[1]).unionByName(rows)
+    return fold(rows)
+
+
+def _compact(spark: SparkSession, output_dir: str, table: str, schema: str, fold) -> int | None:
+    path = os.path.join(output_dir, table)
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    newest = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    snapshot = _newest_snapshot(spark, output_dir, table)
+    if newest is None or (snapshot and snapshot[0] >= newest):
+        return snapshot[0] if snapshot else None
+    folded = _folded(spark, output_dir, table, schema, fold, through=newest)
+    target = os.path.join(_snapshot_root(output_dir, table), f"through_{newest:012d}")
+    folded.write.mode("errorifexists").parquet(target)
+    return int(newest)
 
 
 # --------------------------------------------------------------- purchase log
@@ -124,14 +189,23 @@ def start_purchase_day_stream(orders: DataFrame, company_dim: DataFrame, output_
     return _start(log, handle, checkpoint, available_now)
 
 
-def current_days(spark: SparkSession, output_dir: str) -> DataFrame:
-    """All deltas folded into one row per company and purchase day."""
-    deltas = _read_table(spark, os.path.join(output_dir, PURCHASE_DAYS), DAY_SCHEMA)
-    return (deltas.groupBy("company_key", "order_date")
+def _fold_days(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("company_key", "order_date")
             .agg(F.sum("day_profit").cast("decimal(38,2)").alias("day_profit"),
                  F.sum("day_rows").cast("bigint").alias("day_rows")))
 
 
+def current_days(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Everything seen so far, folded into one row per company and purchase day."""
+    return _folded(spark, output_dir, PURCHASE_DAYS, DAY_SCHEMA, _fold_days)
+
+
+def compact_purchase_days(spark: SparkSession, output_dir: str) -> int | None:
+    """Fold the purchase-day deltas into a new snapshot; returns the last
+    batch it covers (None when nothing has arrived yet)."""
+    return _compact(spark, output_dir, PURCHASE_DAYS, DAY_SCHEMA, _fold_days)
+
+
 def current_cbs(spark: SparkSession, output_dir: str, cutoff: dt.date | None = None) -> DataFrame:
     """The company summary as of every line seen so far."""
     days = current_days(spark, output_dir)
@@ -166,5 +240,11 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 def current_latest(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each customer's latest company over every line seen so far."""
-    return _latest(_read_table(spark, os.path.join(output_dir, LATEST), LATEST_SCHEMA))
+    return _folded(spark, output_dir, LATEST, LATEST_SCHEMA, _latest)
+
+
+def compact_latest_company(spark: SparkSession, output_dir: str) -> int | None:
+    """Fold the latest-company deltas into a new snapshot; returns the last
+    batch it covers (None when nothing has arrived yet)."""
+    return _compact(spark, output_dir, LATEST, LATEST_SCHEMA, _latest)
 

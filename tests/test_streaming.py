@@ -53,6 +53,9 @@ def test_streams_equal_batch_results_across_restart(spark, scratch):
 
     _deliver(spark, incoming, BATCHES[:2])
     run()
+    # Fold the first two batches into snapshots; later reads add only newer deltas.
+    assert S.compact_purchase_days(spark, out) == 1
+    assert S.compact_latest_company(spark, out) == 1
     _deliver(spark, incoming, BATCHES[2:], start=2)
     run()
     run()  # nothing new: output must not change
@@ -69,3 +72,11 @@ def test_streams_equal_batch_results_across_restart(spark, scratch):
                      [tuple(r) for r in C.cbs(log).collect()])
     latest = {r.customer_key: (r.company_key, r.date_ordered_key) for r in S.current_latest(spark, out).collect()}
     assert latest == {1: (20, 20190301), 2: (10, 20230230)}
+    # A second compaction covers every batch and leaves the results unchanged.
+    before = sorted(tuple(r) for r in S.current_cbs(spark, out).collect())
+    assert S.compact_purchase_days(spark, out) == 2
+    assert S.compact_purchase_days(spark, out) == 2
+    assert S.compact_latest_company(spark, out) == 2
+    assert sorted(tuple(r) for r in S.current_cbs(spark, out).collect()) == before
+    assert {r.customer_key: (r.company_key, r.date_ordered_key)
+            for r in S.current_latest(spark, out).collect()} == latest
