@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from clvforge.operators.quantiles import exact_quantiles
 
 GRID_POINTS = 512
+# Bandwidths beyond which a Gaussian kernel term exp(-z^2 / 2) underflows to
+# exactly 0 in double precision (exp(-745) is below the smallest double).
+KERNEL_REACH = 40.0
 INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 
 
@@ -60,9 +63,11 @@ def kernel_density(values: DataFrame, points: int = GRID_POINTS, tiebreak=()) ->
     """Gaussian kernel density per measure on a shared grid of ``points``
     from the smallest to the largest value of all measures.
 
-    Each value adds its kernel at every grid point, and a grouped sum with
-    map-side partial aggregation reduces the contributions, so only
-    ``points`` rows per measure and task are shuffled.
+    Each value adds its kernel at the grid points within ``KERNEL_REACH``
+    bandwidths of it - farther out the kernel is below the smallest double
+    and adds exactly 0 - and a grouped sum with map-side partial aggregation
+    reduces the contributions, so at most ``points`` rows per measure and
+    task are shuffled. Grid points no value reaches get density 0.
     """
     spark = values.sparkSession
     values = values.where(F.col("value").isNotNull())
@@ -74,13 +79,23 @@ def kernel_density(values: DataFrame, points: int = GRID_POINTS, tiebreak=()) ->
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
     params = spark.createDataFrame(bws, "key string, n bigint, bw double")
     grid_x = F.lit(lo) + F.col("point").cast("double") * F.lit(step)
+    every_point = F.sequence(F.lit(0), F.lit(points - 1))
+    v, bw = F.col("value").cast("double"), F.col("bw")
+    if step > 0:
+        first = F.greatest(F.ceil((v - F.lit(KERNEL_REACH) * bw - F.lit(lo)) / F.lit(step)), F.lit(0)).cast("int")
+        last = F.least(F.floor((v + F.lit(KERNEL_REACH) * bw - F.lit(lo)) / F.lit(step)),
+                       F.lit(points - 1)).cast("int")
+        reach = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    else:
+        reach = every_point
     # One parameter row per measure: a bound set by the schema, not the data.
     contrib = (values.join(F.broadcast(params), "key")
-               .select("key", "n", "bw", F.col("value").cast("double").alias("v"),
-                       F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+               .select("key", "bw", v.alias("v"), F.explode(reach).alias("point"))
                .withColumn("z", (grid_x - F.col("v")) / F.col("bw"))
                .withColumn("k", F.exp(F.col("z") * F.col("z") * -0.5)))
-    return (contrib.groupBy("key", "point", "n", "bw")
-            .agg(F.sum("k").alias("s"))
+    sums = contrib.groupBy("key", "point").agg(F.sum("k").alias("s"))
+    grid = params.select("key", "n", "bw", F.explode(every_point).alias("point"))
+    return (grid.join(sums, ["key", "point"], "left")
             .select("key", F.col("point").cast("int"), grid_x.alias("x"),
-                    (F.col("s") * INV_SQRT_2PI / (F.col("n") * F.col("bw"))).alias("density")))
+                    (F.coalesce(F.col("s"), F.lit(0.0)) * INV_SQRT_2PI
+                     / (F.col("n") * F.col("bw"))).alias("density")))
