@@ -63,7 +63,13 @@ def cbs(event_log: DataFrame, cutoff: dt.date | None = None,
     Rows after the cutoff are ignored; customers first buying after it are
     absent. Always ``0 <= t_x <= t_cal``.
     """
-    days = purchase_days(event_log, customer)
+    return cbs_from_days(purchase_days(event_log, customer), cutoff, customer)
+
+
+def cbs_from_days(days: DataFrame, cutoff: dt.date | None = None,
+                  customer: str = "company_key") -> DataFrame:
+    """``cbs`` from purchase days already reduced (``customer``,
+    ``order_date``, ``day_profit``), one row per customer and day."""
     if cutoff is None:
         # Keep the day-level table (far smaller than the order lines) so the
         # latest date and the summary come from one scan of the orders.
@@ -84,7 +90,14 @@ def cbs_holdout(event_log: DataFrame, cutoff: dt.date | None = None,
     minus ``holdout_days``. ``t_star`` is the same for every row; ``x_star`` and
     ``sales_star`` count purchase days and profit in (cutoff, end].
     """
-    days = keep(purchase_days(event_log, customer))
+    return cbs_holdout_from_days(purchase_days(event_log, customer), cutoff, holdout_days, customer)
+
+
+def cbs_holdout_from_days(days: DataFrame, cutoff: dt.date | None = None,
+                          holdout_days: int = 540, customer: str = "company_key") -> DataFrame:
+    """``cbs_holdout`` from purchase days already reduced, one row per
+    customer and day."""
+    days = keep(days)
     end = days.agg(F.max("order_date")).first()[0]
     if end is None:
         end = dt.date(1970, 1, 1)

@@ -65,6 +65,29 @@ def company_event_log(order_fact: DataFrame, company_dim: DataFrame) -> DataFram
             .select("company_key", "order_date", "profit"))
 
 
+def company_purchase_days(order_fact: DataFrame, company_dim: DataFrame) -> DataFrame:
+    """The purchase log reduced to ``(company_key, order_date, day_profit,
+    day_rows)``, equal to ``cbs.purchase_days(company_event_log(...))``.
+
+    Order lines are summed per company and date key first - a map-side
+    partial aggregate, so the company lookup moves day rows rather than order
+    lines, and a company holding a large share of the lines brings at most
+    one row per calendar day. A valid date key names exactly one date, so
+    the sums per date key are the sums per day. The lookup is an inner join
+    with the distinct key list rather than a semi-join, which the optimizer
+    would move below the aggregate and so back onto the order lines.
+    """
+    keyed = (order_fact.select("company_key", "date_ordered_key", "profit")
+             .where(F.col("company_key") > 0)
+             .groupBy("company_key", "date_ordered_key")
+             .agg(F.sum(F.coalesce(F.col("profit"), F.lit(0))).alias("day_profit"),
+                  F.count(F.lit(1)).alias("day_rows")))
+    return (keyed.join(known_companies(company_dim), "company_key", "inner")
+            .withColumn("order_date", parse_date_key(F.col("date_ordered_key")))
+            .where(F.col("order_date").isNotNull())
+            .select("company_key", "order_date", "day_profit", "day_rows"))
+
+
 def order_fact_quarantine(order_fact: DataFrame, company_dim: DataFrame) -> DataFrame:
     """Order rows the company models reject, unchanged, with the first reason."""
     cols = order_fact.columns

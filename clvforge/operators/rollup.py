@@ -52,10 +52,15 @@ def latest_company(order_fact: DataFrame, company_dim: DataFrame,
     ``require_todate_revenue`` they also need a to-date revenue.
     """
     companies = company_dim.select("company_key").where(F.col("company_key") > 0).distinct()
-    orders = (order_fact.select("customer_key", "company_key", "date_ordered_key")
-              .where((F.col("company_key") > 0) & (F.col("customer_key") > 0))
-              .join(companies, "company_key", "left_semi"))
-    latest = latest_order(orders, "customer_key")
+    # Lines are first reduced to each customer's latest date per company (a
+    # map-side partial aggregate), so the company lookup moves pairs, not
+    # order lines. An inner join with the distinct keys keeps the optimizer
+    # from moving the lookup below the aggregate as it would a semi-join.
+    pairs = (order_fact.select("customer_key", "company_key", "date_ordered_key")
+             .where((F.col("company_key") > 0) & (F.col("customer_key") > 0))
+             .groupBy("customer_key", "company_key")
+             .agg(F.max("date_ordered_key").alias("date_ordered_key")))
+    latest = latest_order(pairs.join(companies, "company_key", "inner"), "customer_key")
     customers = customer_dim.where(F.col("customer_key") > 0)
     if require_todate_revenue:
         customers = customers.where(F.col("cltv_todate_revenue").isNotNull())

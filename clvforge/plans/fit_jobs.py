@@ -148,7 +148,7 @@ def company_clv_table(spark: SparkSession, tables_dir: str, output_dir: str | No
         quarantine_job = pool.submit(publish_quarantine)
         rollup_job = pool.submit(
             lambda: keep(R.company_rollup(t.order_fact, t.company_dim, t.customer_dim), eager=True))
-        summary = C.cbs(E.company_event_log(t.order_fact, t.company_dim))
+        summary = C.cbs_from_days(E.company_purchase_days(t.order_fact, t.company_dim))
         scored, purchase, spend = fit_and_score(summary, horizon=horizon)
         rollup = rollup_job.result()
         quarantine_job.result()
@@ -183,7 +183,7 @@ def cvr_event_log(order_fact: DataFrame, company_dim: DataFrame) -> DataFrame:
     not order lines, and a company with a large share of the orders does not
     skew it. Day profits sum to the same totals as the lines they came from.
     """
-    days = C.purchase_days(E.company_event_log(order_fact, company_dim))
+    days = E.company_purchase_days(order_fact, company_dim)
     cvrs = company_dim.select("company_key", "cvr")
     return days.join(cvrs, "company_key").select(
         "cvr", "order_date", F.col("day_profit").alias("profit"))

@@ -41,9 +41,15 @@ def order_fact_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.order_fact_quarantine(t.order_fact, t.company_dim)
 
 
+def company_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company purchase days, reduced from the order lines before the company lookup."""
+    t = Tables(spark, tables_dir)
+    return E.company_purchase_days(t.order_fact, t.company_dim)
+
+
 def company_cbs(spark: SparkSession, tables_dir: str, cutoff: dt.date | None = None) -> DataFrame:
     """Per-company frequency, recency, age, log-gap sum and profit."""
-    return C.cbs(event_log(spark, tables_dir), cutoff)
+    return C.cbs_from_days(company_days(spark, tables_dir), cutoff)
 
 
 def company_cbs_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +74,7 @@ def order_fact_quarantine_table(spark: SparkSession, tables_dir: str,
 def company_cbs_holdout(spark: SparkSession, tables_dir: str,
                         cutoff: dt.date | None = None) -> DataFrame:
     """Calibration summary at a cutoff plus the purchases that followed."""
-    return C.cbs_holdout(event_log(spark, tables_dir), cutoff)
+    return C.cbs_holdout_from_days(company_days(spark, tables_dir), cutoff)
 
 
 def company_average_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +192,7 @@ def company_clv_scored(spark: SparkSession, tables_dir: str,
                        horizon: int = HORIZON) -> DataFrame:
     """Company CLV table at frozen parameters: model and roll-up blended."""
     t = Tables(spark, tables_dir)
-    summary = C.cbs(E.company_event_log(t.order_fact, t.company_dim))
+    summary = C.cbs_from_days(E.company_purchase_days(t.order_fact, t.company_dim))
     scored = score_summary(summary, purchase, spend, horizon)
     rollup = R.company_rollup(t.order_fact, t.company_dim, t.customer_dim)
     return blend(scored, rollup)
@@ -260,9 +266,9 @@ def model_global_scalars(spark: SparkSession, tables_dir: str,
     The two one-row aggregates are stacked and folded into one row, so no
     join is needed to put them side by side.
     """
-    log = event_log(spark, tables_dir)
-    mean_p = C.cbs(log).agg(F.avg(M.p_alive(params, True)).alias("mean_p_alive"))
-    span = C.cbs_holdout(log).agg(F.max(F.col("t_cal") + F.col("t_star")).cast("int").alias("longest_span"))
+    days = company_days(spark, tables_dir)
+    mean_p = C.cbs_from_days(days).agg(F.avg(M.p_alive(params, True)).alias("mean_p_alive"))
+    span = C.cbs_holdout_from_days(days).agg(F.max(F.col("t_cal") + F.col("t_star")).cast("int").alias("longest_span"))
     stacked = (mean_p.withColumn("longest_span", F.lit(None).cast("int"))
                .unionByName(span.withColumn("mean_p_alive", F.lit(None).cast("double"))))
     return stacked.agg(F.max("mean_p_alive").alias("mean_p_alive"),
