@@ -240,8 +240,7 @@ def holdout_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     expected = M.expected_orders(params, F.col("t_star"))
     out = holdout.select("company_key", "x_star", "t_star", expected.alias("expected_orders"))
     out = out.withColumn("error", F.col("expected_orders") - F.col("x_star"))
-    totals = out.agg(F.sum("x_star"), F.sum("expected_orders")).first()
-    log.info("holdout fit %s; actual %s, expected %s", best.as_dict(), totals[0], totals[1])
+    log.info("holdout fit %s", best.as_dict())
     return out
 
 
