@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clvforge.functions import text as TX
 from clvforge.operators import ordering as O
-from clvforge.session import keep
+from clvforge.session import keep, written
 from clvforge.sources.tables import CUSTOMER_MART_MEASURES
 
 BUSINESS_SEGMENTS = ("BTB", "BTI")
@@ -159,28 +159,62 @@ def similar_names(names: DataFrame, threshold: float = 0.1) -> DataFrame:
     return across.unionByName(same)
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """``(u, v)`` for every edge ``(a, b)`` in both directions."""
+    return (edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
+            .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v"))))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour above a node to the smallest of the node and its
+    neighbours."""
+    adj = _both_ways(edges)
+    smallest = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (adj.where(F.col("v") > F.col("u")).join(smallest, "u")
+            .select(F.col("m").alias("a"), F.col("v").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    below = _both_ways(edges).where(F.col("v") < F.col("u"))
+    smallest = below.groupBy("u").agg(F.min("v").alias("m"))
+    moved = (below.join(smallest, "u").where(F.col("v") != F.col("m"))
+             .select(F.col("m").alias("a"), F.col("v").alias("b")))
+    own = smallest.select(F.col("m").alias("a"), F.col("u").alias("b"))
+    return moved.unionByName(own).distinct()
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every edge joins a root to a leaf and every leaf has one root
+    (one aggregate over the edges)."""
+    marks = (edges.select(F.col("b").alias("n"), F.lit(1).alias("leaf"), F.lit(0).alias("root"))
+             .unionByName(edges.select(F.col("a").alias("n"), F.lit(0).alias("leaf"), F.lit(1).alias("root"))))
+    bad = (marks.groupBy("n").agg(F.sum("leaf").alias("leaf"), F.max("root").alias("root"))
+           .where((F.col("leaf") > 1) | ((F.col("leaf") == 1) & (F.col("root") == 1))))
+    return bad.limit(1).count() == 0
+
+
 def connected_clusters(names: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``(name, cluster, size)``: each name's connected group under ``edges``
     (``name_a``, ``name_b``), labelled by its smallest name.
 
-    Labels spread by repeated min-propagation joins until nothing changes;
-    each round's labels are kept so lineage stays short.
+    Alternating large-star and small-star steps (Kiveris et al., 2014) turn
+    every group into a star around its smallest name in a number of rounds
+    that grows with the logarithm of the group size, not with its longest
+    chain. Each step keeps at most as many edges as it was given, and each
+    step's edges are written out so lineage stays short.
     """
-    labels = keep(names.select("name").distinct().withColumn("label", F.col("name")))
-    links = keep(edges.select(F.col("name_a").alias("src"), F.col("name_b").alias("dst"))
-                 .unionByName(edges.select(F.col("name_b").alias("src"), F.col("name_a").alias("dst"))))
+    current = written(edges.select(F.least("name_a", "name_b").alias("a"),
+                                   F.greatest("name_a", "name_b").alias("b"))
+                      .where(F.col("a") < F.col("b")).distinct(), "name-links")
     for _ in range(max_rounds):
-        offers = links.join(labels.withColumnRenamed("name", "src"), "src").select(
-            F.col("dst").alias("name"), F.col("label").alias("offer"))
-        updated = (labels.join(offers.groupBy("name").agg(F.min("offer").alias("offer")), "name", "left")
-                   .select("name", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_moved")))
-        updated = keep(updated)
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
+        current = written(_small_star(written(_large_star(current), "name-links")), "name-links")
+        if _is_star_forest(current):
             break
     else:
         raise RuntimeError(f"name clusters did not settle within {max_rounds} rounds")
+    roots = current.select(F.col("b").alias("name"), F.col("a").alias("label"))
+    labels = (names.select("name").distinct().join(roots, "name", "left")
+              .select("name", F.coalesce("label", "name").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("name", F.col("label").alias("cluster"), "size")

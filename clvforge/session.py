@@ -4,6 +4,7 @@ intermediate results that several jobs reuse."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -71,3 +72,21 @@ def keep(df: DataFrame, eager: bool = False) -> DataFrame:
     if eager:
         kept.count()
     return kept
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and
+    read it back; without that folder, ``keep`` it.
+
+    Like a checkpoint this cuts the lineage, and a Parquet read also starts
+    with no inferred constraints. A checkpoint keeps the constraints of the
+    plan it came from, so an iteration that joins a table with itself would
+    see them double every round.
+    """
+    spark = df.sparkSession
+    root = checkpoint_dir(spark)
+    if not root:
+        return keep(df, eager=True)
+    path = f"{root.rstrip('/')}/clvforge-{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
