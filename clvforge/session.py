@@ -4,6 +4,7 @@ intermediate results that several jobs reuse."""
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -76,17 +77,21 @@ def keep(df: DataFrame, eager: bool = False) -> DataFrame:
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and
-    read it back; without that folder, ``keep`` it.
+    read it back.
 
     Like a checkpoint this cuts the lineage, and a Parquet read also starts
     with no inferred constraints. A checkpoint keeps the constraints of the
     plan it came from, so an iteration that joins a table with itself would
-    see them double every round.
+    see them double every round. Single-machine runs without a checkpoint
+    folder write to a fresh local temporary folder; elsewhere the rows are
+    kept with ``keep``.
     """
     spark = df.sparkSession
     root = checkpoint_dir(spark)
     if not root:
-        return keep(df, eager=True)
+        if not spark.sparkContext.master.startswith("local"):
+            return keep(df, eager=True)
+        root = tempfile.mkdtemp(prefix="clvforge-written-")
     path = f"{root.rstrip('/')}/clvforge-{name}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
