@@ -12,6 +12,7 @@ from clvforge.operators import cbs as C
 from clvforge.operators import diagnostics as G
 from clvforge.operators import models as M
 from clvforge.plans import fit_jobs, model_jobs
+from clvforge.session import keep
 
 SCATTER_LOW, SCATTER_HIGH, SCATTER_WIDTH = 0.0, 5000.0, 100.0
 
@@ -45,26 +46,34 @@ def clv_estimate_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.correlation(_estimates(spark, tables_dir), "clv540", "clv540_2")
 
 
+def _days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company purchase days, kept: the weekly series, regularity and timing
+    diagnostics only need each company's distinct purchase days, and read
+    them several times (bounds, first days, repeats), so the order lines
+    are scanned and reduced once."""
+    return keep(model_jobs.company_days(spark, tables_dir))
+
+
 def incremental_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly repeat purchase days across all companies, with a running total."""
-    return G.incremental_transactions(model_jobs.event_log(spark, tables_dir))
+    return G.incremental_transactions(_days(spark, tables_dir))
 
 
 def tracking_incremental(spark: SparkSession, tables_dir: str,
                          params: M.PurchaseParams = M.DEFAULT_PURCHASE) -> DataFrame:
     """Weekly actual repeat days beside the MBG/NBD expectation."""
-    return G.tracking_incremental(model_jobs.event_log(spark, tables_dir), params, True)
+    return G.tracking_incremental(_days(spark, tables_dir), params, True)
 
 
 def purchase_regularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regularity of purchase timing from each company's last two gaps."""
-    return G.purchase_regularity(model_jobs.event_log(spark, tables_dir))
+    return G.purchase_regularity(_days(spark, tables_dir))
 
 
 def timing_patterns(spark: SparkSession, tables_dir: str, n: int = 30,
                     cutoff: dt.date | None = None, seed: int = 42) -> DataFrame:
     """Purchase days of randomly chosen companies, tagged before/after the cutoff."""
-    log = model_jobs.event_log(spark, tables_dir)
+    log = _days(spark, tables_dir)
     if cutoff is None:
         end = C.latest_date(log)
         cutoff = (end or dt.date(1970, 1, 1)) - dt.timedelta(days=540)
