@@ -1,7 +1,9 @@
-"""Whole-table replacement keeps exactly one complete copy at the table path."""
+"""Whole-table replacement keeps exactly one complete copy at the table path;
+written iteration tables read back whole with a fresh plan."""
 
 import os
 
+from clvforge.session import written
 from clvforge.sources import sinks
 
 
@@ -16,3 +18,12 @@ def test_publish_replaces_whole_table(spark, scratch):
     siblings = os.listdir(os.path.dirname(path))
     assert not any(".staging-" in name for name in siblings)
     assert sum(name.startswith("company_clv.old-") for name in siblings) == 1
+
+
+def test_written_table_cuts_lineage(spark):
+    base = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "k long, v string")
+    joined = base.join(base.withColumnRenamed("v", "w"), "k")
+    out = written(joined, "lineage-test")
+    assert sorted(map(str, out.collect())) == sorted(map(str, joined.collect()))
+    plan = out._jdf.queryExecution().analyzed().toString()
+    assert "Join" not in plan and "Relation" in plan
