@@ -50,7 +50,9 @@ def _sum_series(ratio, z, *args):
     the block doubling up to ``MAX_BLOCK``), so a slowly converging row costs
     one NumPy call per block rather than per term. Rows leave as soon as their
     terms stop mattering (and are falling), so a batch pays for its slow rows
-    only, not for every row.
+    only, not for every row. A row whose terms still matter after
+    ``MAX_TERMS`` terms gets NaN rather than a truncated sum, so a likelihood
+    pass treats that parameter vector as unusable instead of wrong.
     """
     z = np.asarray(z, dtype=float)
     total = np.ones_like(z)
@@ -73,7 +75,7 @@ def _sum_series(ratio, z, *args):
             parts = [a[going] for a in parts]
         j += block
         block = min(2 * block, MAX_BLOCK)
-    total[idx] = tot
+    total[idx] = np.nan
     return total
 
 
