@@ -12,9 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clvforge.llm.decontamination import contaminated_documents
 from clvforge.llm.line_dedup import drop_frequent_lines
 from clvforge.llm.ngram_join import similar_documents
 from clvforge.llm.packing import pack_documents
+from clvforge.llm.perplexity import fluent_documents
 from clvforge.llm.token_counts import count_tokens
 from clvforge.llm.top_k import top_k
 from clvforge.llm.toxicity import toxic_documents
@@ -64,3 +66,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     vectors = table(spark, tables_dir, "embeddings")
     return top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items' ids."""
+    return contaminated_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def fluent_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that read like the trusted ones of their language."""
+    trusted = table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0")
+    return fluent_documents(table(spark, tables_dir, "documents"), trusted)
