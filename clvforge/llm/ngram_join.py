@@ -4,9 +4,10 @@ Two documents are linked when the Jaccard similarity of their shingle sets
 reaches a threshold given in percent.
 
 * All shingles have one global order: rare ones by hash, then the most frequent
-  ones by count. Linked documents share a shingle among the first
-  ``n - ceil(t * n) + 1`` of each, so only these are compared. Passages that
-  many documents contain stand last in the order and are seldom among them.
+  ones by count. Linked documents share at least ``m`` of the first
+  ``n - ceil(t * n) + m`` shingles of each, so only these are compared, and a
+  document with fewer shared ones among them has no links. Passages that many
+  documents contain stand last in the order and are seldom among them.
 * Documents with equal sets are one node from the start.
 * Every shingle first proposes two of its documents as partners for all others.
   That joins large groups of near copies with a number of pairs in proportion
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from clvforge.llm.shingles import shingle_set
+from clvforge.llm.shingles import shingle_set, slices
 from clvforge.operators.names import connected_clusters
 from clvforge.session import written
 
@@ -56,10 +57,16 @@ def frequent_shingles(texts: DataFrame, words: int) -> np.ndarray:
     return top.column(0).to_numpy().view("u8")[::-1]
 
 
+def least_shared(n):
+    """How many first shingles a document of ``n`` must share; for numbers and
+    columns alike. Longer documents share some by chance, so they need more."""
+    return 1 + (n - n % 32) / 32
+
+
 def first_shingles(shingles: np.ndarray, common: np.ndarray, rank: np.ndarray, percent: int) -> np.ndarray:
     """The part of a document's shingles that every linked document meets."""
     n = len(shingles)
-    size = n - -(-percent * n // 100) + 1 if n else 0
+    size = n - -(-percent * n // 100) + int(least_shared(n)) if n else 0
     at = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
     is_common = common[at] == shingles if len(common) else np.zeros(n, bool)
     first = shingles[~is_common][:size]
@@ -79,7 +86,7 @@ def describe(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     def run(batches):
         common, rank = sent.value
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
             first = [first_shingles(s, common, rank, percent).view("i8") for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -118,7 +125,7 @@ def fragments(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
 
     def run(batches):
         wanted = sent.value
-        for batch in batches:
+        for batch in slices(batches):
             found, heads, tails = [], [], []
             low = batch.column(0).to_numpy() & ((1 << FILTER_BITS) - 1)
             asked = pa.array(wanted[low >> 5] >> (low & 31) & 1 == 1)
@@ -143,15 +150,10 @@ def common(x: bytes, y: bytes) -> int:
 
 
 @F.pandas_udf(LongType())
-def head_overlap(a: pd.Series, b: pd.Series) -> pd.Series:
+def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([common(x, y) for x, y in zip(a, b)], dtype="int64")
 
 
-@F.pandas_udf(LongType())
-def tail_overlap(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([sum(map(common, x, y)) for x, y in zip(a, b)], dtype="int64")
-
-
 def linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``, ``n_a``, ``n_b``) that reach the threshold."""
     def side(name, column):
@@ -162,10 +164,14 @@ def linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
 
     rest = F.least(F.col("n_a") - F.octet_length("head_a") / 8, F.col("n_b") - F.octet_length("head_b") / 8)
     near = (pairs.join(side("a", "head"), "a").join(side("b", "head"), "b")
-            .withColumn("n", head_overlap("head_a", "head_b")).where(reaches(F.col("n") + rest))
+            .withColumn("n", overlap("head_a", "head_b")).where(reaches(F.col("n") + rest))
             .select("a", "b", "n_a", "n_b", "n"))
-    return (written(near, "pair-heads").join(side("a", "tail"), "a").join(side("b", "tail"), "b")
-            .where(reaches(F.col("n") + tail_overlap("tail_a", "tail_b"))).select("a", "b"))
+    # One row per fragment, so that even long documents are compared in small steps.
+    rest = (written(near, "pair-heads").join(side("a", "tail"), "a").join(side("b", "tail"), "b")
+            .select("a", "b", "n_a", "n_b", "n", F.explode(F.arrays_zip("tail_a", "tail_b")).alias("part"))
+            .withColumn("more", overlap("part.tail_a", "part.tail_b"))
+            .groupBy("a", "b", "n_a", "n_b", "n").agg(F.sum("more").alias("more")))
+    return rest.where(reaches(F.col("n") + F.col("more"))).select("a", "b")
 
 
 def _clusters(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -189,8 +195,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     of_shingle = Window.partitionBy("shingle").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ends = [f("node" if c == "node" else "n").over(of_shingle).alias(f"{side}_{c}")
             for side, f in (("low", F.first), ("high", F.last)) for c in ("node", "n")]
-    shared = written(sets.select("node", "n", "least", F.explode("first").alias("shingle")).select("*", *ends)
-                     .where("low_node != high_node"), "shared-shingles")
+    entries = sets.select("node", "n", "least", F.explode("first").alias("shingle"))
+    shared = written(entries.select("*", *ends).where("low_node != high_node").select(*entries.columns), "shared-shingles")
+    # A link's other document may be shorter and so need fewer shared shingles.
+    enough = (shared.groupBy("node").agg(F.count("*").alias("found"), F.first("n").alias("n"))
+              .where(F.col("found") >= least_shared(F.floor(F.col("n") * percent / 100))))
+    shared = written(shared.join(enough.select("node"), "node", "left_semi").select("*", *ends)
+                     .where("low_node != high_node"), "near-shingles")
     nodes = written(shared.select("node", "least").distinct(), "near-nodes")
     parts = written(fragments(texts, nodes, words), "shingle-fragments")
 
@@ -199,7 +210,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         return (rows.where(F.col("node") != F.col(f"{other}_node")).where(_near_size("n", f"{other}_n", percent))
                 .select(F.least("node", f"{other}_node").alias("a"), F.greatest("node", f"{other}_node").alias("b"),
                         F.when(swap, F.col(f"{other}_n")).otherwise(F.col("n")).alias("n_a"),
-                        F.when(swap, F.col("n")).otherwise(F.col(f"{other}_n")).alias("n_b")).distinct())
+                        F.when(swap, F.col("n")).otherwise(F.col(f"{other}_n")).alias("n_b")))
 
     links = written(linked(pair(shared, "low").unionByName(pair(shared, "high")).distinct(), parts, percent), "near-links")
     clusters = written(_clusters(nodes, links), "near-clusters")
@@ -209,7 +220,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     marked = written(marked.join(open_ones.select("shingle"), "shingle"), "open-shingles")
     other = marked.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "cluster")))
     across = marked.join(other, "shingle").where("node < other_node and cluster != other_cluster")
-    more = written(linked(pair(across, "other"), parts, percent), "far-links")
+    across = (pair(across, "other").groupBy("a", "b", "n_a", "n_b").count()
+              .where(F.col("count") >= least_shared(F.least("n_a", "n_b"))).drop("count"))
+    more = written(linked(across, parts, percent), "far-links")
     clusters = _clusters(nodes, links.unionByName(more))
 
     labels = sets.select("node", "least").join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))

@@ -52,6 +52,12 @@ def word_hashes(text: bytes) -> np.ndarray:
     return out
 
 
+def slices(batches, rows: int = 1000):
+    """Arrow batches in parts of few rows, to hold fewer sets at a time."""
+    for batch in batches:
+        yield from (batch.slice(i, rows) for i in range(0, max(len(batch), 1), rows))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
