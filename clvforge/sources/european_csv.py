@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 EXPORT_HEADER = "Company_Key;CompanyName;cvr;CLTVtodateProfit;CLTVtogo540Profit"
 EXPORT_FIELDS = 5
 
-_FIELD = r'"(?:[^"]|"")*"|[^;"]*'
-_LINE = rf"^(?:{_FIELD})(?:;(?:{_FIELD}))*$"
-_FIELDS = rf'(?:^|;)({_FIELD})'
+# A line is matched with a separator put before it, so that each field takes
+# exactly one. Possessive repeats keep long quoted names off the call stack.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^;"]*+'
+_LINE = rf"^(?:;(?:{_FIELD}))++$"
+_FIELDS = rf";({_FIELD})"
 _INTEGER = r"^-?[0-9]+$"
 _AMOUNT = r"^-?(?:[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})+)(?:,[0-9]{1,2})?$"
 
@@ -35,7 +37,8 @@ def clean_line(line: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Fields of a well-formed line (quotes kept); null when quoting is broken."""
-    return F.when(text.rlike(_LINE), F.regexp_extract_all(text, F.lit(_FIELDS), 1))
+    line = F.concat(F.lit(";"), text)
+    return F.when(line.rlike(_LINE), F.regexp_extract_all(line, F.lit(_FIELDS), 1))
 
 
 def field_value(raw: Column) -> Column:
@@ -53,8 +56,9 @@ def parse_amount(raw: Column) -> Column:
     return F.when(raw.rlike(_AMOUNT), plain.try_cast("decimal(18,2)"))
 
 
-def _amount_ok(raw: Column) -> Column:
-    return (raw == "NA") | (raw.rlike(_AMOUNT) & parse_amount(raw).isNotNull())
+def parse_key(text: Column) -> Column:
+    """Whole-number text as bigint; null for NA or bad text."""
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
 def classify_export_lines(lines: DataFrame) -> DataFrame:
@@ -68,11 +72,13 @@ def classify_export_lines(lines: DataFrame) -> DataFrame:
                    .withColumn("fields", fields))
     f = [F.col("fields")[i] for i in range(EXPORT_FIELDS)]
     n_fields = F.coalesce(F.size("fields"), F.lit(-1))
-    key_ok = (f[0] == "NA") | (f[0].rlike(_INTEGER) & f[0].try_cast("bigint").isNotNull())
+    key, *amounts = (field_value(f[i]) for i in (0, 3, 4))
+    key_ok = key.isNull() | parse_key(key).isNotNull()
+    amounts_ok = [a.isNull() | parse_amount(a).isNotNull() for a in amounts]
     reason = (F.when(is_header, F.when(F.col("text") != EXPORT_HEADER, F.lit(REASON_HEADER)))
               .when(n_fields != EXPORT_FIELDS, F.lit(REASON_FIELDS))
               .when(~key_ok, F.lit(REASON_KEY))
-              .when(~(_amount_ok(f[3]) & _amount_ok(f[4])), F.lit(REASON_AMOUNT)))
+              .when(~(amounts_ok[0] & amounts_ok[1]), F.lit(REASON_AMOUNT)))
     return with_fields.withColumn("reason", reason)
 
 
@@ -82,11 +88,11 @@ def load_exports(lines: DataFrame) -> DataFrame:
     f = [F.col("fields")[i] for i in range(EXPORT_FIELDS)]
     return rows.select(
         "file_name", "line_no",
-        F.when(f[0] != "NA", f[0].try_cast("bigint")).alias("company_key"),
+        parse_key(field_value(f[0])).alias("company_key"),
         field_value(f[1]).alias("company_name"),
         field_value(f[2]).alias("cvr"),
-        parse_amount(f[3]).alias("cltv_todate_profit"),
-        parse_amount(f[4]).alias("cltv_togo540_profit"))
+        parse_amount(field_value(f[3])).alias("cltv_todate_profit"),
+        parse_amount(field_value(f[4])).alias("cltv_togo540_profit"))
 
 
 def quarantine_exports(lines: DataFrame) -> DataFrame:
@@ -108,8 +114,8 @@ def format_amount(value: Column) -> Column:
 
 def format_text(value: Column) -> Column:
     """Text field, quoted with doubled inner quotes when it holds ';', '"' or
-    a line break; NA for null."""
-    needs_quotes = value.rlike('[;"\r\n]')
+    a line break, or is the text NA; NA for null."""
+    needs_quotes = value.rlike('[;"\r\n]') | (value == "NA")
     quoted = F.concat(F.lit('"'), F.regexp_replace(value, '"', '""'), F.lit('"'))
     return F.coalesce(F.when(needs_quotes, quoted).otherwise(value), F.lit("NA"))
 
@@ -140,12 +146,10 @@ def format_frame(df: DataFrame) -> DataFrame:
 def write(df: DataFrame, path: str) -> str:
     """Write ``df`` as semicolon-separated text with decimal commas.
 
-    Fields are rendered by ``format_frame``; the CSV writer then only joins
-    them, so each part file carries the header and parts are written in
-    parallel.
+    The header is the first line of the first part file; the parts are written
+    in parallel and make up the file in name order.
     """
-    (format_frame(df).write.mode("errorifexists")
-     .option("sep", ";").option("header", True).option("quote", "")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    header, lines = render(df)
+    first = df.sparkSession.createDataFrame([(header,)], "line string").coalesce(1)
+    first.unionByName(lines.select("line")).write.mode("errorifexists").text(path)
     return path

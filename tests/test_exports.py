@@ -1,6 +1,7 @@
 """Reading and writing semicolon exports with decimal commas, and the
 comma-separated order extract."""
 
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -39,6 +40,33 @@ def test_parse_export_lines(spark):
     assert bad == {5: "fields", 6: "key", 7: "amount", 8: "amount", 9: "fields"}
 
 
+def test_empty_first_field_and_quoted_values(spark):
+    # Made-up export lines.
+    long_name = 'x""' * 30_000 + "y" * 40_000
+    df = _lines(spark, [EC.EXPORT_HEADER, ";Name;01;1,0;2,0", ";a;b;c;1,0;2,0", '"10";"A";"01";"1.234,5";"-2,0"',
+                        f'11;"{long_name}";02;1,0;2,0', '"NA";A;01;1,0;2,0'])
+    rows = {r["line_no"]: r for r in EC.load_exports(df).collect()}
+    assert set(rows) == {4, 5}
+    assert rows[4]["company_key"] == 10 and rows[4]["cltv_todate_profit"] == Decimal("1234.50")
+    assert rows[5]["company_name"] == long_name.replace('""', '"')
+    bad = {r["line_no"]: r["reason"] for r in EC.quarantine_exports(df).collect()}
+    assert bad == {2: "key", 3: "fields", 6: "key"}
+
+
+def test_written_file_reads_back(spark, scratch):
+    # Made-up names that need quotes, or look as if they did.
+    names = ["A;B", 'Sø "Hus"', "NA", "", None, " plain "]
+    df = spark.createDataFrame([(i, n, "01", Decimal("1.50"), None) for i, n in enumerate(names)],
+                               "Company_Key long, CompanyName string, cvr string, CLTVtodateProfit decimal(18,2),"
+                               " CLTVtogo540Profit decimal(18,2)").repartition(3)
+    path = EC.write(df, f"{scratch}/european")
+    parts = sorted(p for p in os.listdir(path) if p.startswith("part-"))
+    lines = "".join(open(f"{path}/{p}", encoding="utf-8").read() for p in parts).splitlines()
+    assert lines[0] == EC.EXPORT_HEADER and len(lines) == 7
+    back = {r["company_key"]: r["company_name"] for r in EC.load_exports(_lines(spark, lines)).collect()}
+    assert back == dict(enumerate(names))
+
+
 def test_bad_header_is_quarantined(spark):
     df = _lines(spark, ["Company_Key;Name;cvr;A;B", "1;x;2;3;4"])
     assert [r["reason"] for r in EC.quarantine_exports(df).collect()] == ["header"]
