@@ -17,6 +17,7 @@ from clvforge.llm.line_dedup import drop_frequent_lines
 from clvforge.llm.ngram_join import similar_documents
 from clvforge.llm.packing import pack_documents
 from clvforge.llm.perplexity import fluent_documents
+from clvforge.llm.repeated_text import drop_repeated_text
 from clvforge.llm.token_counts import count_tokens
 from clvforge.llm.top_k import top_k
 from clvforge.llm.toxicity import toxic_documents
@@ -77,3 +78,9 @@ def fluent_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that read like the trusted ones of their language."""
     trusted = table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0")
     return fluent_documents(table(spark, tables_dir, "documents"), trusted)
+
+
+def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes removed per document because an earlier one holds the same 50 bytes."""
+    kept = drop_repeated_text(table(spark, tables_dir, "documents"), length=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
