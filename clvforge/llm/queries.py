@@ -16,6 +16,7 @@ from clvforge.llm.decontamination import contaminated_documents
 from clvforge.llm.line_dedup import drop_frequent_lines
 from clvforge.llm.ngram_join import similar_documents
 from clvforge.llm.packing import pack_documents
+from clvforge.llm.paragraphs import repeated_paragraphs
 from clvforge.llm.perplexity import fluent_documents
 from clvforge.llm.repeated_text import drop_repeated_text
 from clvforge.llm.token_counts import count_tokens
@@ -84,3 +85,8 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes removed per document because an earlier one holds the same 50 bytes."""
     kept = drop_repeated_text(table(spark, tables_dir, "documents"), length=50)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def paragraph_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paragraphs that several documents hold, exactly or nearly."""
+    return repeated_paragraphs(table(spark, tables_dir, "documents"))

@@ -7,14 +7,15 @@ document with a smaller id goes.
   text alone, so repeated text gives repeated phrases. A phrase runs on for
   ``length - 1`` bytes after the next cut: every string of ``length`` bytes lies
   within the phrase it starts in.
-* The dictionary holds each distinct phrase once, with the smallest id it occurs
-  in. A phrase met again in a later document is repeated as a whole, so copies
-  cost one row per phrase.
-* Suffixes of dictionary phrases that share their first ``length`` bytes are
-  brought together by hash. Only suffixes whose smallest part, by hash, stands
-  in phrases of several documents take part.
-* The parse, the list of phrases per document, takes the results back to places
-  in the documents.
+* The dictionary names the smallest id each distinct phrase occurs in. A phrase
+  met again in a later document is repeated as a whole and needs no more work.
+* The suffixes of the other phrases are sorted into groups that start alike.
+  A suffix stands under the part of its first ``length`` bytes that has the
+  smallest hash; neighbouring suffixes under one part form a run. Equal runs are
+  repeated as a whole. Single suffixes are compared only between different runs
+  under one part, as where repeated text begins and ends, once for each run.
+
+Texts are read once for each step and only hashes are shuffled.
 """
 
 from __future__ import annotations
@@ -25,14 +26,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clvforge.llm.shingles import INVERSES, POWERS, STRETCH, VALUES, mix, slices
+from clvforge.llm.bits import among, bit_array
+from clvforge.llm.shingles import INVERSES, POWERS, STEP, STRETCH, VALUES, mix, slices
 from clvforge.session import written
 
 # Bytes between two cuts, on average. A power of two.
 PHRASE = 256
-# Bits of the array that names the parts found in several documents. With more
-# such parts than bits, more suffixes are compared; the result is the same.
-FILTER_BITS = 27
 OTHER_VALUES = mix(VALUES) | np.uint64(1)
 LAST = 2**63 - 1
 
@@ -61,35 +60,33 @@ def cuts(data: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate([[0], at[np.diff(at, prepend=-part) > part]])
 
 
-def parse(texts: DataFrame, length: int, with_phrase: bool) -> DataFrame:
-    """One row per phrase: its document, first byte, number of suffixes and
-    128-bit hash, and its bytes if wanted."""
+def phrases(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """All phrases of a batch: row, first byte, number of suffixes, 128-bit hash
+    and bytes of each."""
+    row, start, count, found = [], [], [], []
+    for i, text in enumerate(batch.column("text").to_pylist()):
+        at = cuts(np.frombuffer(text, dtype="u1"), length)
+        ends = np.append(at[1:], len(text) - length + 1)[:len(at)]
+        row.append(np.full(len(at), i))
+        start.append(at)
+        count.append(ends - at)
+        found += [text[a:b] for a, b in zip(at.tolist(), (ends + length - 1).tolist())]
+    hashed = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, found)), dtype="i8").reshape(-1, 2)
+    return *(np.concatenate([np.empty(0, "i8"), *x]) for x in (row, start, count)), hashed, found
+
+
+def parse(texts: DataFrame, length: int) -> DataFrame:
+    """One row per phrase: its document, place and hash."""
 
     def run(batches):
         for batch in slices(batches):
-            row, start, count, found, hashed = [], [], [], [], []
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                at = cuts(np.frombuffer(text, dtype="u1"), length)
-                ends = [*at[1:].tolist(), len(text) - length + 1] if len(at) else []
-                for a, b in zip(at.tolist(), ends):
-                    phrase = text[a:b + length - 1]
-                    row.append(i)
-                    start.append(a)
-                    count.append(b - a)
-                    hashed.append(xxhash.xxh3_128_digest(phrase))
-                    if with_phrase:
-                        found.append(phrase)
-            k = np.frombuffer(b"".join(hashed), dtype="i8").reshape(-1, 2)
-            rows = pa.array(row, pa.int64())
-            out = {"doc": batch.column("doc").take(rows), "id": batch.column("id").take(rows),
-                   "start": pa.array(start, pa.int64()), "count": pa.array(count, pa.int64()),
-                   "k1": pa.array(k[:, 0]), "k2": pa.array(k[:, 1])}
-            if with_phrase:
-                out["phrase"] = pa.array(found, pa.binary())
-            yield pa.RecordBatch.from_pydict(out)
-
-    schema = "doc long, id long, start long, count long, k1 long, k2 long"
-    return texts.mapInArrow(run, schema + (", phrase binary" if with_phrase else ""))
+            row, start, count, hashed, _ = phrases(batch, length)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc").take(pa.array(row)), batch.column("id").take(pa.array(row)), pa.array(start),
+                 pa.array(count), pa.array(hashed[:, 0]), pa.array(hashed[:, 1])],
+                names=["doc", "id", "start", "count", "k1", "k2"])
+
+    return texts.mapInArrow(run, "doc long, id long, start long, count long, k1 long, k2 long")
 
 
 def suffixes(phrases: pa.Array, length: int) -> tuple[np.ndarray, ...]:
@@ -112,64 +109,82 @@ def suffixes(phrases: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     return data, at, phrase, inside, least[at]
 
 
-def shared_parts(dictionary: DataFrame, length: int) -> np.ndarray:
-    """A bit array of the parts that stand for suffixes in several documents."""
+def over_suffixes(texts: DataFrame, length: int, sent, schema: str, columns) -> DataFrame:
+    """``columns(doc, id, place, part, new, data, at)`` for the suffixes of all
+    phrases that no earlier document holds. ``new`` marks where runs start."""
 
     def run(batches):
         for batch in slices(batches):
-            if batch.num_rows:
-                _, _, phrase, _, part = suffixes(batch.column("phrase"), length)
-                new = np.concatenate([[True], (part[1:] != part[:-1]) | (phrase[1:] != phrase[:-1])])
-                yield pa.RecordBatch.from_arrays([pa.array(part[new].view("i8")),
-                                                  batch.column("id").take(pa.array(phrase[new]))], names=["part", "id"])
-
-    shared = (dictionary.select("id", "phrase").mapInArrow(run, "part long, id long").groupBy("part")
-              .agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"))
-    bit = F.col("part").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    rows = (shared.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow())
-    out = np.zeros(1 << (FILTER_BITS - 6), dtype="i8")
-    out[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
-    return out
-
-
-def compared_suffixes(dictionary: DataFrame, length: int) -> DataFrame:
-    """``(h1, h2, id, k1, at)``: the suffixes that may start like another
-    document's, with the hash of their first ``length`` bytes."""
-    sent = dictionary.sparkSession.sparkContext.broadcast(shared_parts(dictionary, length))
-
-    def run(batches):
-        shared = sent.value
-        for batch in slices(batches):
-            if batch.num_rows:
-                data, at, phrase, inside, part = suffixes(batch.column("phrase"), length)
-                bit = (part & np.uint64((1 << FILTER_BITS) - 1)).astype("i8")
-                chosen = np.flatnonzero(shared[bit >> 6] >> (bit & 63) & 1)
-                of, at = pa.array(phrase[chosen]), at[chosen]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(run_hashes(data, length)[at].view("i8")),
-                     pa.array(run_hashes(data, length, OTHER_VALUES)[at].view("i8")),
-                     batch.column("id").take(of), batch.column("k1").take(of), pa.array(inside[chosen])],
-                    names=["h1", "h2", "id", "k1", "at"])
-
-    return dictionary.select("id", "k1", "phrase").mapInArrow(run, "h1 long, h2 long, id long, k1 long, at long")
+            row, start, _, hashed, found = phrases(batch, length)
+            ids = batch.column("id").to_numpy()
+            first = np.flatnonzero(among(hashed[:, 0] ^ ids[row], sent.value[0]))
+            if not len(first):
+                continue
+            data, at, phrase, inside, part = suffixes(pa.array([found[i] for i in first], pa.binary()), length)
+            new = np.concatenate([[True], (part[1:] != part[:-1]) | (phrase[1:] != phrase[:-1])])
+            starts = np.flatnonzero(new)
+            # First and last suffix of a run overlap, so they tell all its bytes.
+            new |= (np.arange(len(new)) - np.repeat(starts, np.diff(starts, append=len(new)))) % (length // 2) == 0
+            source = row[first][phrase]
+            out = columns(batch.column("doc").to_numpy()[source], ids[source], start[first][phrase] + inside, part, new,
+                          data, at)
+            yield pa.RecordBatch.from_pydict({k: pa.array(v.view("i8")) for k, v in out.items()})
+
+    return texts.mapInArrow(run, schema)
+
+
+def hashed_runs(new: np.ndarray, data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """First suffix, number of suffixes and 128-bit hash of each run."""
+    begin = np.flatnonzero(new)
+    count = np.diff(begin, append=len(new))
+    ends = [run_hashes(data, length, v) for v in (VALUES, OTHER_VALUES)]
+    return begin, count, *(mix(h[at[begin]] * STEP + h[at[begin + count - 1]] + count.astype("u8")) for h in ends)
+
+
+def later(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key also occurs under a smaller id."""
+    first = rows.groupBy(*key).agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    return rows.join(first.select(*key, "low"), list(key)).where("id > low").select("doc", "start", "count")
 
 
 def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
-    """``(doc, starts)``: per document the runs of places ``(start, count)``
-    from which ``length`` bytes also start in an earlier document."""
-    dictionary = written(parse(texts, length, True).groupBy("k1", "k2")
-                         .agg(F.min("id").alias("id"), F.first("phrase").alias("phrase")), "phrases")
-    compared = written(compared_suffixes(dictionary, length), "suffixes")
-    first = compared.groupBy("h1", "h2").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    within = (compared.join(first.select("h1", "h2", "low"), ["h1", "h2"]).where("id > low")
-              .groupBy("k1", "id").agg(F.collect_list("at").alias("at")))
-    known = dictionary.select("k1", "k2", "id").join(within, ["k1", "id"], "left").withColumnRenamed("id", "first_id")
-    whole = F.array(F.struct("start", "count"))
-    some = F.transform("at", lambda x: F.struct((F.col("start") + x).alias("start"), F.lit(1).cast("long").alias("count")))
-    return (parse(texts, length, False).join(known, ["k1", "k2"]).where("id > first_id or at is not null")
-            .select("doc", F.when(F.col("id") > F.col("first_id"), whole).otherwise(some).alias("starts"))
-            .groupBy("doc").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    """``(doc, start, count)``: runs of places from which ``length`` bytes also
+    start in an earlier document."""
+    send = texts.sparkSession.sparkContext.broadcast
+    parsed = written(parse(texts, length), "parse")
+    dictionary = parsed.groupBy("k1", "k2").agg(F.min("id").alias("id"))
+    firsts = bit_array(dictionary.select(F.col("k1").bitwiseXOR(F.col("id")).alias("value")))
+
+    def parts(doc, ids, place, part, new, data, at):
+        return {"part": part[new], "id": ids[new]}
+
+    several = (over_suffixes(texts, length, send((firsts,)), "part long, id long", parts).groupBy("part")
+               .agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"))
+    shared = send((firsts, bit_array(several.select(F.col("part").alias("value")))))
+
+    def runs(doc, ids, place, part, new, data, at):
+        begin, count, h1, h2 = hashed_runs(new, data, at, length)
+        chosen = among(part[begin], shared.value[1])
+        begin = begin[chosen]
+        return {"part": part[begin], "h1": h1[chosen], "h2": h2[chosen], "doc": doc[begin], "id": ids[begin],
+                "start": place[begin], "count": count[chosen]}
+
+    found = written(over_suffixes(texts, length, shared, "part long, h1 long, h2 long, doc long, id long, start long, "
+                                  "count long", runs), "suffix-runs")
+    distinct = found.groupBy("part", "h1", "h2").agg(F.min("id").alias("id"))
+    varied = distinct.groupBy("part").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low != high")
+    first_runs = distinct.join(varied.select("part"), "part").select(F.col("h1").bitwiseXOR(F.col("id")).alias("value"))
+    open_runs = send((firsts, bit_array(first_runs)))
+
+    def single(doc, ids, place, part, new, data, at):
+        begin, count, h1, _ = hashed_runs(new, data, at, length)
+        chosen = np.repeat(among(h1.view("i8") ^ ids[begin], open_runs.value[1]), count)
+        h1, h2 = (run_hashes(data, length, v)[at[chosen]] for v in (VALUES, OTHER_VALUES))
+        return {"h1": h1, "h2": h2, "doc": doc[chosen], "id": ids[chosen], "start": place[chosen]}
+
+    compared = written(over_suffixes(texts, length, open_runs, "h1 long, h2 long, doc long, id long, start long", single),
+                       "suffixes").withColumn("count", F.lit(1).cast("long"))
+    return later(parsed, "k1", "k2").unionByName(later(found, "h1", "h2")).unionByName(later(compared, "h1", "h2"))
 
 
 def drop_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -184,7 +199,8 @@ def drop_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_id"
     given = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = (docs.select(F.col(id_col).alias("given_id"), F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"),
                          given.alias("text")).withColumn("doc", F.xxhash64("id", "text")))
-    starts = repeated_starts(texts.select("doc", "id", "text"), length)
+    starts = (repeated_starts(texts.select("doc", "id", "text"), length).groupBy("doc")
+              .agg(F.collect_list(F.struct("start", "count")).alias("starts")))
 
     def cut(batches):
         for batch in slices(batches):
