@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clvforge.llm.bits import among, bit_array
 from clvforge.llm.ngram_join import overlap, set_hash
-from clvforge.llm.shingles import mix, shingle_set, slices
+from clvforge.llm.shingles import shingle_set, slices
 from clvforge.operators.names import connected_clusters
 from clvforge.session import written
 
@@ -34,7 +34,7 @@ def band_hashes(shingles: np.ndarray) -> np.ndarray:
     """One hash per band of the minimum hashes of a set."""
     least = np.full(len(FACTORS), 2**64 - 1, dtype="u8")
     for at in range(0, len(shingles), BLOCK):
-        least = np.minimum(least, mix(shingles[at:at + BLOCK] * FACTORS).min(axis=1))
+        least = np.minimum(least, (shingles[at:at + BLOCK] * FACTORS).min(axis=1))
     least = least.reshape(BANDS, ROWS)
     return np.array([xxhash.xxh3_64_intdigest(band.tobytes(), seed=i) for i, band in enumerate(least)], "u8").view("i8")
 
