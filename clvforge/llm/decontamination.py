@@ -5,7 +5,9 @@ rarity among all documents, and a randomised singular value decomposition of
 the items' word weights gives the space. Every stretch of every document is
 projected into it and compared with the items by cosine. What comes close is
 checked word by word: the longest common subsequence must cover most of the
-item, and part of its last sentence, which holds the answer.
+item, and part of its last sentence, which holds the answer. Items that stand
+in a document word for word are also looked up by their rarest word, so they
+are found however many items share the space.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 WORDS = re.compile(r"\w+")
 STRIDE = 16
 SEED = 11
+ITEMS_AT_ONCE = 4096
 
 
 def words_of(text: str | None) -> list[str]:
@@ -101,6 +104,13 @@ def contains_item(item: list[str], answer: int, passage: list[str], share: float
     return len(found) >= share * len(item) and late >= share / 2 * (len(item) - answer)
 
 
+def doubled(sums: np.ndarray, step: int) -> np.ndarray:
+    """Sums over stretches twice as long, from sums over ``step`` blocks from each block on."""
+    out = sums.copy()
+    out[:-step] += sums[step:]
+    return out
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, cosine: float = 0.5,
                            rank: int = 128, max_items: int = 100_000, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
@@ -125,39 +135,67 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float =
                if found.get(w, 0) <= max(0.1 * n, 5)}
     at = {w: i for i, w in enumerate(weights)}
     basis = latent_space(benchmark.where("text is not null"), weights, rank)
-    vectors = basis * np.array(list(weights.values()))[:, None]
-    targets = np.array([vectors[[at[x] for x in w if x in at]].sum(axis=0) for *_, w in items])
-    targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-12)
+    weight = np.array(list(weights.values()))
+    vectors = basis * weight[:, None]
+    targets, lengths_squared = np.zeros((len(items), basis.shape[1])), np.zeros(len(items))
+    for i, (*_, w) in enumerate(items):
+        ids, times = np.unique([at[x] for x in w if x in at], return_counts=True)
+        if len(ids):
+            ids = ids.astype("int64")
+            targets[i] = times @ vectors[ids]
+            lengths_squared[i] = ((times * weight[ids]) ** 2).sum()
+    # Scaled so that an item scores 1 with itself, however little of it the space holds.
+    targets /= np.maximum((targets ** 2).sum(axis=1, keepdims=True), 1e-12)
+    inverse = 1 / np.sqrt(np.maximum(lengths_squared, 1e-12))
     answers = [len(w) - len(words_of(re.split(r"[.?!\n]\s*(?=\S)", t.strip())[-1])) for _, t, w in items]
-    # A stretch holds the longest item wherever it starts.
-    lengths = sorted({32, 64, *(2 ** int(np.ceil(np.log2(len(w) + STRIDE))) for *_, w in items)})
+    # A stretch of an item's own length holds it wherever it starts.
+    own = np.array([max(32, 2 ** int(np.ceil(np.log2(len(w) + STRIDE - 1)))) for *_, w in items])
+    lengths = sorted({32, 64, *own.tolist()})
+    # Each item's rarest word, with the words before it: where it occurs, the item may stand word for word.
+    rarest: dict[str, list[tuple[int, int]]] = {}
+    for i, (*_, w) in enumerate(items):
+        word = min(w, key=lambda x: found.get(x, 0))
+        rarest.setdefault(word, []).append((i, w.index(word)))
     sent = docs.sparkSession.sparkContext.broadcast((items, at, vectors.astype("f4"), targets.astype("f4"), answers,
-                                                     np.array(list(weights.values())) ** 2))
+                                                     weight ** 2, inverse.astype("f4"), own, rarest))
 
     def search(batches):
-        items, at, vectors, targets, answers, sizes = sent.value
+        items, at, vectors, targets, answers, sizes, inverse, own, rarest = sent.value
         for batch in batches:
             ids, hits = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 words = words_of(text)
-                places = [(i, at[w]) for i, w in enumerate(words) if w in at]
-                if len(places) < 3:
-                    continue
-                where, which = np.array(places).T
-                sums = np.concatenate([np.zeros((1, vectors.shape[1])), np.cumsum(vectors[which], axis=0, dtype="f8")])
-                squares = np.concatenate([[0.0], np.cumsum(sizes[which])])
-                matched: set[int] = set()
-                for length in lengths:
-                    starts = np.arange(0, max(len(words) - length + STRIDE, 1), STRIDE)
-                    a, b = np.searchsorted(where, starts), np.searchsorted(where, starts + length)
-                    full = b - a >= 3
-                    starts, v = starts[full], (sums[b[full]] - sums[a[full]])
-                    # Against the length before projection: what the space leaves out differs.
-                    size = np.sqrt(squares[b[full]] - squares[a[full]])
-                    near = v.astype("f4") @ targets.T >= cosine * size[:, None]
-                    for s, i in zip(*np.nonzero(near)):
-                        if i not in matched and contains_item(items[i][2], answers[i], words[starts[s]:starts[s] + length], share):
-                            matched.add(int(i))
+                matched = {i for p, w in enumerate(words) if w in rarest for i, before in rarest[w]
+                           if p >= before and words[p - before:p - before + len(items[i][2])] == items[i][2]}
+                which = np.fromiter((at.get(w, -1) for w in words), "int64", len(words))
+                where = np.flatnonzero(which >= 0)
+                which, block = which[where], where // STRIDE
+                blocks = -(-len(words) // STRIDE)
+                first = np.flatnonzero(np.diff(block, prepend=-1))
+                sums = np.zeros((blocks, vectors.shape[1]), "f4")
+                if len(where):
+                    sums[block[first]] = np.add.reduceat(vectors[which], first, axis=0)
+                squares = np.bincount(block, sizes[which], blocks)
+                for start in range(0, len(items) if len(where) else 0, ITEMS_AT_ONCE):
+                    part = slice(start, start + ITEMS_AT_ONCE)
+                    scores, size, width = sums @ targets[part].T, squares, STRIDE
+                    for length in lengths:
+                        while width < length:
+                            scores, size = doubled(scores, width // STRIDE), doubled(size, width // STRIDE)
+                            width *= 2
+                        starts = max(-(-(len(words) - length) // STRIDE), 0) + 1
+                        # The stretch's length against the item's. A longer stretch of the item's
+                        # own length may hold it among other words, so there the item's counts.
+                        least = np.sqrt(np.where(size > 0, size, np.inf)[:starts]).astype("f4")[:, None] * inverse[part]
+                        np.minimum(least, 1, out=least, where=own[part] == length)
+                        for s, i in zip(*np.nonzero(scores[:starts] >= cosine * least)):
+                            i += start
+                            if i in matched:
+                                continue
+                            passage = words[s * STRIDE:s * STRIDE + length]
+                            if (sum(map(set(passage).__contains__, items[i][2])) >= share * len(items[i][2])
+                                    and contains_item(items[i][2], answers[i], passage, share)):
+                                matched.add(int(i))
                 if matched:
                     ids.append(row)
                     hits.append(sorted(items[i][0] for i in matched))

@@ -36,3 +36,28 @@ def test_finds_exact_and_reworded_items_only(spark):
     assert {r["doc_id"]: r["item_ids"] for r in got} == expected and len(got) == len(expected) + 1
     assert contaminated_documents(docs.limit(0), benchmark).count() == 0
     assert contaminated_documents(docs, benchmark.limit(0)).count() == 0
+
+
+def test_finds_verbatim_items_among_thousands(spark):
+    rng = random.Random(5)
+    vocabulary = [f"w{i}x" for i in range(20000)]
+    texts = [rng.choices(vocabulary, k=300) for _ in range(500)]
+    items = [(i, " ".join(texts[i // 4][70 * (i % 4):][:5 + i % 35])) for i in range(2000)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = contaminated_documents(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["item_ids"] for r in got} == {i: list(range(4 * i, 4 * i + 4)) for i in range(500)}
+
+
+def test_finds_reworded_items_among_a_thousand(spark):
+    rng = random.Random(6)
+    vocabulary = [f"w{i}x" for i in range(20000)]
+    items = [rng.choices(vocabulary, k=39) for _ in range(1000)]
+    rows = []
+    for i, words in enumerate(items):
+        words = list(words)
+        words[::6] = rng.choices(vocabulary, k=len(words[::6]))
+        rows.append((i, " ".join(rng.choices(vocabulary, k=50) + words + rng.choices(vocabulary, k=50))))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    found = {r["doc_id"] for r in got if r["item_ids"] == [r["doc_id"]]}
+    assert len(found) >= 990
