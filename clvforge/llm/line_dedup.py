@@ -175,15 +175,16 @@ def _drop_pass(docs: DataFrame, shards: int, rows: list, min_chars: int) -> Data
 
 
 def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
-                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                        id_col: str = "doc_id", text_col: str = "text", counted: DataFrame | None = None) -> DataFrame:
     """``(id, n_lines, n_dropped, text)``: every document without the lines
     whose key has at least ``min_chars`` code points and occurs in at least
     ``min_docs`` documents.
 
     A null or empty text is one empty line. Each row counts as a document, also
     one with a null or repeated id. A document of which nothing is left keeps
-    its row, with an empty text."""
-    lines = written(frequent_lines(docs, min_docs, min_chars, text_col), "frequent-lines")
+    its row, with an empty text. Lines are counted in the documents of
+    ``counted``, if given."""
+    lines = written(frequent_lines(docs if counted is None else counted, min_docs, min_chars, text_col), "frequent-lines")
     found = lines.count()
     shards = max(1, -(-found // SHARD_LINES))
     index = written(build_shards(lines, shards), "line-shards") if found else None

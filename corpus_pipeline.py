@@ -31,13 +31,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Lines that ten or more documents share go from every text, and documents
-    of which nothing but white space is left go altogether."""
-    others = [c for c in docs.columns if c != "text"]
-    cut = drop_frequent_lines(docs.select(F.struct(*others).alias("row"), "text"), min_docs=10, id_col="row")
+    of which nothing but white space is left go altogether.
+
+    Copies share all their lines, so many copies of a text would go together.
+    Of each group of near copies, the document with the smallest id therefore
+    loses only the lines that ten or more documents share when each group
+    counts once."""
+    row = F.struct(*docs.columns).alias("row")
+    cut = drop_frequent_lines(docs.select(row, "text"), min_docs=10, id_col="row")
+    shortened = written(cut.where("n_dropped > 0").select("row.doc_id", "row.text"), "shortened-texts")
+    groups = similar_documents(shortened, words=5, percent=80).select("doc_id", "component_id")
+    copies = written(groups.where("doc_id != component_id"), "copies-of-lines")
+    first = written(copies.select(F.col("component_id").alias("doc_id")).distinct(), "first-copies")
+    whole = drop_frequent_lines(docs.join(first, "doc_id", "left_semi").select(row, "text"), min_docs=10, id_col="row",
+                                counted=without(docs, copies))
+    cut = cut.withColumn("doc_id", F.col("row.doc_id")).join(first, "doc_id", "left_anti").select(whole.columns).unionByName(whole)
     length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    others = [F.col(f"row.{c}") for c in docs.columns if c not in ("text", "n_chars")]
     return (cut.where("n_dropped = 0 or text rlike '[^ \\\\t-\\\\r]'")
-            .select("row.*", "text", length.cast(docs.schema["n_chars"].dataType).alias("new_length"))
-            .drop("n_chars").withColumnRenamed("new_length", "n_chars").select(docs.columns))
+            .select(*others, "text", length.cast(docs.schema["n_chars"].dataType).alias("n_chars")).select(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

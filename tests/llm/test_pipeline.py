@@ -29,3 +29,17 @@ def test_stages(spark, scratch):
     assert set(kept["near copies"]) == set(range(45)) - {40, 41}
     assert set(kept["decontamination"]) == set(range(45)) - {7, 40, 41}
     assert set(kept["packing"]) == set(kept["decontamination"])
+
+
+def test_one_of_many_copies_stays_whole(spark):
+    lines = [" ".join(f"{w}{i}" for w in "a quiet river runs down to the wide sea and rests there".split()) for i in range(30)]
+    text, other = "\n".join(lines[:12]), "\n".join(lines[12:24])
+    texts = [f"{text}\nAll rights reserved"] * 12 + [f"{other}\nnumber {i}" for i in range(12)]
+    texts += [f"{' '.join(f'{w}{i}' for w in 'one text of its own'.split())}\nAll rights reserved" for i in range(12)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    cut = corpus_pipeline.drop_shared_lines(spark, docs, "").cache()
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_near_copies(spark, cut, "").collect()}
+    assert kept[0] == text and not set(kept) & set(range(1, 12))
+    assert kept[12] == texts[12]
+    assert all(kept[i] == texts[i].split("\n")[0] for i in range(24, 36))
