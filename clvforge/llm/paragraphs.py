@@ -1,6 +1,8 @@
 """Paragraphs that several documents hold, exactly or nearly, by MinHash bands.
 
-A paragraph is a line. Equal shingle sets are one node, so copies cost nothing
+A paragraph is a line. Each sentence of a longer paragraph also takes part on
+its own, so that a passage meets its copy in a paragraph that is otherwise
+different. Equal shingle sets are one node, so copies cost nothing
 after the first step. Nodes that agree on a whole band of minimum hashes meet in
 a bucket. Each first meets the smallest node of its bucket, which joins large
 groups with few pairs; then nodes of a bucket that are still in different groups
@@ -13,6 +15,8 @@ probability of 0.998.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -28,6 +32,7 @@ from clvforge.session import written
 BANDS, ROWS = 16, 5
 FACTORS = np.array([xxhash.xxh3_64_intdigest(bytes([i])) | 1 for i in range(BANDS * ROWS)], dtype="u8")[:, None]
 BLOCK = 2048
+SENTENCE_END = re.compile(rb"(?<=[.!?])[ \t\v\f\r]+")
 
 
 def band_hashes(shingles: np.ndarray) -> np.ndarray:
@@ -40,32 +45,36 @@ def band_hashes(shingles: np.ndarray) -> np.ndarray:
 
 
 def paragraph_sets(text: bytes, words: int, min_words: int):
-    """``(number, shingle set)`` of the paragraphs with enough words."""
+    """``(number, sentence, shingle set)`` of the paragraphs with enough words,
+    where ``sentence`` is None, and of their sentences with enough words."""
     for number, line in enumerate(text.split(b"\n")):
-        if len(line) >= 2 * min_words - 1 and len(line.split()) >= min_words:
-            yield number, shingle_set(line, words)
+        sentences = SENTENCE_END.split(line.strip())
+        for k, part in [(None, line), *(enumerate(sentences) if len(sentences) > 1 else ())]:
+            if len(part) >= 2 * min_words - 1 and len(part.split()) >= min_words:
+                yield number, k, shingle_set(part, words)
 
 
 def members(texts: DataFrame, words: int, min_words: int) -> DataFrame:
-    """One row per paragraph: document, number, node, set size and bands."""
+    """One row per paragraph or sentence: document, numbers, node, set size and bands."""
 
     def run(batches):
         for batch in slices(batches):
-            row, number, node, size, bands = [], [], [], [], []
+            row, number, sentence, node, size, bands = [], [], [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                for k, found in paragraph_sets(text, words, min_words):
+                for k, part, found in paragraph_sets(text, words, min_words):
                     row.append(i)
                     number.append(k)
+                    sentence.append(part)
                     node.append(set_hash(found))
                     size.append(len(found))
                     bands.append(band_hashes(found))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(row, pa.int64())), pa.array(number, pa.int64()),
-                 pa.array(node, pa.int64()), pa.array(size, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["id", "paragraph", "node", "n", "bands"])
+                 pa.array(sentence, pa.int64()), pa.array(node, pa.int64()), pa.array(size, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                names=["id", "paragraph", "sentence", "node", "n", "bands"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, paragraph long, node long, n long, bands array<long>")
+    return texts.mapInArrow(run, f"id {kind}, paragraph long, sentence long, node long, n long, bands array<long>")
 
 
 def sets_of(texts: DataFrame, nodes: DataFrame, words: int, min_words: int) -> DataFrame:
@@ -75,7 +84,7 @@ def sets_of(texts: DataFrame, nodes: DataFrame, words: int, min_words: int) -> D
     def run(batches):
         for batch in slices(batches):
             found = {set_hash(s): s.tobytes() for text in batch.column("text").to_pylist()
-                     for _, s in paragraph_sets(text, words, min_words)}
+                     for *_, s in paragraph_sets(text, words, min_words)}
             node = np.fromiter(found, "i8", len(found))
             wanted = node[among(node, sent.value)]
             yield pa.RecordBatch.from_arrays([pa.array(wanted), pa.array([found[x] for x in wanted.tolist()], pa.binary())],
@@ -94,12 +103,14 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("n") >= percent * (both - F.col("n"))).select("name_a", "name_b"))
 
 
-def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80, min_words: int = 30,
+def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80, min_words: int = 5,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, paragraph, component_id, repeated)``: paragraphs of at least
-    ``min_words`` words that documents with different ids share.
+    """``(id, paragraph, sentence, component_id, repeated)``: paragraphs and
+    sentences of at least ``min_words`` words that documents with different ids
+    share.
 
-    ``paragraph`` counts lines from 0. ``component_id`` is the smallest id that
+    ``paragraph`` counts lines from 0, and ``sentence`` the sentences of a line;
+    it is null for a whole paragraph. ``component_id`` is the smallest id that
     holds a paragraph of the component. ``repeated`` is false for the first
     paragraph of a component alone, so removing the others leaves one of each.
     Rows without a text or an id take no part. Words are compared with A-Z
@@ -130,11 +141,11 @@ def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80, min_
     links = links.unionByName(written(similar(across, sets, percent), "paragraph-links"))
     groups = connected_clusters(names, links).select(F.col("name").alias("node"), "cluster")
 
-    each = (found.select("id", "paragraph", "node").join(groups, "node", "left")
+    each = (found.select("id", "paragraph", "sentence", "node").join(groups, "node", "left")
             .withColumn("cluster", F.coalesce("cluster", "node")))
     each = written(each, "paragraph-members")
-    first = (each.groupBy("cluster").agg(F.min(F.struct("id", "paragraph")).alias("first"), F.max("id").alias("last"))
+    first = (each.groupBy("cluster").agg(F.min(F.struct("id", "paragraph", "sentence")).alias("first"), F.max("id").alias("last"))
              .where("first.id < last"))
     return (each.join(first, "cluster")
-            .select(F.col("id").alias(id_col), "paragraph", F.col("first.id").alias("component_id"),
-                    (F.struct("id", "paragraph") != F.col("first")).alias("repeated")))
+            .select(F.col("id").alias(id_col), "paragraph", "sentence", F.col("first.id").alias("component_id"),
+                    (~F.struct("id", "paragraph", "sentence").eqNullSafe(F.col("first"))).alias("repeated")))
