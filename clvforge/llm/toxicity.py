@@ -97,7 +97,7 @@ def select_vocabulary(sample: DataFrame, categories: list[str], per_category: in
 
 
 def train(docs: DataFrame, labels: DataFrame, categories: list[str], sample_size: int = 20_000,
-          per_category: int = 2_000, min_docs: int = 10, folds: int = 3, id_col: str = "doc_id",
+          per_category: int = 2_000, min_docs: int = 3, folds: int = 3, id_col: str = "doc_id",
           text_col: str = "text") -> Chain | None:
     """Fit the chain on at most ``sample_size`` labelled documents; None when
     no document is labelled."""

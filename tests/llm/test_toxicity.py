@@ -2,7 +2,7 @@
 
 import random
 
-from clvforge.llm.toxicity import toxic_documents
+from clvforge.llm.toxicity import toxic_documents, train
 
 
 def made_up(n):
@@ -36,6 +36,18 @@ def test_finds_held_out_toxic_texts(spark):
     assert None in found
 
 
+def test_learns_from_few_labels(spark):
+    """Invented texts with eight invented insults, each in five labelled texts."""
+    rng = random.Random(3)
+    insults = ["grobnik", "velpast", "drumzak", "quolfit", "zibbert", "hokwand", "plimfug", "wexdorn"]
+    plain = ["".join(p) for p in (rng.choices(["ta", "ro", "mi", "ke", "lu", "so", "ne"], k=3) for _ in range(60))]
+    rows = [(i, " ".join(rng.choices(plain, k=20) + ([insults[i // 4 % 8]] if i % 4 == 0 else []))) for i in range(160)]
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(160)], "doc_id long, quality int, toxic int")
+    chain = train(spark.createDataFrame(rows, "doc_id long, text string"), labels, ["quality", "toxic"])
+    weight = dict(zip(chain.vocabulary, chain.weights[1])) if chain else {}
+    assert all(weight.get(insult, 0) > 0 for insult in insults)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
