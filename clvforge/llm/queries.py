@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clvforge.llm.decontamination import contaminated_documents
 from clvforge.llm.line_dedup import drop_frequent_lines
+from clvforge.llm.merkle import build_manifest, row_hash, verify
 from clvforge.llm.ngram_join import similar_documents
 from clvforge.llm.packing import pack_documents
 from clvforge.llm.paragraphs import repeated_paragraphs
@@ -90,3 +91,14 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def paragraph_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paragraphs that several documents hold, exactly or nearly."""
     return repeated_paragraphs(table(spark, tables_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document checked against the dataset's root hash, after every
+    other one, chosen by the checksum of its id, has lost its line breaks."""
+    def leaf(text: Column) -> Column:
+        return row_hash([F.col(c) for c in ("doc_id", "source", "lang", "n_chars")] + [text])
+
+    cut = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    found = F.when(cut, leaf(F.replace("text", F.lit("\n"))))
+    return verify(build_manifest(table(spark, tables_dir, "documents"), leaf(F.col("text")), found))
