@@ -21,11 +21,14 @@ from clvforge.llm.paragraphs import repeated_paragraphs
 from clvforge.llm.perplexity import fluent_documents
 from clvforge.llm.repeated_text import drop_repeated_text
 from clvforge.llm.token_counts import count_tokens
+from clvforge.llm.token_files import read_token_files, write_token_files
 from clvforge.llm.top_k import top_k
 from clvforge.llm.toxicity import toxic_documents
+from clvforge.sources.sinks import scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_BPE = "byte_bpe_50k.json"
+WORD_BPE = "word_bpe_49k.json"
 END_ID = 2
 CONTEXT = 4096
 
@@ -102,3 +105,11 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
     found = F.when(cut, leaf(F.replace("text", F.lit("\n"))))
     return verify(build_manifest(table(spark, tables_dir, "documents"), leaf(F.col("text")), found))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place and checksum of every document's token ids, read back from
+    the binary files that this writes."""
+    docs = table(spark, tables_dir, "documents")
+    path = write_token_files(docs, tokenizer(WORD_BPE), END_ID, scratch_path(spark, "token-files"))
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
