@@ -20,6 +20,7 @@ from clvforge.llm.packing import pack_documents
 from clvforge.llm.paragraphs import repeated_paragraphs
 from clvforge.llm.perplexity import fluent_documents
 from clvforge.llm.repeated_text import drop_repeated_text
+from clvforge.llm.resampling import resample
 from clvforge.llm.token_counts import count_tokens
 from clvforge.llm.token_files import read_token_files, write_token_files
 from clvforge.llm.top_k import top_k
@@ -113,3 +114,8 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     path = write_token_files(docs, tokenizer(WORD_BPE), END_ID, scratch_path(spark, "token-files"))
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn for their likeness to the benchmark."""
+    return resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), percent=5)
