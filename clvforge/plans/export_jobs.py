@@ -4,6 +4,8 @@ produce such exports (and the comma-separated order extract).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,8 @@ from clvforge.sources import european_csv as EC
 from clvforge.sources import sinks
 from clvforge.sources.tables import ORDER_FACT, Tables
 
+log = logging.getLogger(__name__)
+
 MEASURE_KEYS = ["CLTVtodateProfit", "CLTVtogo540Profit"]
 PROFILE_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 RANGE_LOW, RANGE_HIGH, MARKER = -100.0, 5000.0, 130.0
@@ -83,20 +87,19 @@ def company_customer_count_approx(spark: SparkSession, tables_dir: str) -> DataF
                  F.approx_count_distinct("customer_key", 0.01).alias("customers")))
 
 
+def ordered_lines(rows: DataFrame, header: str, order: list[str]) -> DataFrame:
+    """``(line_no, line)``: the header, then the given lines in ``order``
+    (code-point order, nulls last)."""
+    first = rows.sparkSession.createDataFrame([(1, header)], "line_no int, line string")
+    numbered = O.global_row_number(rows, order, "rn")
+    return first.unionByName(numbered.select((F.col("rn") + 1).cast("int").alias("line_no"), "line"))
+
+
 def rollup_lines(rollup: DataFrame) -> DataFrame:
-    """The roll-up as export lines: header first, then rows by company name
-    (code-point order, nulls last) and key."""
-    spark = rollup.sparkSession
-    header = spark.createDataFrame([(1, EC.EXPORT_HEADER)], "line_no int, line string")
-    rendered = EC.format_frame(rollup.select("company_key", "company_name", "cvr",
-                                             "cltv_todate_profit", "cltv_togo540_profit"))
-    body = rollup.select("company_key", "company_name").join(
-        rendered.select(F.col("company_key").cast("bigint").alias("company_key"),
-                        F.concat_ws(";", *rendered.columns).alias("line")),
-        "company_key")
-    numbered = O.global_row_number(body, [F.col("company_name").asc_nulls_last(),
-                                          F.col("company_key").asc()], "rn")
-    return header.unionByName(numbered.select((F.col("rn") + 1).cast("int").alias("line_no"), "line"))
+    """The roll-up as export lines, by company name and key."""
+    shown = rollup.select("company_key", "company_name", "cvr", "cltv_todate_profit", "cltv_togo540_profit")
+    return ordered_lines(shown.select("company_name", "company_key", EC.render(shown).alias("line")), EC.EXPORT_HEADER,
+                         ["company_name", "company_key"])
 
 
 def company_rollup_csv(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -134,6 +137,40 @@ def company_rollup_with_export(spark: SparkSession, tables_dir: str,
     return rollup
 
 
+def reconcile_exports(exported: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Every exported line with a company beside that company's rolled-up
+    values, and every rolled-up company without a line.
+
+    Two joins instead of a full outer one: a company may be on any number of
+    lines, and only a one-sided join can split such a company between tasks."""
+    lines = exported.where(F.col("company_key").isNotNull()).select(
+        "company_key", "file_name", "line_no", F.col("cltv_todate_profit").alias("export_todate"),
+        F.col("cltv_togo540_profit").alias("export_togo540"))
+    rolled = rollup.select("company_key", F.lit(True).alias("rolled"), F.col("cltv_todate_profit").alias("rollup_todate"),
+                           F.col("cltv_togo540_profit").alias("rollup_togo540"))
+    unlisted = rolled.join(lines.select("company_key").distinct(), "company_key", "left_anti")
+    both = lines.join(rolled, "company_key", "left").unionByName(unlisted, allowMissingColumns=True)
+    same = (F.col("export_todate").eqNullSafe(F.col("rollup_todate"))
+            & F.col("export_togo540").eqNullSafe(F.col("rollup_togo540")))
+    status = (F.when(F.col("rolled").isNull(), "export only").when(F.col("file_name").isNull(), "rollup only")
+              .when(same, "same").otherwise("changed"))
+    change = (F.col("rollup_togo540") - F.col("export_togo540")).cast("decimal(28,2)")
+    return both.select("company_key", "file_name", "line_no", status.alias("status"), "export_todate", "rollup_todate",
+                       "export_togo540", "rollup_togo540", change.alias("change540"))
+
+
+def cltv_export_reconciliation(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The stored exports beside today's roll-up. The number of rows per
+    status is published as ``cltv_export_reconciliation_report``."""
+    exported = keep(cltv_export_load(spark, tables_dir))
+    rollup = keep(rollup_jobs.company_rollup(spark, tables_dir))
+    rows = keep(reconcile_exports(exported, rollup))
+    report = sinks.publish_table(rows.groupBy("status").agg(F.count("*").alias("rows")),
+                                 f"{output_dir or sinks.output_root(spark)}/cltv_export_reconciliation_report")
+    log.info("export lines per status: %s", dict(map(tuple, report.collect())))
+    return rows
+
+
 ORDER_EXTRACT_SQL = """
 SELECT f.date_ordered_key, f.company_key, c.company_name, c.cvr, f.customer_key, f.order_id,
        f.net_revenue, f.profit

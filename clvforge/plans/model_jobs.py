@@ -63,9 +63,7 @@ def order_fact_quarantine_table(spark: SparkSession, tables_dir: str,
     """Rejected order lines written to the ``order_fact_quarantine`` table
     (replaced whole), with the count per reason logged; returns the table."""
     out = output_dir or sinks.output_root(spark)
-    path = f"{out}/order_fact_quarantine"
-    sinks.publish_table(order_fact_quarantine(spark, tables_dir), path)
-    table = keep(spark.read.parquet(path), eager=True)
+    table = sinks.publish_table(order_fact_quarantine(spark, tables_dir), f"{out}/order_fact_quarantine")
     counts = {r["reason"]: r["rows"] for r in E.quarantine_counts(table).collect()}
     log.info("rejected order lines per reason: %s", counts)
     return table

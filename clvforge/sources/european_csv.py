@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 EXPORT_HEADER = "Company_Key;CompanyName;cvr;CLTVtodateProfit;CLTVtogo540Profit"
 EXPORT_FIELDS = 5
 
-# A line is matched with a separator put before it, so that each field takes
-# exactly one. Possessive repeats keep long quoted names off the call stack.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^;"]*+'
-_LINE = rf"^(?:;(?:{_FIELD}))++$"
-_FIELDS = rf";({_FIELD})"
 _INTEGER = r"^-?[0-9]+$"
 _AMOUNT = r"^-?(?:[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})+)(?:,[0-9]{1,2})?$"
 
@@ -35,10 +30,14 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, r"^\uFEFF", ""), r"\r$", "")
 
 
-def split_fields(text: Column) -> Column:
+def split_fields(text: Column, separator: str = ";") -> Column:
     """Fields of a well-formed line (quotes kept); null when quoting is broken."""
-    line = F.concat(F.lit(";"), text)
-    return F.when(line.rlike(_LINE), F.regexp_extract_all(line, F.lit(_FIELDS), 1))
+    # A line is matched with a separator put before it, so that each field takes
+    # exactly one. Possessive repeats keep long quoted names off the call stack.
+    field = rf'"[^"]*+(?:""[^"]*+)*+"|[^{separator}"]*+'
+    line = F.concat(F.lit(separator), text)
+    return F.when(line.rlike(rf"^(?:{separator}(?:{field}))++$"),
+                  F.regexp_extract_all(line, F.lit(rf"{separator}({field})"), 1))
 
 
 def field_value(raw: Column) -> Column:
@@ -61,38 +60,39 @@ def parse_key(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
+def _with(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with a column that is computed once per row.
+
+    The optimizer merges plain projections and filters, and would repeat the
+    value wherever it is used; it does not merge them across an ``explode``."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def classify_export_lines(lines: DataFrame) -> DataFrame:
-    """Every non-blank line with its fields, parsed values and reason (null
-    when the line is a valid data row or a good header)."""
-    text = clean_line(F.col("line"))
-    base = lines.select("file_name", "line_no", "line", text.alias("text"))
+    """Every non-blank line with its parsed ``values`` and reason (null when
+    the line is a valid data row or a good header)."""
+    base = _with(lines.select("file_name", "line_no", "line"), "text", clean_line(F.col("line")))
     is_header = F.col("line_no") == 1
-    fields = split_fields(F.col("text"))
-    with_fields = (base.where(is_header | (F.trim(F.col("text")) != ""))
-                   .withColumn("fields", fields))
-    f = [F.col("fields")[i] for i in range(EXPORT_FIELDS)]
-    n_fields = F.coalesce(F.size("fields"), F.lit(-1))
-    key, *amounts = (field_value(f[i]) for i in (0, 3, 4))
-    key_ok = key.isNull() | parse_key(key).isNotNull()
-    amounts_ok = [a.isNull() | parse_amount(a).isNotNull() for a in amounts]
+    fields = _with(base.where(is_header | (F.trim(F.col("text")) != "")), "fields", split_fields(F.col("text")))
+    names = ["key", "company_name", "cvr", "todate", "togo540"]
+    texts = _with(fields, "texts", F.struct(*[field_value(F.get("fields", F.lit(i))).alias(n) for i, n in enumerate(names)]))
+    t = F.col("texts")
+    parsed = _with(texts, "values", F.struct(
+        parse_key(t["key"]).alias("company_key"), t["company_name"].alias("company_name"), t["cvr"].alias("cvr"),
+        parse_amount(t["todate"]).alias("cltv_todate_profit"), parse_amount(t["togo540"]).alias("cltv_togo540_profit")))
+    v = F.col("values")
     reason = (F.when(is_header, F.when(F.col("text") != EXPORT_HEADER, F.lit(REASON_HEADER)))
-              .when(n_fields != EXPORT_FIELDS, F.lit(REASON_FIELDS))
-              .when(~key_ok, F.lit(REASON_KEY))
-              .when(~(amounts_ok[0] & amounts_ok[1]), F.lit(REASON_AMOUNT)))
-    return with_fields.withColumn("reason", reason)
+              .when(F.coalesce(F.size("fields"), F.lit(-1)) != EXPORT_FIELDS, F.lit(REASON_FIELDS))
+              .when(t["key"].isNotNull() & v["company_key"].isNull(), F.lit(REASON_KEY))
+              .when((t["todate"].isNotNull() & v["cltv_todate_profit"].isNull())
+                    | (t["togo540"].isNotNull() & v["cltv_togo540_profit"].isNull()), F.lit(REASON_AMOUNT)))
+    return parsed.withColumn("reason", reason)
 
 
 def load_exports(lines: DataFrame) -> DataFrame:
     """Typed rows of every valid data line of the exports."""
     rows = classify_export_lines(lines).where((F.col("line_no") > 1) & F.col("reason").isNull())
-    f = [F.col("fields")[i] for i in range(EXPORT_FIELDS)]
-    return rows.select(
-        "file_name", "line_no",
-        parse_key(field_value(f[0])).alias("company_key"),
-        field_value(f[1]).alias("company_name"),
-        field_value(f[2]).alias("cvr"),
-        parse_amount(field_value(f[3])).alias("cltv_todate_profit"),
-        parse_amount(field_value(f[4])).alias("cltv_togo540_profit"))
+    return rows.select("file_name", "line_no", "values.*")
 
 
 def quarantine_exports(lines: DataFrame) -> DataFrame:
@@ -112,35 +112,29 @@ def format_amount(value: Column) -> Column:
     return F.coalesce(F.translate(trimmed, ".", ","), F.lit("NA"))
 
 
-def format_text(value: Column) -> Column:
-    """Text field, quoted with doubled inner quotes when it holds ';', '"' or
-    a line break, or is the text NA; NA for null."""
-    needs_quotes = value.rlike('[;"\r\n]') | (value == "NA")
+def format_text(value: Column, separator: str = ";") -> Column:
+    """Text field, quoted with doubled inner quotes when it holds the
+    separator, '"' or a line break, or is the text NA; NA for null."""
+    needs_quotes = value.rlike(f'[{separator}"\r\n]') | (value == "NA")
     quoted = F.concat(F.lit('"'), F.regexp_replace(value, '"', '""'), F.lit('"'))
     return F.coalesce(F.when(needs_quotes, quoted).otherwise(value), F.lit("NA"))
 
 
 def format_field(df: DataFrame, name: str) -> Column:
+    """Decimals as amounts, floating-point numbers with all their digits and a
+    decimal comma (an exponent where it is shorter), the rest as text."""
     dtype = dict(df.dtypes)[name]
     col = F.col(name)
-    if dtype.startswith("decimal") or dtype in ("double", "float"):
-        return format_amount(col.cast("decimal(38,10)") if dtype in ("double", "float") else col)
-    if dtype in ("string",):
-        return format_text(col)
-    return F.coalesce(col.cast("string"), F.lit("NA"))
-
-
-def render(df: DataFrame, header: list[str] | None = None) -> tuple[str, DataFrame]:
-    """Header line and a DataFrame with one rendered ``line`` per row."""
-    names = df.columns
-    header_line = ";".join(header or names)
-    line = F.concat_ws(";", *[format_field(df, n) for n in names])
-    return header_line, df.withColumn("line", line)
+    if dtype.startswith("decimal"):
+        return format_amount(col)
+    if dtype in ("double", "float"):
+        return F.coalesce(F.translate(col.cast("string"), ".", ","), F.lit("NA"))
+    return format_text(col) if dtype == "string" else F.coalesce(col.cast("string"), F.lit("NA"))
 
 
-def format_frame(df: DataFrame) -> DataFrame:
-    """Every column rendered as export text (decimal commas, quoting, NA)."""
-    return df.select(*[format_field(df, n).alias(n) for n in df.columns])
+def render(df: DataFrame) -> Column:
+    """A row's line."""
+    return F.concat_ws(";", *[format_field(df, n) for n in df.columns])
 
 
 def write(df: DataFrame, path: str) -> str:
@@ -149,7 +143,6 @@ def write(df: DataFrame, path: str) -> str:
     The header is the first line of the first part file; the parts are written
     in parallel and make up the file in name order.
     """
-    header, lines = render(df)
-    first = df.sparkSession.createDataFrame([(header,)], "line string").coalesce(1)
-    first.unionByName(lines.select("line")).write.mode("errorifexists").text(path)
+    first = df.sparkSession.createDataFrame([(";".join(df.columns),)], "line string").coalesce(1)
+    first.unionByName(df.select(render(df).alias("line"))).write.mode("errorifexists").text(path)
     return path

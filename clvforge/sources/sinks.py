@@ -1,10 +1,10 @@
-"""Sinks: whole-table replacement, CSV files, and where job outputs live.
+"""Sinks: whole-table replacement, delimited files, and where job outputs live.
 
-``publish_table`` replaces a Parquet table so that a reader (or a rerun after
-a crash) always finds one complete copy: the new rows are written to a staging
-folder next to the target and swapped in with file-system renames, which are
-atomic on HDFS and object stores with rename support. Nothing is deleted: the
-replaced copy is renamed aside.
+A published table is a folder of complete copies. Each run writes a new copy and
+then names it with an empty marker file, which file systems and object stores
+create in one step. Readers take the copy with the highest marker. A run that
+stops at any point therefore leaves the table as it was, and a reader keeps the
+copy that it started with.
 """
 
 from __future__ import annotations
@@ -14,10 +14,14 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clvforge.session import checkpoint_dir
+from clvforge.sources.european_csv import field_value, format_text, split_fields
 
 OUTPUT_CONF = "spark.clvforge.output.dir"
+CURRENT = "current"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -43,48 +47,37 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def publish_table(df: DataFrame, path: str) -> str:
-    """Replace the Parquet table at ``path`` with ``df`` as one complete copy."""
-    spark = df.sparkSession
-    token = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.staging-{token}"
-    df.write.mode("errorifexists").parquet(staging)
-    fs, target, jvm = _fs(spark, path)
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
-    retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.old-{token}")
-    had_previous = fs.exists(target)
-    if had_previous and not fs.rename(target, retired):
-        raise OSError(f"could not move the previous copy of {path} aside")
-    if not fs.rename(staged, target):
-        if had_previous:
-            fs.rename(retired, target)
-        raise OSError(f"could not publish {path}")
-    # The previous copy stays beside the table under its ".old-" name, for
-    # the operator's retention policy to drop.
-    return path
+def _current(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """Number and name of the copy that is the table now; 0 and None without one."""
+    fs, folder, _ = _fs(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    marks = [(int(number), copy) for _, number, copy in (n.split(".") for n in names if n.startswith(CURRENT + "."))]
+    return max(marks, default=(0, None))
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def _mark_current(spark: SparkSession, path: str, copy: str) -> None:
+    number, _ = _current(spark, path)
+    fs, marker, _ = _fs(spark, f"{path}/{CURRENT}.{number + 1:012d}.{copy}")
+    if not fs.createNewFile(marker):
+        raise OSError(f"could not publish {path}")
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """Comma-separated file set with a header, NA for null and "" escaping."""
-    (df.write.mode("errorifexists")
-     .option("header", True).option("nullValue", "NA").option("emptyValue", '""')
-     .option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
-    return path
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return it as published.
 
+    Earlier copies stay in the folder for the operator's retention policy to drop."""
+    copy = f"copy-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{path}/{copy}")
+    _mark_current(df.sparkSession, path, copy)
+    return df.sparkSession.read.parquet(f"{path}/{copy}")
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back a file set written by ``write_csv`` with a declared schema."""
-    return (spark.read.schema(schema)
-            .option("header", True).option("nullValue", "NA")
-            .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path`` as the last complete run left it."""
+    _, copy = _current(spark, path)
+    if copy is None:
+        raise FileNotFoundError(f"no table has been published at {path}")
+    return spark.read.parquet(f"{path}/{copy}")
 
 
 def write_lines(lines: DataFrame, path: str, order_col: str = "line_no",
@@ -99,6 +92,41 @@ def write_lines(lines: DataFrame, path: str, order_col: str = "line_no",
     return path
 
 
+def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """``(part, place, line)``: the records of delimited text files of two or
+    more fields as they stand there. A line break inside quotes does not end a
+    record. ``part`` and ``place`` ascend in file order."""
+    # With one declared field, every record counts as malformed, and the reader
+    # hands it over whole.
+    raw = (spark.read.schema("field string, record string").option("columnNameOfCorruptRecord", "record")
+           .option("sep", separator).option("quote", '"').option("escape", '"').option("multiLine", True)
+           .option("lineSep", "\n").csv(path))
+    return raw.select(F.col("_metadata.file_name").alias("part"), F.monotonically_increasing_id().alias("place"),
+                      F.coalesce("record", "field").alias("line"))
+
+
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as comma-separated text: a header line, NA for null, and
+    quotes around text that needs them or is NA itself. The part files make up
+    the file in name order."""
+    fields = [format_text(F.col(f.name), ",") if isinstance(f.dataType, T.StringType)
+              else F.coalesce(F.col(f.name).cast("string"), F.lit("NA")) for f in df.schema]
+    header = df.sparkSession.createDataFrame([(",".join(df.columns),)], "line string").coalesce(1)
+    header.unionByName(df.select(F.concat_ws(",", *fields).alias("line"))).write.mode("errorifexists").text(path)
+    return path
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a file of two or more columns written by ``write_csv``. A
+    line with another number of fields stops the read."""
+    is_header = F.col("part").startswith("part-00000") & (F.col("line") == ",".join(schema.names))
+    fields = split_fields(F.col("line"), ",")
+    whole = F.when(F.size(fields) == len(schema), fields).otherwise(
+        F.raise_error(F.concat(F.lit("not a line of this file: "), "line")).cast("array<string>"))
+    rows = read_records(spark, path, ",").where(~is_header).select(F.explode(F.array(whole)).alias("fields"))
+    return rows.select(*[field_value(F.col("fields")[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(schema)])
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the output root for one run of a job."""
     return os.path.join(output_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")

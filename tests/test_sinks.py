@@ -1,23 +1,53 @@
-"""Whole-table replacement keeps exactly one complete copy at the table path;
-written iteration tables read back whole with a fresh plan."""
+"""Whole-table replacement keeps one complete copy, also when a run stops;
+delimited files keep their text; written iteration tables read back whole with a fresh plan."""
 
 import os
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 from clvforge.session import written
 from clvforge.sources import sinks
 
 
 def test_publish_replaces_whole_table(spark, scratch):
     path = os.path.join(scratch, "published", "company_clv")
-    first = spark.createDataFrame([(1, 1.0), (2, 2.0)], "company_key long, clv540 double")
-    second = spark.createDataFrame([(3, 3.0)], "company_key long, clv540 double")
-    sinks.publish_table(first, path)
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, 1.0), (2, 2.0)]
-    sinks.publish_table(second, path)
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(3, 3.0)]
-    siblings = os.listdir(os.path.dirname(path))
-    assert not any(".staging-" in name for name in siblings)
-    assert sum(name.startswith("company_clv.old-") for name in siblings) == 1
+    with pytest.raises(FileNotFoundError):
+        sinks.read_published(spark, path)
+    first = sinks.publish_table(spark.createDataFrame([(1, 1.0), (2, None)], "company_key long, clv540 double"), path)
+    assert sorted(map(tuple, sinks.read_published(spark, path).collect())) == [(1, 1.0), (2, None)]
+    sinks.publish_table(spark.createDataFrame([(3, 3.0)], "company_key long, clv540 double"), path)
+    assert [tuple(r) for r in sinks.read_published(spark, path).collect()] == [(3, 3.0)]
+    assert first.count() == 2  # a reader keeps its copy
+
+
+@pytest.mark.parametrize("step", ["write", "mark"])
+def test_stopped_run_leaves_the_last_copy(spark, scratch, monkeypatch, step):
+    path = os.path.join(scratch, "published", f"stopped-{step}")
+    sinks.publish_table(spark.range(5), path)
+    again = spark.range(9)
+    if step == "mark":
+        def stop(*_):
+            raise KeyboardInterrupt
+        monkeypatch.setattr(sinks, "_mark_current", stop)
+    else:
+        again = again.select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises((KeyboardInterrupt, PySparkException)):
+        sinks.publish_table(again, path)
+    monkeypatch.undo()
+    assert sinks.read_published(spark, path).count() == 5
+    sinks.publish_table(spark.range(7), path)
+    assert sinks.read_published(spark, path).count() == 7
+
+
+def test_csv_keeps_odd_text(spark, scratch):
+    # Made-up names that a careless file format would change.
+    names = ["NA", "", None, " padded ", 'say "hi"', "a,b", "two\nlines", "cr\rlf\r\n", '"', "\n", "last\\", "part-00000"]
+    rows = [(i, n, None if i % 3 else n) for i, n in enumerate(names)]
+    df = spark.createDataFrame(rows, "place int, name string, cvr string").repartition(4)
+    path = sinks.write_csv(df, os.path.join(scratch, "odd-text"))
+    assert sorted(map(tuple, sinks.read_csv(spark, path, df.schema).collect())) == rows
 
 
 def test_written_table_cuts_lineage(spark):
