@@ -93,10 +93,10 @@ def cbs_holdout(event_log: DataFrame, cutoff: dt.date | None = None,
     return cbs_holdout_from_days(purchase_days(event_log, customer), cutoff, holdout_days, customer)
 
 
-def cbs_holdout_from_days(days: DataFrame, cutoff: dt.date | None = None,
-                          holdout_days: int = 540, customer: str = "company_key") -> DataFrame:
+def cbs_holdout_from_days(days: DataFrame, cutoff: dt.date | None = None, holdout_days: int = 540,
+                          customer: str = "company_key", first_profit: bool = False) -> DataFrame:
     """``cbs_holdout`` from purchase days already reduced, one row per
-    customer and day."""
+    customer and day. ``first_profit`` adds the profit of the first day."""
     days = keep(days)
     end = days.agg(F.max("order_date")).first()[0]
     if end is None:
@@ -107,16 +107,18 @@ def cbs_holdout_from_days(days: DataFrame, cutoff: dt.date | None = None,
     in_cal = F.col("order_date") <= cut
     after = F.col("order_date") > cut
     t_star = (end - cutoff).days
+    # The first day is the one without a gap before it.
+    first = [F.sum(F.when(F.col("gap").isNull(), F.col("day_profit"))).cast(SUM_MONEY).alias("first_profit")] * first_profit
     return (_days_with_gaps(days, customer)
             .groupBy(customer)
             .agg(*_summary_columns(cut, in_cal),
                  F.count(F.when(after, F.lit(1))).cast("bigint").alias("x_star"),
                  F.coalesce(F.sum(F.when(after, F.col("day_profit"))), F.lit(0))
-                 .cast(SUM_MONEY).alias("sales_star"))
+                 .cast(SUM_MONEY).alias("sales_star"), *first)
             .where(F.col("first_date").isNotNull())
             .withColumn("t_star", F.lit(t_star).cast("int"))
             .select(customer, "x", "t_x", "t_cal", "litt", "first_date", "sales",
-                    "t_star", "x_star", "sales_star"))
+                    "t_star", "x_star", "sales_star", *["first_profit"] * first_profit))
 
 
 def average_spend(summary: DataFrame, customer: str = "company_key") -> DataFrame:

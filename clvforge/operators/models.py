@@ -9,8 +9,8 @@ Beta(a, b). Gamma-Gamma is the spend model.
 
 All terms are evaluated in log space where they could overflow, so frequent
 buyers who went quiet long ago get a probability near 0 rather than an error.
-Every scorer is a projection: no shuffle, whole-stage code generation, and the
-parameters enter the plan as literals.
+Every scorer is a projection without a shuffle, and the parameters enter the
+plan as literals.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clvforge.functions.dropout import expected_purchases_udf, new_customer_purchases_udf
 from clvforge.functions.special import lbeta, lgamma, log_add_exp
 
 CAP = 10000.0
@@ -58,6 +59,7 @@ class ParetoParams:
 
 # Frozen parameters used by the fixed-parameter jobs and as defaults.
 DEFAULT_PURCHASE = PurchaseParams(r=0.8, alpha=40.0, a=0.7, b=2.5, k=1)
+REGULAR_PURCHASE = PurchaseParams(r=0.6, alpha=3.0, a=2.0, b=240.0, k=2)
 DEFAULT_SPEND = SpendParams(p=3.0, q=4.0, gamma=100.0)
 DEFAULT_PARETO = ParetoParams(r=0.8, alpha=40.0, s=0.7, beta=60.0)
 
@@ -126,69 +128,52 @@ def p_alive(params: PurchaseParams, dropout_at_first: bool = False,
     return F.when(has_d, F.lit(1.0) / (F.lit(1.0) + F.exp(log_d - log_s))).otherwise(F.lit(1.0))
 
 
-def negative_binomial_beta_series(rho: Column, c: Column, z: Column, a: float) -> Column:
-    """sum_{i>=1} NB(i; rho, z) sum_{m<i} B(a, c+m)/B(a, c).
-
-    NB(i; rho, z) = (rho)_i / i! (1-z)^rho z^i. The terms are positive and
-    need no gamma function: the negative-binomial weight and the beta ratio
-    are both stepped by a ratio, the weight in log space. The series is cut
-    after ceil((rho + 10 sqrt(rho) + 40) / (1 - z)) terms, far in its tail.
-    """
-    terms = F.ceil((rho + F.lit(10.0) * F.sqrt(rho) + F.lit(40.0)) / (F.lit(1.0) - z)).cast("int")
-    init = F.struct(
-        (rho * F.log1p(-z)).alias("lnnb"),
-        F.lit(0.0).alias("v"),
-        F.lit(1.0).alias("ratio"),
-        F.lit(0.0).alias("total"),
-    )
-
-    def step(acc, i):
-        i_d = i.cast("double")
-        lnnb = acc["lnnb"] + F.log(z * (rho + i_d - 1.0) / i_d)
-        v = acc["v"] + acc["ratio"]
-        ratio = acc["ratio"] * (c + i_d - 1.0) / (F.lit(a) + c + i_d - 1.0)
-        total = acc["total"] + F.exp(lnnb + F.log(v))
-        return F.struct(lnnb.alias("lnnb"), v.alias("v"), ratio.alias("ratio"), total.alias("total"))
-
-    return F.when(z > 0, F.aggregate(F.sequence(F.lit(1), terms), init, step,
-                                     lambda acc: acc["total"])).otherwise(F.lit(0.0))
-
-
 def expected_orders(params: PurchaseParams, horizon, dropout_at_first: bool = False,
                     x="x", t_x="t_x", t_cal="t_cal") -> Column:
     """Expected purchase days in the next ``horizon`` days (a number or column).
 
-    For k > 1 only P(alive) uses the Erlang order; the series is the BG/NBD
-    one at the same r, alpha, a and b.
-
-    P(alive) times sum_{i>=1} NB(i; r+x, z) sum_{m<i} B(a, c+m)/B(a, c), with
-    c = b + x + delta and z = h / (alpha + T + h); see
-    ``negative_binomial_beta_series``.
+    P(alive) times the mean, over the chance p ~ Beta(a, b + x + delta) of
+    dropping out after a purchase, of the purchases until then. Without
+    dropout, their number would be negative binomial with shape r + x and mean
+    (r + x) h / (k alpha + T); see ``functions.dropout``.
     """
     x_, T = _d(x), _d(t_cal)
     h = _d(horizon if isinstance(horizon, Column) else F.lit(float(horizon)))
-    r, alpha, a, b, k = params.r, params.alpha, params.a, params.b, params.k
     delta = 1.0 if dropout_at_first else 0.0
-    rho = F.lit(r) + x_
-    c = F.lit(b) + x_ + delta
-    z = h / (F.lit(alpha) + T + h)
-    series = negative_binomial_beta_series(rho, c, z, a)
-    value = p_alive(params, dropout_at_first, x, t_x, t_cal) * series
-    return F.when(h > 0, value).otherwise(F.lit(0.0))
+    odds = h / (F.lit(params.k * params.alpha) + T)
+    purchases = expected_purchases_udf(F.lit(params.r) + x_, odds, F.lit(params.a), F.lit(params.b + delta) + x_)
+    return F.when(h > 0, p_alive(params, dropout_at_first, x, t_x, t_cal) * purchases).otherwise(F.lit(0.0))
 
 
 def expected_repeats_by_age(params: PurchaseParams, age, dropout_at_first: bool = False) -> Column:
-    """Unconditional expected repeat purchases by age ``t`` of a new customer:
-    E[X(t)] = sum_{m>=1} P(N >= m) B(a, b+m-1+delta)/B(a, b), N ~ NB(r, t/(alpha+t)),
-    which is B(a, b+delta)/B(a, b) times the series with rho = r, c = b + delta.
-    0 for t <= 0."""
+    """Unconditional expected repeat purchases by age ``t`` of a new customer
+    (k = 1); 0 for t <= 0."""
     t = _d(age if isinstance(age, Column) else F.lit(float(age)))
     r, alpha, a, b = params.r, params.alpha, params.a, params.b
     delta = 1.0 if dropout_at_first else 0.0
-    z = t / (F.lit(alpha) + t)
     scale = math.exp(_lbeta(a, b + delta) - _lbeta(a, b))
-    series = negative_binomial_beta_series(F.lit(r), F.lit(b + delta), z, a)
-    return F.when(t > 0, F.lit(scale) * series).otherwise(F.lit(0.0))
+    purchases = expected_purchases_udf(F.lit(r), t / F.lit(alpha), F.lit(a), F.lit(b + delta))
+    return F.when(t > 0, F.lit(scale) * purchases).otherwise(F.lit(0.0))
+
+
+def corrected_orders(scored: DataFrame, params: PurchaseParams, horizon) -> DataFrame:
+    """``scored`` (with ``t_cal`` and ``expected_orders``) and a column
+    ``corrected_orders``.
+
+    For k > 1 the expectation per company is approximate. One factor for all
+    companies makes it add up to what the model expects of them together: the
+    repeat purchases of new companies by age T + h, less those by age T. Both
+    depend on the age alone, so they are worked out once per age in days."""
+    if params.k == 1:
+        return scored.withColumn("corrected_orders", F.col("expected_orders"))
+    h = _d(horizon if isinstance(horizon, Column) else F.lit(float(horizon)))
+    ages = (scored.select(_d("t_cal").alias("age"), h.alias("h"), "expected_orders").groupBy("age", "h")
+            .agg(F.count("*").alias("n"), F.sum("expected_orders").alias("expected")))
+    purchases = new_customer_purchases_udf(params.r, params.alpha, params.a, params.b, params.k)
+    growth = purchases(F.col("age") + F.col("h")) - purchases(F.col("age"))
+    expected, together = ages.agg(F.sum("expected"), F.sum(F.col("n") * growth)).first()
+    factor = together / expected if expected else 1.0
+    return scored.withColumn("corrected_orders", F.col("expected_orders") * F.lit(factor))
 
 
 def spend_expected_value(params: SpendParams, m="m", x="x") -> Column:

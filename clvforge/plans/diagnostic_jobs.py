@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clvforge.operators import cbs as C
+from clvforge.operators import cohorts
 from clvforge.operators import diagnostics as G
 from clvforge.operators import models as M
 from clvforge.plans import fit_jobs, model_jobs
@@ -80,6 +81,28 @@ def timing_patterns(spark: SparkSession, tables_dir: str, n: int = 30,
     return G.timing_patterns(log, cutoff, n, seed)
 
 
+def company_cohort_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers, purchase days and profit per year of first purchase and year."""
+    return cohorts.cohort_value(model_jobs.company_days(spark, tables_dir))
+
+
+COMPANY_COHORT_VALUE_SQL = "WITH " + model_jobs._EVENT_LOG_CTE + """,
+firsts AS (SELECT company_key, CAST(year(min(order_date)) AS INTEGER) AS cohort FROM log GROUP BY company_key),
+sizes AS (SELECT cohort, count(*) AS companies FROM firsts GROUP BY cohort),
+grid AS (
+  SELECT cohort, companies, CAST(unnest(range(cohort, (SELECT year(max(order_date)) FROM log) + 1)) AS INTEGER) AS year
+  FROM sizes
+),
+bought AS (
+  SELECT cohort, CAST(year(order_date) AS INTEGER) AS year, count(DISTINCT company_key) AS buyers,
+         count(DISTINCT (company_key, order_date)) AS purchase_days, sum(coalesce(profit, 0)) AS profit
+  FROM log JOIN firsts USING (company_key) GROUP BY ALL
+)
+SELECT g.cohort, g.year, g.companies, coalesce(b.buyers, 0) AS buyers, coalesce(b.purchase_days, 0) AS purchase_days,
+       CAST(coalesce(b.profit, 0) AS DECIMAL(28,2)) AS profit,
+       CAST(sum(coalesce(b.profit, 0)) OVER (PARTITION BY g.cohort ORDER BY g.year) AS DECIMAL(28,2)) AS cumulative_profit
+FROM grid g LEFT JOIN bought b USING (cohort, year)"""
+
 INCREMENTAL_TRANSACTIONS_SQL = "WITH " + model_jobs._EVENT_LOG_CTE + """,
 bounds AS (SELECT min(order_date) AS s, max(order_date) AS e FROM log),
 days AS (SELECT DISTINCT company_key, order_date FROM log),

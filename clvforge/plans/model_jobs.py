@@ -123,6 +123,15 @@ def bgcnbd_expected_orders(spark: SparkSession, tables_dir: str,
     return s.select("company_key", M.expected_orders(params, horizon).alias("expected_orders"))
 
 
+def regular_expected_orders(spark: SparkSession, tables_dir: str, params: M.PurchaseParams = M.REGULAR_PURCHASE,
+                            horizon: int = HORIZON) -> DataFrame:
+    """Expected purchase days of companies that buy at regular intervals, as
+    they are and corrected to the forecast for all companies together."""
+    scored = keep(company_cbs(spark, tables_dir).select(
+        "company_key", "x", "t_cal", M.expected_orders(params, horizon).alias("expected_orders")))
+    return M.corrected_orders(scored, params, horizon).drop("t_cal")
+
+
 def mbgcnbd_expected_orders(spark: SparkSession, tables_dir: str,
                             params: M.PurchaseParams = M.DEFAULT_PURCHASE) -> DataFrame:
     """Expected purchase days over each company's own holdout, beside the actual."""
@@ -172,11 +181,12 @@ def company_model_clv(spark: SparkSession, tables_dir: str,
     return score_summary(company_cbs(spark, tables_dir), purchase, spend)
 
 
-def blend(scored: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Model estimate beside the roll-up estimate per company; both must exist."""
-    rolled = rollup.select("company_key", F.col("cltv_togo540_profit").alias("clv540_old"))
-    return (scored.join(rolled, "company_key")
-            .select("company_key",
+def blend(scored: DataFrame, rollup: DataFrame, key: str = "company_key", extra=()) -> DataFrame:
+    """Model estimate beside the roll-up estimate per ``key``; both must exist.
+    ``extra`` columns of the roll-up follow the key."""
+    rolled = rollup.select(key, *extra, F.col("cltv_togo540_profit").alias("clv540_old"))
+    return (scored.join(rolled, key)
+            .select(key, *extra,
                     (F.col("rep_transactions") + 1).cast("bigint").alias("transactions"),
                     "active", "est_orders540",
                     F.col("sum_profit").alias("profit_to_date"),

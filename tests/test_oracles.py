@@ -30,6 +30,8 @@ CASES = [
     (rollup_jobs.customer_clv_left, rollup_jobs.CUSTOMER_CLV_LEFT_SQL),
     (name_jobs.customer_name_keys, name_jobs.CUSTOMER_NAME_KEYS_SQL),
     (name_jobs.name_cvr_clv_sums, name_jobs.NAME_CVR_CLV_SUMS_SQL),
+    (diagnostic_jobs.company_cohort_value, diagnostic_jobs.COMPANY_COHORT_VALUE_SQL),
+    (fit_jobs.company_clv_published, model_jobs.COMPANY_CLV_SCORED_SQL),
     (diagnostic_jobs.incremental_transactions, diagnostic_jobs.INCREMENTAL_TRANSACTIONS_SQL),
     (diagnostic_jobs.purchase_regularity, diagnostic_jobs.PURCHASE_REGULARITY_SQL),
     (model_jobs.bgcnbd_expected_orders, model_jobs.BGCNBD_EXPECTED_ORDERS_SQL),
