@@ -7,7 +7,9 @@ the way up, without reading any other document.
 
 Stored nodes span four levels: a row holds a node's siblings on its next four
 steps and the key of the node it then reaches. A recursive query climbs along
-these keys, so a billion documents need six rounds instead of twenty.
+these keys, so a billion documents need six rounds instead of twenty. The 81
+leaves that reach the same node climb on side by side in one row, each with its
+own hash, and share the siblings they meet.
 """
 
 from __future__ import annotations
@@ -29,28 +31,27 @@ GROUPS = -1  # the tree over the groups' hashes
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 STEP_TYPE = pa.list_(pa.struct([("before", pa.binary()), ("after", pa.binary())]))
+# A node's hash covers its children's digests as hexadecimal text.
 CLIMB_SQL = """
 WITH RECURSIVE climb AS (
-  SELECT id, hash, parent, CAST(NULL AS STRING) AS subroot,
-         aggregate(steps, coalesce(found, hash),
-                   (h, s) -> sha2(concat(lower(hex(s.before)), h, lower(hex(s.after))), 256)) AS folded,
-         aggregate(steps, X'', (p, s) -> concat(p, s.before, s.after)) AS siblings
+  SELECT node, parent, CAST(NULL AS BINARY) AS subroot, X'' AS siblings,
+         transform(arrays_zip(rows, steps), r -> aggregate(r.steps, coalesce(r.rows.found, r.rows.hash),
+           (h, s) -> unhex(sha2(lower(hex(concat(s.before, h, s.after))), 256)))) AS folded
   FROM {leaves}
   UNION ALL
-  SELECT c.id, c.hash, n.parent, coalesce(c.subroot, CASE WHEN n.node.tree = -1 THEN n.hash END),
-         aggregate(n.steps, c.folded,
-                   (h, s) -> sha2(concat(lower(hex(s.before)), h, lower(hex(s.after))), 256)),
-         aggregate(n.steps, c.siblings, (p, s) -> concat(p, s.before, s.after))
+  SELECT c.node, n.parent, coalesce(c.subroot, CASE WHEN n.node.tree = -1 THEN n.hash END),
+         aggregate(n.steps, c.siblings, (p, s) -> concat(p, s.before, s.after)),
+         transform(c.folded, f -> aggregate(n.steps, f,
+           (h, s) -> unhex(sha2(lower(hex(concat(s.before, h, s.after))), 256))))
   FROM climb c JOIN {nodes} n ON n.node = c.parent
 )
-SELECT id, hash AS leaf, subroot, sha2(lower(hex(siblings)), 256) AS proof_sha256, folded AS folded_root
-FROM climb WHERE parent IS NULL"""
+SELECT * FROM climb WHERE parent IS NULL"""
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """``leaves`` and ``nodes`` hold the stored tree, ``root`` its hash (None
-    without documents)."""
+    """``leaves`` (a row for up to 81 of them) and ``nodes`` hold the stored
+    tree, ``root`` its hash (None without documents)."""
     leaves: DataFrame
     nodes: DataFrame
     root: str | None
@@ -66,21 +67,20 @@ def row_hash(columns: list[Column]) -> Column:
     return F.sha2(F.concat(*map(part, columns)), 256)
 
 
-def climb_block(hashes: list[str], levels: int) -> tuple[list[list[dict]], str]:
+def climb_block(digests: list[bytes], levels: int) -> tuple[list[list[dict]], bytes]:
     """Siblings of each of up to 81 neighbours on its next ``levels`` steps,
-    and the hash they all reach."""
-    steps: list[list[dict]] = [[] for _ in hashes]
+    and the digest they all reach."""
+    steps: list[list[dict]] = [[] for _ in digests]
     width = 1
     for _ in range(levels):
-        digests = [bytes.fromhex(h) for h in hashes]
         for at, own in enumerate(steps):
             place = at // width
             first = place - place % FANOUT
             own.append({"before": b"".join(digests[first:place]),
                         "after": b"".join(digests[place + 1:first + FANOUT])})
-        hashes = [sha256("".join(hashes[i:i + FANOUT]).encode()).hexdigest() for i in range(0, len(hashes), FANOUT)]
+        digests = [sha256(b"".join(digests[i:i + FANOUT]).hex().encode()).digest() for i in range(0, len(digests), FANOUT)]
         width *= FANOUT
-    return steps, hashes[0]
+    return steps, digests[0]
 
 
 def _climb_blocks(batches):
@@ -88,7 +88,7 @@ def _climb_blocks(batches):
         blocks = zip(batch.column("rows").to_pylist(), batch.column("levels").to_pylist())
         done = [climb_block([r["hash"] for r in rows], levels) for rows, levels in blocks]
         yield (batch.append_column("steps", pa.array([steps for steps, _ in done], pa.list_(STEP_TYPE)))
-               .append_column("above", pa.array([above for _, above in done], pa.string())))
+               .append_column("above", pa.array([above for _, above in done], pa.binary())))
 
 
 def _tier(nodes: DataFrame, tier: int) -> DataFrame:
@@ -104,10 +104,10 @@ def _tier(nodes: DataFrame, tier: int) -> DataFrame:
                    .alias("rows")).withColumn("levels", levels.otherwise(STEPS)))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in blocks.schema)
     steps = "array<array<struct<before: binary, after: binary>>>"
-    return written(blocks.mapInArrow(_climb_blocks, f"{fields}, steps {steps}, above string")
-                   .select("tree", "size", "block", "above", above.alias("parent"), F.explode(F.arrays_zip("rows", "steps")).alias("r"))
-                   .select("tree", "size", "block", "above", "parent", "r.rows.*", "r.steps")
-                   .withColumn("node", F.struct("tree", F.lit(tier).alias("tier"), "place")), "manifest-tier")
+    node = F.struct("tree", F.lit(tier).alias("tier"), F.col("block").alias("place"))
+    return written(blocks.mapInArrow(_climb_blocks, f"{fields}, steps {steps}, above binary")
+                   .select("tree", "size", "block", "above", node.alias("node"), above.alias("parent"), "rows", "steps"),
+                   "manifest-tier")
 
 
 def _tree(nodes: DataFrame, largest: int) -> tuple[list[DataFrame], DataFrame]:
@@ -116,12 +116,11 @@ def _tree(nodes: DataFrame, largest: int) -> tuple[list[DataFrame], DataFrame]:
     while True:
         tier = _tier(nodes, len(tiers))
         tiers.append(tier)
-        reached = tier.where(F.col("place") % SPAN == 0)
-        tops.append(reached.where(F.col("size") <= SPAN).select("tree", "above"))
+        tops.append(tier.where(F.col("size") <= SPAN).select("tree", "above"))
         if largest <= SPAN:
             return tiers, reduce(DataFrame.unionByName, tops)
         largest = -(-largest // SPAN)
-        nodes = reached.where(F.col("size") > SPAN).select(
+        nodes = tier.where(F.col("size") > SPAN).select(
             "tree", F.col("block").alias("place"), F.ceil(F.col("size") / SPAN).alias("size"), F.col("above").alias("hash"))
 
 
@@ -134,8 +133,8 @@ def build_manifest(docs: DataFrame, leaf: Column, found: Column | None = None, i
     leaves ascend by id, null first, then by hash, so that repeated ids have a
     fixed order. Groups ascend by their UTF-8 bytes, null first."""
     found = (F.lit(None) if found is None else found).cast("string")
-    rows = written(docs.select(F.col(id_col).alias("id"), F.col(group_col).alias("group"), leaf.alias("hash"),
-                               found.alias("found")), "manifest-leaves")
+    rows = written(docs.select(F.col(id_col).alias("id"), F.col(group_col).alias("group"), F.unhex(leaf).alias("hash"),
+                               F.unhex(found).alias("found")), "manifest-leaves")
     placed = global_row_number(rows, [F.col(c).asc_nulls_first() for c in ("group", "id", "hash")], "row")
     groups = placed.groupBy("group").agg(F.min("row").alias("first"), F.count("*").alias("size"))
     groups = written(global_row_number(groups, ["first"], "number"), "manifest-groups")
@@ -146,10 +145,15 @@ def build_manifest(docs: DataFrame, leaf: Column, found: Column | None = None, i
     (leaves, *upper), subroots = _tree(nodes, largest)
     over_groups, root = _tree(subroots.select(F.lit(GROUPS).cast("long").alias("tree"), F.col("tree").alias("place"),
                                               F.lit(count).cast("long").alias("size"), F.col("above").alias("hash")), count)
-    stored = ["node", "hash", "steps", "parent"]
-    nodes = reduce(DataFrame.unionByName, [t.select(stored) for t in [*upper, *over_groups]])
+    # One row for each node that leaves climb through.
+    each = F.explode(F.arrays_zip("rows", "steps")).alias("r")
+    nodes = reduce(DataFrame.unionByName, [
+        t.select("node", "parent", each).select(F.struct("node.tree", "node.tier", "r.rows.place").alias("node"),
+                                                F.col("r.rows.hash").alias("hash"), "r.steps", "parent")
+        for t in [*upper, *over_groups]])
     top = root.first()
-    return Manifest(leaves.select(*stored, "id", "found"), written(nodes, "manifest-nodes"), top and top["above"])
+    return Manifest(leaves.select("node", "parent", "rows", "steps"), written(nodes, "manifest-nodes"),
+                    top and bytes(top["above"]).hex())
 
 
 def verify(manifest: Manifest, id_col: str = "doc_id") -> DataFrame:
@@ -164,6 +168,14 @@ def verify(manifest: Manifest, id_col: str = "doc_id") -> DataFrame:
         climbed = written(spark.sql(CLIMB_SQL, leaves=manifest.leaves, nodes=manifest.nodes), "manifest-climb")
     finally:
         spark.conf.set(ROW_LIMIT, limit)
+    def text(digest: str) -> Column:
+        return F.lower(F.hex(digest))
+
     root = F.lit(manifest.root).cast("string")
-    return climbed.select(F.col("id").alias(id_col), "leaf", "subroot", root.alias("root"), "proof_sha256", "folded_root",
-                          (F.col("folded_root") == root).alias("verified"))
+    met = F.aggregate("r.steps", F.lit(b""), lambda p, s: F.concat(p, s["before"], s["after"]))
+    return (climbed.select("node", "subroot", "siblings", "folded").join(manifest.leaves.select("node", "rows", "steps"), "node")
+            .select("subroot", "siblings", F.explode(F.arrays_zip("rows", "steps", "folded")).alias("r"))
+            .select(F.col("r.rows.id").alias(id_col), text("r.rows.hash").alias("leaf"), text("subroot").alias("subroot"),
+                    root.alias("root"), F.sha2(F.lower(F.hex(F.concat(met, "siblings"))), 256).alias("proof_sha256"),
+                    text("r.folded").alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == root))
