@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,13 @@ START = slice(8, 32)
 HEADER = slice(32, 64)
 BLOCK = 64  # bytes of upper bits per stored rank
 FILE_IDS = 1 << 24
-# Ids per Arrow batch when files are read back, and remembered characters of words.
+# Ids per Arrow batch when files are read back, characters encoded together, and
+# words remembered by a Python process.
 BATCH_IDS = 1 << 20
-MEMO_CHARS = 20_000_000
+PART_CHARS = 1 << 20
+WORDS_ENCODED = 2000
+MEMO_WORDS = 600_000
+MARKS = set(".,;:!?")
 
 BITS = (np.arange(256)[:, None] >> np.arange(8)) & 1
 # The place of the n-th set bit of every byte.
@@ -131,46 +136,83 @@ def file_bytes(doc_ids: list[int | None], documents: list[bytes], width: int) ->
     return b"".join([head.tobytes(), EliasFano.encode(known - base).to_bytes(), EliasFano.encode(ends).to_bytes(), *documents])
 
 
-def blanks_split(spec: dict) -> bool:
-    """Whether a tokenizer gives the same ids for a text and for its parts
-    between blanks: its pattern picks words that hold no white space."""
-    split = ((spec["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0]
-    pattern = re.sub(r"\[\^\\s[^]]*\]", "", split.get("pattern", {}).get("Regex", " "))
-    normalizer = spec["normalizer"] or {"type": "Sequence", "normalizers": []}
-    steps = normalizer.get("normalizers", [normalizer])
-    plain = all(s["type"] in ("NFC", "Lowercase") or s == {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}
-                for s in steps)
-    alone = not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"])
-    return (plain and alone and split.get("type") == "Split" and split.get("invert") and split.get("behavior") == "Removed"
-            and not re.search(r"[ .^]|\\[sSWDPX]", pattern) and not spec["post_processor"] and not spec["truncation"])
+def splits_plainly(spec: dict) -> bool:
+    """Whether a tokenizer drops case and white space and then encodes runs of
+    letters, digits and other characters one by one.
+
+    Its ids for a text are then those for the parts between blanks, one after
+    the other, and a final mark can be encoded apart from the letters before it."""
+    first = ((spec["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0]
+    runs = [p for p in first.get("pattern", {}).get("Regex", "").split("|") if not re.fullmatch("'[a-z]+", p)]
+    apart = (first.get("type"), first.get("behavior"), first.get("invert")) == ("Split", "Removed", True)
+    steps = [dict(s) for s in (spec["normalizer"] or {}).get("normalizers", [])]
+    spaced = {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}
+    added = any(re.search(r"^[\w\W]$|\s|^\w", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"]
+                for t in spec["added_tokens"])
+    return (apart and runs == [r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"] and steps == [{"type": "NFC"}, spaced, {"type": "Lowercase"}]
+            and not (added or spec["post_processor"] or spec["truncation"] or spec["padding"]))
+
+
+def letters_and_mark(word: str) -> tuple[str, str]:
+    """A word of plain letters in lower case, and a mark at its end; any other
+    word as it is."""
+    letters = word[:-1] if word[-1:] in MARKS else word
+    return (letters.lower(), word[len(letters):]) if letters.isascii() and letters.isalpha() else (word, "")
 
 
 class WordIds:
-    """Token ids of texts as bytes. Words are encoded by the library when they
-    are first met, and remembered up to a number of characters."""
+    """Token ids of texts as bytes. Where blanks split texts, words are encoded
+    when they are first met, many at a time, and remembered."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.by_word = blanks_split(json.loads(definition))
+        self.by_word = splits_plainly(json.loads(definition))
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {}
-        self.chars = 0
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=f"<u{self.width}").tobytes() for e in found]
+    def _learn(self, words: list[str]) -> None:
+        parts = [words[i:i + WORDS_ENCODED] for i in range(0, len(words), WORDS_ENCODED)]
+        for part, found in zip(parts, self.tokenizer.encode_batch([" ".join(p) for p in parts], add_special_tokens=False)):
+            starts = np.cumsum([0] + [len(w) + 1 for w in part])
+            first = np.fromiter((start for start, _ in found.offsets), "i8", len(found))
+            cuts = (np.searchsorted(first, starts) * self.width).tolist()
+            ids = np.array(found.ids, dtype=f"<u{self.width}").tobytes()
+            self.known.update(zip(part, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
 
-    def of_text(self, text: str) -> bytes:
+    def of_texts(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
-            return self.encode([text])[0]
-        words = text.replace("\n", " ").replace("\t", " ").split(" ")
-        if self.chars > MEMO_CHARS:
-            self.known, self.chars = {}, 0
-        new = [w for w in set(words) if w not in self.known]
+            return [np.array(e.ids, dtype=f"<u{self.width}").tobytes()
+                    for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        cut = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
+        words = set().union(*cut)
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > MEMO_WORDS:
+            self.known, new = {}, list(words)
         if new:
-            self.known.update(zip(new, self.encode(new)))
-            self.chars += sum(map(len, new))
-        return b"".join(map(self.known.__getitem__, words))
+            pairs = [letters_and_mark(w) for w in new]
+            self._learn([w for w in set().union(*pairs) if w not in self.known])
+            self.known.update([(w, self.known[letters] + self.known[mark]) for w, (letters, mark) in zip(new, pairs)])
+        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+
+
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """Tasks that run one after the other in a Python process share the words."""
+    return WordIds(definition)
+
+
+def in_parts(batch: pa.RecordBatch) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts (null as empty) of about PART_CHARS characters at a time."""
+    ids, texts, size = [], [], 0
+    for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        ids.append(doc_id)
+        texts.append(text.as_py() or "")
+        size += len(texts[-1])
+        if size >= PART_CHARS:
+            yield ids, texts
+            ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: str, id_col: str = "doc_id",
@@ -185,7 +227,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
         definition = f.read()
 
     def encode(batches):
-        words = WordIds(definition)
+        words = word_ids(definition)
         end = np.array([end_id], dtype=f"<u{words.width}").tobytes()
         part, before, ids, found, size = TaskContext.get().partitionId(), 0, [], [], 0
 
@@ -194,13 +236,14 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
                                                 "content": file_bytes(ids, found, words.width)}], schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(doc_id)
-                found.append(words.of_text(text.as_py() or "") + end)
-                size += len(found[-1]) // words.width
-                if size >= file_ids:
-                    yield row()
-                    before, ids, found, size = before + size, [], [], 0
+            for doc_ids, texts in in_parts(batch):
+                for doc_id, encoded in zip(doc_ids, words.of_texts(texts)):
+                    ids.append(doc_id)
+                    found.append(encoded + end)
+                    size += len(found[-1]) // words.width
+                    if size >= file_ids:
+                        yield row()
+                        before, ids, found, size = before + size, [], [], 0
         if ids:
             yield row()
 
