@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clvforge.operators.quantiles import exact_quantiles
+from clvforge.session import keep
 
 GRID_POINTS = 512
 # Bandwidths beyond which a Gaussian kernel term exp(-z^2 / 2) underflows to
@@ -25,6 +28,7 @@ INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 
 def profile(long: DataFrame, keys: list[str], tiebreak=()) -> DataFrame:
     """``key, n, nulls, mean, median`` for every measure key in ``keys``."""
+    long = keep(long)
     counts = (long.groupBy("key")
               .agg(F.count("value").alias("n"),
                    F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("nulls"),
@@ -63,39 +67,41 @@ def kernel_density(values: DataFrame, points: int = GRID_POINTS, tiebreak=()) ->
     """Gaussian kernel density per measure on a shared grid of ``points``
     from the smallest to the largest value of all measures.
 
-    Each value adds its kernel at the grid points within ``KERNEL_REACH``
-    bandwidths of it - farther out the kernel is below the smallest double
-    and adds exactly 0 - and a grouped sum with map-side partial aggregation
-    reduces the contributions, so at most ``points`` rows per measure and
-    task are shuffled. Grid points no value reaches get density 0.
+    Each task adds up the kernels of its values in one array per measure and
+    hands on at most ``points`` rows for each. Values further than
+    ``KERNEL_REACH`` bandwidths from a grid point are left out there: the kernel
+    is below the smallest double and adds exactly 0.
     """
     spark = values.sparkSession
-    values = values.where(F.col("value").isNotNull())
+    values = keep(values.where(F.col("value").isNotNull()))
     bws = bandwidths(values, tiebreak)
-    empty = spark.createDataFrame([], "key string, point int, x double, density double")
     if not bws:
-        return empty
+        return spark.createDataFrame([], "key string, point int, x double, density double")
     lo, hi = values.agg(F.min(F.col("value").cast("double")), F.max(F.col("value").cast("double"))).first()
-    step = (hi - lo) / (points - 1) if points > 1 else 0.0
-    params = spark.createDataFrame(bws, "key string, n bigint, bw double")
-    grid_x = F.lit(lo) + F.col("point").cast("double") * F.lit(step)
-    every_point = F.sequence(F.lit(0), F.lit(points - 1))
-    v, bw = F.col("value").cast("double"), F.col("bw")
-    if step > 0:
-        first = F.greatest(F.ceil((v - F.lit(KERNEL_REACH) * bw - F.lit(lo)) / F.lit(step)), F.lit(0)).cast("int")
-        last = F.least(F.floor((v + F.lit(KERNEL_REACH) * bw - F.lit(lo)) / F.lit(step)),
-                       F.lit(points - 1)).cast("int")
-        reach = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
-    else:
-        reach = every_point
-    # One parameter row per measure: a bound set by the schema, not the data.
-    contrib = (values.join(F.broadcast(params), "key")
-               .select("key", "bw", v.alias("v"), F.explode(reach).alias("point"))
-               .withColumn("z", (grid_x - F.col("v")) / F.col("bw"))
-               .withColumn("k", F.exp(F.col("z") * F.col("z") * -0.5)))
-    sums = contrib.groupBy("key", "point").agg(F.sum("k").alias("s"))
-    grid = params.select("key", "n", "bw", F.explode(every_point).alias("point"))
-    return (grid.join(sums, ["key", "point"], "left")
-            .select("key", F.col("point").cast("int"), grid_x.alias("x"),
-                    (F.coalesce(F.col("s"), F.lit(0.0)) * INV_SQRT_2PI
-                     / (F.col("n") * F.col("bw"))).alias("density")))
+    grid = np.linspace(lo, hi, points)
+    widths = {key: bw for key, _, bw in bws}
+
+    def add_up(frames):
+        sums = {key: np.zeros(points) for key in widths}
+        for frame in frames:
+            for key, own in frame.groupby("key")["value"]:
+                if key not in widths:
+                    continue
+                v, bw = np.sort(own.to_numpy()), widths[key]
+                first = np.searchsorted(v, grid - KERNEL_REACH * bw)
+                last = np.searchsorted(v, grid + KERNEL_REACH * bw, side="right")
+                for at in np.flatnonzero(last > first):
+                    z = (grid[at] - v[first[at]:last[at]]) / bw
+                    sums[key][at] += np.exp(z * z * -0.5).sum()
+        for key, own in sums.items():
+            used = np.flatnonzero(own)
+            yield pd.DataFrame({"key": key, "point": used, "s": own[used]})
+
+    sums = (values.select("key", F.col("value").cast("double").alias("value"))
+            .mapInPandas(add_up, "key string, point int, s double").groupBy("key", "point").agg(F.sum("s").alias("s")))
+    # One row per measure and grid point.
+    every = spark.createDataFrame([(key, float(n), bw) for key, n, bw in bws], "key string, n double, bw double").select(
+        "*", F.posexplode(F.array(*map(F.lit, grid.tolist()))).alias("point", "x"))
+    return (every.join(sums, ["key", "point"], "left")
+            .select("key", "point", "x",
+                    (F.coalesce(F.col("s"), F.lit(0.0)) * INV_SQRT_2PI / (F.col("n") * F.col("bw"))).alias("density")))

@@ -1,12 +1,11 @@
 """Exact and approximate quantiles per group.
 
 Spark's exact ``percentile`` keeps all of a group's values in one task. The
-exact version here instead range-sorts ``(group, value)`` across many tasks,
-counts rows per partition and group (a table bounded by partitions times
-groups), derives each row's rank within its group, and picks only the rows
-at the needed ranks. Quantiles use linear interpolation between order
-statistics (the usual "type 7" definition; the median of an even count is the
-mean of the two middle values).
+exact version here range-sorts ``(group, value)`` across many tasks and counts
+rows per partition and group. These counts tell in which partition, and at which
+place there, a needed rank lies, so the values themselves move once. Quantiles
+use linear interpolation between order statistics (the usual "type 7"
+definition; the median of an even count is the mean of the two middle values).
 """
 
 from __future__ import annotations
@@ -21,39 +20,34 @@ from clvforge.session import keep
 
 def exact_quantiles(df: DataFrame, key: str, value: str, probs, tiebreak=(),
                     partitions: int | None = None) -> DataFrame:
-    """``(key, q, value, n)`` for each group with at least one non-null value."""
+    """``(key, q, value, n)`` for each group with at least one non-null value.
+
+    For few groups, such as the measures of a table: the places of their ranks
+    are sent to every task."""
     spark = df.sparkSession
     vals = df.select(key, F.col(value).cast("double").alias("_v"), *tiebreak).where(F.col("_v").isNotNull())
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(key).asc_nulls_last(), F.col("_v").asc()] + [F.col(c).asc_nulls_last() for c in tiebreak]
     ranged = keep(vals.repartitionByRange(n_parts, *sort).sortWithinPartitions(*sort)
-                  .withColumn("_pid", F.spark_partition_id())
-                  .withColumn("_local", F.monotonically_increasing_id()
-                              - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
-    # Per partition and group: how many rows, and where the group starts locally.
-    cells = ranged.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_cnt"),
-                                            F.min("_local").alias("_start"))
-    w = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    cells = cells.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    totals = cells.groupBy(key).agg(F.sum("_cnt").alias("n"))
-    ranked = (ranged.join(cells.select("_pid", key, "_start", "_before"), ["_pid", key])
-              .withColumn("_rank", F.col("_local") - F.col("_start") + F.col("_before")))
-    wanted = (_with_probs(totals, probs).withColumn("_h", (F.col("n") - 1) * F.col("q"))
-              .withColumn("_lo", F.floor("_h").cast("bigint"))
-              .withColumn("_hi", F.ceil("_h").cast("bigint")))
-    picks = wanted.select(key, "q", "n", "_h", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank"))
-    chosen = ranked.select(key, "_rank", "_v").join(picks, [key, "_rank"])
-    lo_hi = chosen.groupBy(key, "q", "n", "_h").agg(
-        F.min_by("_v", "_rank").alias("_vlo"), F.max_by("_v", "_rank").alias("_vhi"),
-        F.min("_rank").alias("_lo"))
-    result = lo_hi.select(key, "q", "n",
-                          (F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))
-                          .alias("value"))
-    return result
+                  .select(key, "_v", F.monotonically_increasing_id().alias("_at")))
+    # Per partition and group: how many rows, and where they start.
+    cells = (ranged.groupBy(key, F.shiftright("_at", 33).alias("_pid"))
+             .agg(F.count(F.lit(1)).alias("_cnt"), F.min("_at").alias("_start")))
+    so_far = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = (cells.withColumn("_before", F.sum("_cnt").over(so_far) - F.col("_cnt"))
+             .withColumn("n", F.sum("_cnt").over(Window.partitionBy(key))))
+    rank = (F.col("n") - 1) * F.col("q")
+    picks = (_with_probs(cells, probs)
+             .withColumn("_rank", F.explode(F.array_distinct(F.array(F.floor(rank), F.ceil(rank)))))
+             .where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_cnt")))
+             .select("q", "n", "_rank", (F.col("_start") + F.col("_rank") - F.col("_before")).alias("_at")))
+    low, high = F.min_by("_v", "_rank"), F.max_by("_v", "_rank")
+    return (ranged.join(F.broadcast(picks), "_at").groupBy(key, "q", "n")
+            .agg((low + (rank - F.min("_rank")) * (high - low)).alias("value")))
 
 
 def _with_probs(totals: DataFrame, probs) -> DataFrame:
-    """One row per group and probability, built as an array column."""
+    """Each row once per probability, built as an array column."""
     arr = F.array(*[F.lit(float(q)) for q in probs])
     return totals.select("*", F.explode(arr).alias("q"))
 

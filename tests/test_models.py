@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clvforge.functions.special import lgamma, lgamma_np, student_t_quantile
 from clvforge.operators import cbs as C
 from clvforge.operators import models as M
+from clvforge.operators import pareto
 from clvforge.operators.rollup import latest_order
 
 LOG = [(1, "2019-01-01", "100"), (1, "2019-01-01", "50"), (1, "2019-01-31", "200"),
@@ -160,3 +161,23 @@ def test_latest_order_ties_and_extreme_keys(spark):
         if c not in want or rank > want[c][0]:
             want[c] = (rank, (k, d))
     assert got == {c: v for c, (_, v) in want.items()}
+
+
+def test_pareto_at_far_apart_parameters():
+    """Where alpha and beta are orders of magnitude apart, against sums over a
+    fine grid of dropout times."""
+    r, alpha, s, beta = 0.8, 0.1, 0.7, 3000.0
+    x, t_x, t = np.array([0.0, 4.0, 0.0]), np.array([0.0, 300.0, 0.0]), np.array([700.0, 700.0, 3.0])
+    got = pareto.log_likelihood_np(x, t_x, t, r, alpha, s, beta)
+    grid = np.concatenate([[0], np.geomspace(1e-9, 1, 400_001)])
+    for i in range(3):
+        out = t_x[i] + (t[i] - t_x[i]) * grid
+        inside = np.trapezoid((alpha + out) ** -(r + x[i]) * s * (beta + out) ** -(s + 1), out)
+        front = math.lgamma(r + x[i]) - math.lgamma(r) + r * math.log(alpha) + s * math.log(beta)
+        assert got[i] == pytest.approx(front + math.log((alpha + t[i]) ** -(r + x[i]) * (beta + t[i]) ** -s + inside), rel=1e-7)
+    chances = pareto.repeat_probabilities_np(4000, np.array([0.0, 3.0, 10.0]), r, alpha, s, beta)
+    assert chances.sum(axis=1) == pytest.approx([1, 1, 1], abs=1e-9)
+    bounds = [(r, a, s, b) for r in (1e-10, 1e4) for a in (1e-10, 1e4) for s in (1e-10, 1e4) for b in (1e-10, 1e4)]
+    for p in bounds:
+        assert np.isfinite(pareto.log_likelihood_np(x, t_x, t, *p)).all()
+        assert np.isfinite(pareto.repeat_probabilities_np(7, t, *p)).all()
