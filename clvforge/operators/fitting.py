@@ -95,12 +95,14 @@ class _State:
 
 def maximize(evaluate, starts: dict, n: int, lower: float = math.log(LOWER),
              upper: float = math.log(UPPER), h: float = 1e-4, max_passes: int = 120,
-             tol: float = 1e-9) -> dict:
+             gain_limit: float = 1e-5) -> dict:
     """Maximise several objectives over box-bounded log-parameters together.
 
     ``evaluate`` takes a list of ``(key, u)`` pairs and returns their values
     from one distributed pass. ``starts`` maps each key to its start vector.
-    Returns ``{key: (u, f, converged, passes)}``.
+    A search ends when two steps in a row gain less than ``gain_limit``,
+    however large the objective. Returns ``{key: (u, f, converged, passes)}``;
+    a search still under way after ``max_passes`` has not converged.
     """
     offsets = _stencil(n, h)
     states = {key: _State(u=np.clip(np.asarray(u0, float), lower, upper)) for key, u0 in starts.items()}
@@ -130,7 +132,7 @@ def maximize(evaluate, starts: dict, n: int, lower: float = math.log(LOWER),
                     f0, g, H = _derivatives(vals, n, h)
                     s.u, s.f, s.g, s.H = s.trial.copy(), f0, g, H
                     s.lam = max(s.lam / 4.0, 1e-10)
-                    s.small_steps = s.small_steps + 1 if gain < tol * max(1.0, abs(f0)) else 0
+                    s.small_steps = s.small_steps + 1 if gain < gain_limit else 0
                     if s.small_steps >= 2 or _projected_gradient(s.u, g, lower, upper) < 1e-7:
                         s.done = s.converged = True
                         continue

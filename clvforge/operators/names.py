@@ -140,11 +140,31 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
             .select("cs_a", "cs_b", TX.jaccard_distance_sets(F.col("cs_a"), F.col("cs_b")).alias("distance")))
 
 
+def _with_char_sets(names: DataFrame) -> DataFrame:
+    return keep(names.select("name").where(F.col("name").isNotNull()).distinct()
+                .withColumn("cs", TX.char_set(F.col("name"))))
+
+
+def name_clusters(names: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """``(name, cluster, size)``: distinct names grouped by chains of pairs
+    within ``threshold`` character-set Jaccard distance; ``cluster`` is the
+    group's first name.
+
+    Names with the same characters are one node, so however many there are,
+    they add no pairs. A node goes by its first name."""
+    named = _with_char_sets(names)
+    nodes = keep(named.groupBy("cs").agg(F.min("name").alias("name"), F.count("*").alias("names")))
+    first_a, first_b = (nodes.select(F.col("cs").alias(f"cs_{s}"), F.col("name").alias(f"name_{s}")) for s in "ab")
+    links = similar_sets(nodes.select("cs"), threshold).join(first_a, "cs_a").join(first_b, "cs_b")
+    clusters = connected_clusters(nodes, links).select("name", "cluster").join(nodes, "name")
+    sizes = clusters.groupBy("cluster").agg(F.sum("names").alias("size"))
+    return named.join(clusters.select("cs", "cluster"), "cs").join(sizes, "cluster").select("name", "cluster", "size")
+
+
 def similar_names(names: DataFrame, threshold: float = 0.1) -> DataFrame:
     """Every unordered pair of distinct names within ``threshold``
     character-set Jaccard distance: ``name_a < name_b`` and their distance."""
-    named = keep(names.select("name").where(F.col("name").isNotNull()).distinct()
-                 .withColumn("cs", TX.char_set(F.col("name"))))
+    named = _with_char_sets(names)
     sets = named.select("cs").distinct()
     set_pairs = similar_sets(sets, threshold)
     left = named.select(F.col("name").alias("n1"), F.col("cs").alias("cs_a"))
@@ -194,7 +214,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_clusters(names: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_clusters(names: DataFrame, edges: DataFrame) -> DataFrame:
     """``(name, cluster, size)``: each name's connected group under ``edges``
     (``name_a``, ``name_b``), labelled by its smallest name.
 
@@ -207,12 +227,8 @@ def connected_clusters(names: DataFrame, edges: DataFrame, max_rounds: int = 100
     current = written(edges.select(F.least("name_a", "name_b").alias("a"),
                                    F.greatest("name_a", "name_b").alias("b"))
                       .where(F.col("a") < F.col("b")).distinct(), "name-links")
-    for _ in range(max_rounds):
+    while not _is_star_forest(current):
         current = written(_small_star(written(_large_star(current), "name-links")), "name-links")
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"name clusters did not settle within {max_rounds} rounds")
     roots = current.select(F.col("b").alias("name"), F.col("a").alias("label"))
     labels = (names.select("name").distinct().join(roots, "name", "left")
               .select("name", F.coalesce("label", "name").alias("label")))

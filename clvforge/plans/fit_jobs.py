@@ -96,9 +96,10 @@ def spend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_rows(model: str, fit: FT.FitResult, **more: float) -> list[tuple[str, str, float]]:
-    """Parameters, log-likelihood and further values of a fit as ``(model,
-    name, value)``. Parameters at a bound have a row ``at_bound_NAME`` too."""
-    values = fit.as_dict() | more | {"log_likelihood": fit.log_likelihood} | {f"at_bound_{n}": 1.0 for n in fit.at_bound}
+    """Parameters, log-likelihood, whether the search converged (1 or 0) and
+    further values of a fit as ``(model, name, value)``. Parameters at a bound
+    have a row ``at_bound_NAME`` too."""
+    values = fit.as_dict() | more | {"log_likelihood": fit.log_likelihood, "converged": fit.converged} | {f"at_bound_{n}": 1.0 for n in fit.at_bound}
     return [(model, name, float(value)) for name, value in values.items()]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clvforge.operators import names as N
+from clvforge.session import keep
 from clvforge.sources import european_csv, sinks
 from clvforge.sources.tables import Tables
 
@@ -31,7 +32,7 @@ def company_name_consolidation(spark: SparkSession, tables_dir: str,
                                output_dir: str | None = None) -> DataFrame:
     """Sums per cleaned name and number with near-identical names relabelled,
     also written as a semicolon-separated file with decimal commas."""
-    result = consolidated(spark, tables_dir)
+    result = keep(consolidated(spark, tables_dir))
     european_csv.write(result, output_dir or sinks.scratch_path(spark, "company_name_consolidation"))
     return result
 
@@ -64,9 +65,7 @@ def company_name_similarity(spark: SparkSession, tables_dir: str, threshold: flo
 
 def company_name_clusters(spark: SparkSession, tables_dir: str, threshold: float = 0.1) -> DataFrame:
     """Consolidated names grouped by chains of near-identical pairs."""
-    names = consolidated_names(spark, tables_dir)
-    edges = N.similar_names(names, threshold)
-    return N.connected_clusters(names, edges)
+    return N.name_clusters(consolidated_names(spark, tables_dir), threshold)
 
 
 _NAME_KEYS_CTE = """

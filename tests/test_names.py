@@ -116,3 +116,18 @@ def test_clusters_equal_union_find_on_chains(spark):
         spark.createDataFrame([(n,) for n in names], "name string"),
         spark.createDataFrame(edges, "name_a string, name_b string")).collect()}
     assert got == want
+
+
+def test_many_names_with_the_same_letters(spark):
+    """20,000 made-up names of the same letters have 200 million pairs."""
+    same = [f"lager{'a' * (i % 150)}{'regl' * (i // 150)}" for i in range(20_000)]
+    names = spark.createDataFrame([(n,) for n in [*same, "xyz", "", None, "xyz"]], "name string")
+    got = N.name_clusters(names).groupBy("cluster", "size").count().collect()
+    assert sorted(map(tuple, got)) == [("", 1, 1), ("lager", 20_000, 20_000), ("xyz", 1, 1)]
+
+
+@pytest.mark.parametrize("threshold", [0.1, 0.25])
+def test_clusters_over_letters_equal_clusters_over_names(spark, sf0001, threshold):
+    names = name_jobs.consolidated_names(spark, sf0001)
+    want = N.connected_clusters(names, N.similar_names(names, threshold))
+    assert sorted(map(tuple, N.name_clusters(names, threshold).collect())) == sorted(map(tuple, want.collect()))
