@@ -93,6 +93,36 @@ def expected_purchases(rho, w, a, c) -> np.ndarray:
     return beta_mean(value, a, c, (rho + 1) * w)
 
 
+def purchase_range(alive, rho, w, a, c, levels) -> tuple[np.ndarray, np.ndarray]:
+    """For the number N of purchases of ``expected_purchases``, which happen
+    with chance ``alive``: P(N >= 1), and for each level the smallest n with
+    P(N <= n) at least that high.
+
+    P(N >= n) is the chance that n - 1 purchases pass without dropout, times
+    that of n purchases without any; both are stepped up from n = 1."""
+    alive, rho, w, a, c = (np.asarray(v, dtype=float) for v in np.broadcast_arrays(alive, rho, w, a, c))
+    some = np.empty(len(alive))
+    found = np.zeros((len(alive), len(levels)), dtype="i8")
+    open_rows, n = np.arange(len(alive)), 0
+    stay = np.ones(len(alive))
+    log_each = -rho * np.log1p(w)
+    below = np.exp(log_each)  # P(fewer than n + 1 purchases without dropout)
+    while len(open_rows):
+        more = alive[open_rows] * stay * np.clip(1 - below, 0, 1)  # P(N >= n + 1)
+        if n == 0:
+            some[:] = more
+        short = 1 - more[:, None] < np.array(levels)
+        found[open_rows] += short
+        going = short.any(axis=1)
+        open_rows, stay, log_each, below = open_rows[going], stay[going], log_each[going], below[going]
+        n += 1
+        a_, c_, rho_, w_ = (v[open_rows] for v in (a, c, rho, w))
+        stay = stay * (c_ + n - 1) / (a_ + c_ + n - 1)
+        log_each = log_each + np.log((rho_ + n - 1) / n * w_ / (1 + w_))
+        below = below + np.exp(log_each)
+    return some, found
+
+
 def _tails(r, w, k):
     """P(N >= k j) for j = 1..TERMS and each of ``w``."""
     i = np.arange(k * TERMS)
@@ -152,3 +182,13 @@ def new_customer_purchases_udf(r: float, alpha: float, a: float, b: float, k: in
         return pd.Series(new_customer_purchases(age, r, alpha, a, b, k))
 
     return purchases
+
+
+def purchase_range_udf(levels: list[float]):
+    """``purchase_range`` as a struct: ``any_order``, and ``counts`` by level."""
+    @F.pandas_udf("any_order double, counts array<bigint>")
+    def ranges(alive: pd.Series, rho: pd.Series, w: pd.Series, a: pd.Series, c: pd.Series) -> pd.DataFrame:
+        some, counts = purchase_range(alive, rho, w, a, c, levels)
+        return pd.DataFrame({"any_order": some, "counts": list(counts)})
+
+    return ranges

@@ -7,7 +7,7 @@ reason it fails, so that log plus quarantine account for every input row once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clvforge.functions.dates import parse_date_key
@@ -88,6 +88,30 @@ def company_purchase_days(order_fact: DataFrame, company_dim: DataFrame) -> Data
             .select("company_key", "order_date", "day_profit", "day_rows"))
 
 
+def customer_stays(order_fact: DataFrame, company_dim: DataFrame, customer_dim: DataFrame) -> DataFrame:
+    """Which company each customer bought for, from when until when.
+
+    A customer belongs to the highest company key among its orders of a day. A
+    stay is a run of order days at one company and is valid until the day before
+    the next one begins. Order lines are first summed per customer, company and
+    day; then a customer has at most one row per calendar day."""
+    lines = (order_fact.where((F.col("company_key") > 0) & (F.col("customer_key") > 0))
+             .groupBy("customer_key", "company_key", "date_ordered_key").agg(F.sum(F.coalesce("profit", F.lit(0))).alias("profit"))
+             .withColumn("day", parse_date_key(F.col("date_ordered_key"))).where(F.col("day").isNotNull()))
+    days = (lines.join(known_companies(company_dim), "company_key")
+            .join(customer_dim.select("customer_key").distinct(), "customer_key")
+            .groupBy("customer_key", "day").agg(F.max("company_key").alias("company_key"), F.sum("profit").alias("profit")))
+    in_order = Window.partitionBy("customer_key").orderBy("day")
+    moved = ~F.col("company_key").eqNullSafe(F.lag("company_key").over(in_order))
+    stays = (days.withColumn("moved", moved.cast("int")).withColumn("stay", F.sum("moved").over(in_order).cast("int"))
+             .groupBy("customer_key", "stay").agg(
+                 F.max("company_key").alias("company_key"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                 F.count("*").alias("order_days"), F.sum("profit").cast("decimal(28,2)").alias("profit")))
+    following = F.lead("first_day").over(Window.partitionBy("customer_key").orderBy("stay"))
+    return stays.select("customer_key", "stay", "company_key", "first_day", "last_day",
+                        F.date_sub(following, 1).alias("valid_to"), "order_days", "profit")
+
+
 def order_fact_quarantine(order_fact: DataFrame, company_dim: DataFrame) -> DataFrame:
     """Order rows the company models reject, unchanged, with the first reason."""
     cols = order_fact.columns

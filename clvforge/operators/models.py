@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clvforge.functions.dropout import expected_purchases_udf, new_customer_purchases_udf
+from clvforge.functions.dropout import expected_purchases_udf, new_customer_purchases_udf, purchase_range_udf
 from clvforge.functions.special import lbeta, lgamma, log_add_exp
 
 CAP = 10000.0
@@ -145,6 +145,15 @@ def expected_orders(params: PurchaseParams, horizon, dropout_at_first: bool = Fa
     return F.when(h > 0, p_alive(params, dropout_at_first, x, t_x, t_cal) * purchases).otherwise(F.lit(0.0))
 
 
+def order_range(params: PurchaseParams, horizon: float, levels: list[float], x="x", t_x="t_x", t_cal="t_cal") -> Column:
+    """The chance of any purchase day within ``horizon`` days (``any_order``),
+    and the number of purchase days that is not exceeded with the chance of
+    each level (``counts``)."""
+    odds = F.lit(float(horizon)) / (F.lit(params.k * params.alpha) + _d(t_cal))
+    return purchase_range_udf(levels)(p_alive(params, False, x, t_x, t_cal), F.lit(params.r) + _d(x), odds, F.lit(params.a),
+                                      F.lit(params.b) + _d(x))
+
+
 def expected_repeats_by_age(params: PurchaseParams, age, dropout_at_first: bool = False) -> Column:
     """Unconditional expected repeat purchases by age ``t`` of a new customer
     (k = 1); 0 for t <= 0."""

@@ -35,6 +35,13 @@ def event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.company_event_log(t.order_fact, t.company_dim)
 
 
+def customer_company_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's stays at companies, so that any past day's customers can
+    be assigned."""
+    t = Tables(spark, tables_dir)
+    return E.customer_stays(t.order_fact, t.company_dim, t.customer_dim)
+
+
 def order_fact_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order rows the company models reject, with the first failing check."""
     t = Tables(spark, tables_dir)
@@ -123,6 +130,15 @@ def bgcnbd_expected_orders(spark: SparkSession, tables_dir: str,
     return s.select("company_key", M.expected_orders(params, horizon).alias("expected_orders"))
 
 
+def company_order_range(spark: SparkSession, tables_dir: str, params: M.PurchaseParams = M.DEFAULT_PURCHASE,
+                        horizon: int = HORIZON) -> DataFrame:
+    """Each company's chance of buying again within the horizon, and the 10%,
+    50% and 90% quantiles of its purchase days there."""
+    found = company_cbs(spark, tables_dir).select("company_key", "x", M.order_range(params, horizon, [0.1, 0.5, 0.9]).alias("r"))
+    counts = [F.col("r.counts")[i].alias(name) for i, name in enumerate(("low", "median", "high"))]
+    return found.select("company_key", "x", "r.any_order", *counts)
+
+
 def regular_expected_orders(spark: SparkSession, tables_dir: str, params: M.PurchaseParams = M.REGULAR_PURCHASE,
                             horizon: int = HORIZON) -> DataFrame:
     """Expected purchase days of companies that buy at regular intervals, as
@@ -299,6 +315,23 @@ log AS (
   WHERE company_key > 0 AND known AND order_date IS NOT NULL
 )"""
 
+CUSTOMER_COMPANY_HISTORY_SQL = "WITH " + _EVENT_LOG_CTE + """,
+lines AS (
+  SELECT customer_key, order_date AS day, company_key, coalesce(profit, 0) AS profit FROM valid
+  WHERE company_key > 0 AND known AND order_date IS NOT NULL
+        AND customer_key > 0 AND customer_key IN (SELECT customer_key FROM customer_dim)
+),
+days AS (SELECT customer_key, day, max(company_key) AS company_key, sum(profit) AS profit FROM lines GROUP BY ALL),
+marked AS (
+  SELECT *, CASE WHEN company_key IS DISTINCT FROM lag(company_key) OVER (PARTITION BY customer_key ORDER BY day)
+                 THEN 1 ELSE 0 END AS moved FROM days
+),
+numbered AS (SELECT *, CAST(sum(moved) OVER (PARTITION BY customer_key ORDER BY day) AS INTEGER) AS stay FROM marked)
+SELECT customer_key, stay, max(company_key) AS company_key, min(day) AS first_day, max(day) AS last_day,
+       CAST(lead(min(day)) OVER (PARTITION BY customer_key ORDER BY stay) - 1 AS DATE) AS valid_to,
+       count(*) AS order_days, CAST(sum(profit) AS DECIMAL(28,2)) AS profit
+FROM numbered GROUP BY customer_key, stay"""
+
 COMPANY_EVENT_LOG_SQL = "WITH " + _EVENT_LOG_CTE + """
 SELECT company_key, order_date, profit FROM log"""
 

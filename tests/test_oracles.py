@@ -31,6 +31,7 @@ CASES = [
     (name_jobs.customer_name_keys, name_jobs.CUSTOMER_NAME_KEYS_SQL),
     (name_jobs.name_cvr_clv_sums, name_jobs.NAME_CVR_CLV_SUMS_SQL),
     (diagnostic_jobs.company_cohort_value, diagnostic_jobs.COMPANY_COHORT_VALUE_SQL),
+    (model_jobs.customer_company_history, model_jobs.CUSTOMER_COMPANY_HISTORY_SQL),
     (fit_jobs.company_clv_published, model_jobs.COMPANY_CLV_SCORED_SQL),
     (diagnostic_jobs.incremental_transactions, diagnostic_jobs.INCREMENTAL_TRANSACTIONS_SQL),
     (diagnostic_jobs.purchase_regularity, diagnostic_jobs.PURCHASE_REGULARITY_SQL),

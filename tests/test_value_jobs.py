@@ -91,6 +91,24 @@ def test_regular_buyers(spark, sf0001, k):
         assert corrected == pytest.approx(want[key] * factor, rel=1e-8)
 
 
+def test_order_range(spark, sf0001):
+    p = M.DEFAULT_PURCHASE
+    summary = {r["company_key"]: (r["x"], r["t_x"], r["t_cal"]) for r in model_jobs.company_cbs(spark, sf0001).collect()}
+    rows = model_jobs.company_order_range(spark, sf0001).collect()
+    assert len(rows) == len(summary)
+    for key, x, any_order, *counts in rows:
+        t = summary[key][2]
+        z, c, rho = 540 / (p.alpha + t + 540), p.b + x, p.r + x
+        i = np.arange(3000 + 20 * x)
+        each = np.exp(rho * math.log1p(-z) + np.concatenate([[0], np.cumsum(np.log(z) + np.log(rho + i[:-1]) - np.log(i[1:]))]))
+        stay = np.cumprod(np.concatenate([[1], (c + i[:-1]) / (p.a + c + i[:-1])]))
+        reach = alive(p, *summary[key]) * stay[:-1] * np.cumsum(each[::-1])[::-1][1:]  # P(N >= 1), P(N >= 2), ...
+        assert any_order == pytest.approx(reach[0], rel=1e-9)
+        assert sum(reach) == pytest.approx(orders(p, *summary[key], 540), rel=1e-6)
+        for level, n in zip((0.1, 0.5, 0.9), counts):
+            assert 1 - reach[n] >= level - 1e-9 and (n == 0 or 1 - reach[n - 1] < level + 1e-9)
+
+
 def check_scores(rows, summary, p, s, old):
     """Model columns of a value table at the reported parameters."""
     for r in rows:
