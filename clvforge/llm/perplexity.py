@@ -1,105 +1,143 @@
-"""Text quality by the perplexity of a character model.
-
-An interpolated Kneser-Ney model with modified discounts is trained on all
-trusted documents. Its alphabet is fixed: small letters, and classes for
-capitals, digits, punctuation and the bytes of other characters. The table of
-runs of ``ORDER`` characters therefore never exceeds ``SIZE ** ORDER`` entries
-(under 25 MB), which every task receives, so texts stay where they are. A
-document is kept when its perplexity lies within what nearly all trusted
-documents of its language reach.
+"""Text quality by the perplexity of a word model.
+
+An interpolated Kneser-Ney model of word pairs with modified discounts is
+counted over all trusted documents but a third, which are held back to set the
+limits. A document is kept when its perplexity lies within what nearly all
+held-back documents of its language reach.
+
+The logarithm of a word's probability is a sum of three numbers: one for the
+word, one for the word before it, and one for the pair. Numbers that the model
+does not hold are 0 (after moving rare words to 0). So the model is one table
+from 64-bit keys to numbers, and its shards can be joined to the documents one
+after the other, each adding to every document's sum. Shards are sent to the
+tasks in groups of a bounded size, and texts are never shuffled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clvforge.llm.bits import among, bit_array
+from clvforge.llm.shingles import mix, slices, word_hashes
 from clvforge.session import written
 
-ORDER = 4
-SIZE = 48
-
-
-def _alphabet() -> np.ndarray:
-    """The class of each byte: 0 line break, 1 other white space, 2 digits,
-    3 capitals, 4 full stop, 5 comma, 6 other ASCII, then a-z, then the bytes of
-    other characters: 33-36 leading, 37-47 following."""
-    out = np.full(256, 6, dtype="i8")
-    for group, number in ((b"\n", 0), (b" \t\r\v\f", 1), (b"0123456789", 2), (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", 3), (b".", 4), (b",", 5)):
-        out[list(group)] = number
-    out[ord("a"):ord("z") + 1] = np.arange(7, 33)
-    out[128:192] = 37 + np.arange(64) % 11
-    out[192:] = 33 + np.arange(64) % 4
-    return out
-
-
-ALPHABET = _alphabet()
-
-
-def runs(text: bytes) -> np.ndarray:
-    """The number of the run that ends at each byte; line breaks stand before
-    the text."""
-    c = np.concatenate([np.zeros(ORDER - 1, "i8"), ALPHABET[np.frombuffer(text, "u1")]])
-    out = np.zeros(len(text), dtype="i8")
-    for i in range(ORDER):
-        out = out * SIZE + c[i:i + len(text)]
-    return out
-
-
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """log p(last character | those before) for every run, from the counts of
-    all runs."""
-    levels = [counts.reshape(-1, SIZE)]
-    while len(levels[-1]) > 1:  # shorter runs count the characters seen before them
-        levels.append((levels[-1].reshape(SIZE, -1) > 0).sum(axis=0).reshape(-1, SIZE))
-    p = np.full((1, SIZE), 1 / SIZE)
-    for c in reversed(levels):
-        n = [np.count_nonzero(c == i) for i in range(1, 5)]
-        y = n[0] / max(n[0] + 2 * n[1], 1)
-        discounts = np.array([0.0] + [np.clip(i + 1 - (i + 2) * y * n[i + 1] / n[i], 0.05, i + 0.95) if n[i] else 0.5
-                                      for i in range(3)])
-        cut = discounts[np.minimum(c, 3)]
-        total = c.sum(axis=1, keepdims=True)
-        lower = np.tile(p, (len(c) // len(p), 1))
-        p = np.where(total > 0, (c - cut + cut.sum(axis=1, keepdims=True) * lower) / np.maximum(total, 1), lower)
-    return np.log(p).astype("f4").ravel()
-
-
-def train(texts: DataFrame) -> np.ndarray:
-    """Log probabilities of all runs, counted over every row of ``texts``."""
+# A pair must occur so often to have a number of its own.
+MIN_PAIRS = 2
+# Table rows sent to the tasks at once (12 bytes each).
+PASS_ROWS = 5_000_000
+HELD_BACK = 3
+
+
+def pair_keys(text: bytes) -> np.ndarray:
+    """A key per word: the word before it in the upper half (1 before the
+    first), itself in the lower half. Neither half is 0."""
+    words = (mix(word_hashes(text)) >> np.uint64(32)) | np.uint64(2)
+    before = np.concatenate([np.ones(min(len(words), 1), "u8"), words[:-1]])
+    return before << np.uint64(32) | words
 
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``(before, word, n)`` over every row of ``texts``."""
     def count(batches):
+        for batch in slices(batches, 2000):
+            keys = [pair_keys(t or b"") for t in batch.column(0).to_pylist()]
+            found, n = np.unique(np.concatenate([np.empty(0, "u8"), *keys]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view("i8")), pa.array(n)], names=["key", "n"])
+
+    counts = (texts.select(F.col("text").cast("binary")).mapInArrow(count, "key long, n long")
+              .groupBy("key").agg(F.sum("n").alias("n")))
+    return written(counts.select(F.shiftrightunsigned("key", 32).alias("before"),
+                                 F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("word"), "n"), "word-pairs")
+
+
+def discounts(counts: DataFrame, least: int = 1) -> Column:
+    """What modified Kneser-Ney smoothing takes off the count ``n``. Counts
+    below ``least`` are taken off whole."""
+    seen = dict(counts.where("n <= 4").groupBy("n").count().collect())
+    n = [seen.get(i, 0) for i in range(1, 5)]
+    y = n[0] / max(n[0] + 2 * n[1], 1)
+    cut = [min(max(i + 1 - (i + 2) * y * n[i + 1] / n[i], 0.05), i + 0.95) if n[i] else 0.5 for i in range(3)]
+    return (F.when(F.col("n") < least, F.col("n")).when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1])
+            .otherwise(cut[2]).cast("double"))
+
+
+def train(texts: DataFrame) -> tuple[DataFrame, float] | None:
+    """``(key, value)`` rows of the model and the logarithm of an unknown
+    word's probability; None without any word."""
+    pairs = count_pairs(texts)
+    words = written(pairs.groupBy("word").agg(F.count("*").alias("n")), "word-continuations")
+    total, known = words.agg(F.sum("n"), F.count("*")).first()
+    if not known:
+        return None
+    off = discounts(words)
+    rest = words.agg(F.sum(off)).first()[0] / (known + 1)
+    words = words.select("word", ((F.col("n") - off + rest) / total).alias("p"))
+    off = discounts(pairs, MIN_PAIRS)
+    before = written(pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum(off).alias("left")), "word-contexts")
+    kept = (pairs.where(F.col("n") >= MIN_PAIRS).withColumn("more", F.col("n") - off)
+            .join(before, "before").join(words, "word"))
+    unknown = float(np.log(rest / total))
+    table = [words.select(F.col("word").alias("key"), (F.log("p") - unknown).alias("value")),
+             before.select(F.shiftleft("before", 32).alias("key"), F.log(F.col("left") / F.col("total")).alias("value")),
+             kept.select((F.shiftleft("before", 32) + F.col("word")).alias("key"),
+                         F.log1p(F.col("more") / (F.col("left") * F.col("p"))).alias("value"))]
+    return written(reduce(DataFrame.unionByName, table).withColumn("value", F.col("value").cast("float")), "word-model"), unknown
+
+
+def look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The numbers of ``keys`` among the sorted ``known`` ones, else 0."""
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, values[at], np.float32(0))
+
+
+def perplexities(texts: DataFrame, table: DataFrame, unknown: float) -> DataFrame:
+    """``(place, id, lang, perplexity)`` for every row of ``texts``; null for
+    a text without words."""
+    groups = -(-table.count() // PASS_ROWS)
+    texts = texts.select(F.monotonically_increasing_id().alias("place"), "id", "lang", F.col("text").cast("binary").alias("text"))
+    names = ["place", "id", "lang", "n", "total"]
+
+    def one_pass(number: int) -> DataFrame:
+        rows = table.where(F.pmod(F.xxhash64("key"), F.lit(groups)) == number).toArrow().sort_by("key")
+        sent = texts.sparkSession.sparkContext.broadcast((rows["key"].to_numpy(), rows["value"].to_numpy()))
+
+        def add_up(batches):
+            known, values = sent.value
+            for batch in slices(batches):
+                n, total = [], []
+                for text in batch.column(3).to_pylist():
+                    keys = pair_keys(text or b"").view("i8")
+                    word = keys & 0xFFFFFFFF
+                    n.append(len(keys))
+                    total.append(sum(float(look_up(k, known, values).sum(dtype="f8")) for k in (word, keys - word, keys)))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(n, pa.int64()), pa.array(total, pa.float64())],
+                                                 names=names)
+
+        id_type, lang_type = (texts.schema[c].dataType.simpleString() for c in ("id", "lang"))
+        return texts.mapInArrow(add_up, f"place long, id {id_type}, lang {lang_type}, n long, total double")
+
+    sums = reduce(DataFrame.unionByName, map(one_pass, range(groups)))
+    if groups > 1:  # the same files are read in the same places each time
+        sums = sums.groupBy(*names[:4]).agg(F.sum("total").alias("total"))
+    return sums.select("place", "id", "lang", F.when(F.col("n") > 0, F.exp(-F.col("total") / F.col("n") - unknown)).alias("perplexity"))
+
+
+def trusted_texts(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is in ``ids``. A bit array leaves most
+    others out before the join."""
+    sent = texts.sparkSession.sparkContext.broadcast(bit_array(ids.select(F.xxhash64("id").alias("value"))))
+
+    def likely(batches):
         for batch in batches:
-            total = np.zeros(SIZE**ORDER, dtype="i8")
-            for text in batch.column(0).to_pylist():
-                found, n = np.unique(runs(text or b""), return_counts=True)
-                total[found] += n
-            found = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["run", "n"])
-
-    rows = (texts.select(F.col("text").cast("binary")).mapInArrow(count, "run long, n long")
-            .groupBy("run").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(SIZE**ORDER, dtype="i8")
-    counts[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
-    return log_probabilities(counts)
-
-
-def perplexities(texts: DataFrame, model: np.ndarray) -> DataFrame:
-    """``texts`` with ``text`` replaced by its ``perplexity`` per byte; null for
-    a null or empty text."""
-    sent = texts.sparkSession.sparkContext.broadcast(model)
-    others = [f for f in texts.schema.fields if f.name != "text"]
-
-    def measure(batches):
-        for batch in batches:
-            found = [float(np.exp(-sent.value[runs(t)].mean(dtype="f8"))) if t else None for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in others), pa.array(found, pa.float64())],
-                                             names=[*(f.name for f in others), "perplexity"])
+            yield batch.filter(pa.array(among(batch.column("hashed").to_numpy(), sent.value)))
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in others), "perplexity double"])
-    return texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(measure, schema)
+    hashed = texts.withColumn("hashed", F.xxhash64("id"))
+    return hashed.mapInArrow(likely, hashed.schema).drop("hashed").join(ids, "id", "left_semi")
 
 
 def fluent_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, id_col: str = "doc_id",
@@ -107,16 +145,20 @@ def fluent_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99
     """``(id, lang, perplexity)`` of the documents to keep.
 
     ``trusted`` holds the ids of trusted documents. A language's limit is the
-    given quantile of its trusted documents' perplexity; a language without any
-    takes the quantile over all. Null and empty texts are not kept, and without
-    trusted text nothing is. Repeated rows are judged one by one."""
+    given quantile of its held-back trusted documents' perplexity; a language
+    without any takes the quantile over all. Texts without words are not kept,
+    and without trusted text nothing is. Repeated rows are judged one by one."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    ids = trusted.select(F.col(id_col).alias("id")).distinct()
-    scored = written(perplexities(texts, train(texts.join(ids, "id", "left_semi"))), "perplexities")
-    known = scored.join(ids, "id", "left_semi")
+    ids = written(trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct(), "trusted-ids")
+    held_back = F.pmod(F.xxhash64(F.lit("held back"), "id"), F.lit(HELD_BACK)) == 0
+    model = train(trusted_texts(texts, ids.where(~held_back)).select("text"))
+    scored = None if model is None else written(perplexities(texts, *model), "perplexities")
+    if scored is None:
+        return texts.limit(0).select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), F.lit(0.0).alias("perplexity"))
+    known = scored.join(ids.where(held_back), "id", "left_semi")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    limits = known.groupBy(F.col("lang").alias("of_lang")).agg(limit.alias("own"))
-    overall = known.agg(limit.alias("overall"))
-    return (scored.join(F.broadcast(overall)).join(limits, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
-            .where(F.col("perplexity") <= F.coalesce("own", "overall"))
+    limits = written(known.groupBy(F.col("lang").alias("of_lang")).agg(limit.alias("own")), "perplexity-limits")
+    overall = known.agg(limit).first()[0]
+    return (scored.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
+            .where(F.col("perplexity") <= F.coalesce("own", F.lit(overall).cast("double")))
             .select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), "perplexity"))
