@@ -17,6 +17,7 @@ from clvforge.operators import cbs as C
 from clvforge.operators import eventlog as E
 from clvforge.operators import models as M
 from clvforge.operators import rollup as R
+from clvforge.operators.cohorts import known_summaries
 from clvforge.operators.joins import join_small
 from clvforge.plans import rollup_jobs as rollup_sql
 from clvforge.session import keep
@@ -222,6 +223,17 @@ def company_clv_scored(spark: SparkSession, tables_dir: str,
     return blend(scored, rollup)
 
 
+def company_value_history(spark: SparkSession, tables_dir: str, purchase: M.PurchaseParams = M.DEFAULT_PURCHASE,
+                          spend: M.SpendParams = M.DEFAULT_SPEND, horizon: int = HORIZON) -> DataFrame:
+    """What the company model would have said at the end of every quarter,
+    knowing only the orders loaded by then."""
+    t = Tables(spark, tables_dir)
+    summaries = known_summaries(t.order_fact, t.company_dim).withColumn("at", F.struct("company_key", "snapshot"))
+    scored = score_summary(summaries, purchase, spend, horizon, key="at")
+    return scored.select("at.*", (F.col("rep_transactions") + 1).alias("transactions"), "active", "est_orders540",
+                         F.col("sum_profit").alias("profit_to_date"), "clv540")
+
+
 def clv_horizon_curve(spark: SparkSession, tables_dir: str, horizons=CURVE_HORIZONS,
                       purchase: M.PurchaseParams = M.DEFAULT_PURCHASE,
                       spend: M.SpendParams = M.DEFAULT_SPEND) -> DataFrame:

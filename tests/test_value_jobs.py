@@ -1,16 +1,20 @@
 """Fitted and corrected forecasts against direct sums at the reported parameters,
 and reports, files and reconciliation beside them."""
 
+import datetime as dt
 import math
 from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clvforge.functions.dropout import expected_purchases, new_customer_purchases
+from clvforge.operators import cbs, eventlog
 from clvforge.operators import models as M
 from clvforge.plans import export_jobs, fit_jobs, model_jobs
 from clvforge.sources import sinks
+from clvforge.sources.tables import Tables
 from compare import assert_same_rows
 from conftest import duck
 
@@ -206,3 +210,18 @@ def test_reconciliation_reports_counts(spark, sf0001, scratch):
     rows = export_jobs.cltv_export_reconciliation(spark, sf0001, f"{scratch}/reconciliation")
     report = sinks.read_published(spark, f"{scratch}/reconciliation/cltv_export_reconciliation_report")
     assert dict(map(tuple, report.collect())) == dict(map(tuple, rows.groupBy("status").count().collect()))
+
+
+def test_value_history_equals_jobs_on_what_was_loaded(spark, sf0001):
+    t = Tables(spark, sf0001)
+    rows = model_jobs.company_value_history(spark, sf0001).cache()
+    last = eventlog.company_event_log(t.order_fact, t.company_dim).agg(F.max("order_date")).first()[0]
+    ends = [dt.date(y, m, d) for y in range(2016, 2026) for m, d in ((3, 31), (6, 30), (9, 30), (12, 31)) if dt.date(y, m, d) <= last]
+    assert {r[0] for r in rows.select("snapshot").distinct().collect()} <= set(ends) and ends[-1] in {r["snapshot"] for r in rows.collect()}
+    for end in (ends[3], ends[len(ends) // 2], ends[-1]):
+        loaded = t.order_fact.where(F.col("loaded_at") < F.lit(end + dt.timedelta(days=1)))
+        log = eventlog.company_event_log(loaded, t.company_dim).where(F.col("order_date") <= F.lit(end))
+        want = model_jobs.score_summary(cbs.cbs(log, end), M.DEFAULT_PURCHASE, M.DEFAULT_SPEND).select(
+            "company_key", F.col("rep_transactions") + 1, "active", "est_orders540", "sum_profit", "clv540")
+        assert_same_rows([tuple(r) for r in rows.where(F.col("snapshot") == F.lit(end)).drop("snapshot").collect()],
+                         [tuple(r) for r in want.collect()])
