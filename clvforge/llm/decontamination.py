@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clvforge.llm.shingles import slices
+
 WORDS = re.compile(r"\w+")
 STRIDE = 16
 SEED = 11
@@ -111,24 +113,16 @@ def doubled(sums: np.ndarray, step: int) -> np.ndarray:
     return out
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, cosine: float = 0.5,
-                           rank: int = 128, max_items: int = 100_000, id_col: str = "doc_id",
-                           text_col: str = "text") -> DataFrame:
-    """``(id, item_ids)`` of the documents that contain benchmark items.
-
-    Whole texts are searched. Null and empty texts, and items with fewer than
-    five words, match nothing. The benchmark is sent to every task, so more
-    than ``max_items`` items raise an error: search for them in parts."""
+def benchmark_search(texts: DataFrame, benchmark: DataFrame, share: float, cosine: float, rank: int, max_items: int):
+    """A function that lists the benchmark items in each of a list of texts;
+    None when there is nothing to find. ``texts`` gives the words' rarity."""
     items = [(r["item_id"], r["text"]) for r in
              benchmark.select("item_id", "text").where("text is not null").limit(max_items + 1).collect()]
     if len(items) > max_items:
         raise ValueError(f"more than {max_items} benchmark items; search for them in parts")
     items = [(i, t, words_of(t)) for i, t in items if len(words_of(t)) >= 5]
-    id_type = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {id_type}, item_ids array<long>"
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     if not items:
-        return docs.sparkSession.createDataFrame([], schema).withColumnRenamed("id", id_col)
+        return None
     n, found = document_frequency(texts, set().union(*(w for *_, w in items)))
     # Words in over a tenth of the documents say little and would cost most.
     weights = {w: float(np.log((n + 1) / (found.get(w, 0) + 1)) + 1) for w in sorted(set().union(*(w for *_, w in items)))
@@ -156,50 +150,88 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float =
     for i, (*_, w) in enumerate(items):
         word = min(w, key=lambda x: found.get(x, 0))
         rarest.setdefault(word, []).append((i, w.index(word)))
-    sent = docs.sparkSession.sparkContext.broadcast((items, at, vectors.astype("f4"), targets.astype("f4"), answers,
-                                                     weight ** 2, inverse.astype("f4"), own, rarest))
+    sent = texts.sparkSession.sparkContext.broadcast((items, at, vectors.astype("f4"), targets.astype("f4"), answers,
+                                                      weight ** 2, inverse.astype("f4"), own, rarest))
 
-    def search(batches):
+    def search(texts: list[str | None]) -> list[list[int]]:
         items, at, vectors, targets, answers, sizes, inverse, own, rarest = sent.value
+        found = []
+        for text in texts:
+            words = words_of(text)
+            matched = {i for p, w in enumerate(words) if w in rarest for i, before in rarest[w]
+                       if p >= before and words[p - before:p - before + len(items[i][2])] == items[i][2]}
+            which = np.fromiter((at.get(w, -1) for w in words), "int64", len(words))
+            where = np.flatnonzero(which >= 0)
+            which, block = which[where], where // STRIDE
+            blocks = -(-len(words) // STRIDE)
+            first = np.flatnonzero(np.diff(block, prepend=-1))
+            sums = np.zeros((blocks, vectors.shape[1]), "f4")
+            if len(where):
+                sums[block[first]] = np.add.reduceat(vectors[which], first, axis=0)
+            squares = np.bincount(block, sizes[which], blocks)
+            for start in range(0, len(items) if len(where) else 0, ITEMS_AT_ONCE):
+                part = slice(start, start + ITEMS_AT_ONCE)
+                scores, size, width = sums @ targets[part].T, squares, STRIDE
+                for length in lengths:
+                    while width < length:
+                        scores, size = doubled(scores, width // STRIDE), doubled(size, width // STRIDE)
+                        width *= 2
+                    starts = max(-(-(len(words) - length) // STRIDE), 0) + 1
+                    # The stretch's length against the item's. A longer stretch of the item's
+                    # own length may hold it among other words, so there the item's counts.
+                    least = np.sqrt(np.where(size > 0, size, np.inf)[:starts]).astype("f4")[:, None] * inverse[part]
+                    np.minimum(least, 1, out=least, where=own[part] == length)
+                    for s, i in zip(*np.nonzero(scores[:starts] >= cosine * least)):
+                        i += start
+                        if i in matched:
+                            continue
+                        passage = words[s * STRIDE:s * STRIDE + length]
+                        if (sum(map(set(passage).__contains__, items[i][2])) >= share * len(items[i][2])
+                                and contains_item(items[i][2], answers[i], passage, share)):
+                            matched.add(int(i))
+            found.append(sorted(items[i][0] for i in matched))
+        return found
+
+    return search
+
+
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, cosine: float = 0.5,
+                           rank: int = 128, max_items: int = 100_000, id_col: str = "doc_id",
+                           text_col: str = "text") -> DataFrame:
+    """``(id, item_ids)`` of the documents that contain benchmark items.
+
+    Whole texts are searched. Null and empty texts, and items with fewer than
+    five words, match nothing. Rows are judged one by one: repeated rows
+    repeat, null ids stay. The benchmark is sent to every task, so more than
+    ``max_items`` items raise an error: search for them in parts."""
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, item_ids array<long>"
+    search = benchmark_search(texts, benchmark, share, cosine, rank, max_items)
+    if search is None:
+        return docs.sparkSession.createDataFrame([], schema).withColumnRenamed("id", id_col)
+
+    def find(batches):
         for batch in batches:
-            ids, hits = [], []
-            for row, text in enumerate(batch.column(1).to_pylist()):
-                words = words_of(text)
-                matched = {i for p, w in enumerate(words) if w in rarest for i, before in rarest[w]
-                           if p >= before and words[p - before:p - before + len(items[i][2])] == items[i][2]}
-                which = np.fromiter((at.get(w, -1) for w in words), "int64", len(words))
-                where = np.flatnonzero(which >= 0)
-                which, block = which[where], where // STRIDE
-                blocks = -(-len(words) // STRIDE)
-                first = np.flatnonzero(np.diff(block, prepend=-1))
-                sums = np.zeros((blocks, vectors.shape[1]), "f4")
-                if len(where):
-                    sums[block[first]] = np.add.reduceat(vectors[which], first, axis=0)
-                squares = np.bincount(block, sizes[which], blocks)
-                for start in range(0, len(items) if len(where) else 0, ITEMS_AT_ONCE):
-                    part = slice(start, start + ITEMS_AT_ONCE)
-                    scores, size, width = sums @ targets[part].T, squares, STRIDE
-                    for length in lengths:
-                        while width < length:
-                            scores, size = doubled(scores, width // STRIDE), doubled(size, width // STRIDE)
-                            width *= 2
-                        starts = max(-(-(len(words) - length) // STRIDE), 0) + 1
-                        # The stretch's length against the item's. A longer stretch of the item's
-                        # own length may hold it among other words, so there the item's counts.
-                        least = np.sqrt(np.where(size > 0, size, np.inf)[:starts]).astype("f4")[:, None] * inverse[part]
-                        np.minimum(least, 1, out=least, where=own[part] == length)
-                        for s, i in zip(*np.nonzero(scores[:starts] >= cosine * least)):
-                            i += start
-                            if i in matched:
-                                continue
-                            passage = words[s * STRIDE:s * STRIDE + length]
-                            if (sum(map(set(passage).__contains__, items[i][2])) >= share * len(items[i][2])
-                                    and contains_item(items[i][2], answers[i], passage, share)):
-                                matched.add(int(i))
-                if matched:
-                    ids.append(row)
-                    hits.append(sorted(items[i][0] for i in matched))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(ids, pa.int64())), pa.array(hits, pa.list_(pa.int64()))],
+            hits = search(batch.column(1).to_pylist())
+            rows = pa.array([row for row, hit in enumerate(hits) if hit], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array([h for h in hits if h], pa.list_(pa.int64()))],
                                              names=["id", "item_ids"])
 
-    return texts.mapInArrow(search, schema).withColumnRenamed("id", id_col)
+    return texts.mapInArrow(find, schema).withColumnRenamed("id", id_col)
+
+
+def drop_contaminated_documents(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, cosine: float = 0.5,
+                                rank: int = 128, max_items: int = 100_000, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without benchmark items, with all their columns.
+
+    As in ``contaminated_documents``, but rows are dropped in the pass that
+    reads them, so repeated and null ids make no difference."""
+    search = benchmark_search(docs.select(F.col(text_col).alias("text")), benchmark, share, cosine, rank, max_items)
+    if search is None:
+        return docs
+
+    def keep(batches):
+        for batch in slices(batches):
+            yield batch.filter(pa.array([not hit for hit in search(batch.column(text_col).to_pylist())], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

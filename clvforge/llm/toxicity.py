@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clvforge.llm.shingles import slices
 from clvforge.session import written
 
 WORDS = re.compile(r"\w+|[^\w\s]+")
@@ -136,6 +137,23 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], sample_size
     return chain
 
 
+class Scorer:
+    """Probabilities of texts per category. A null text has only the intercepts."""
+
+    def __init__(self, chain: Chain):
+        self.chain = chain
+        self.at = {f: i for i, f in enumerate(chain.vocabulary)}
+        self.known, self.weights = frozenset(self.at), chain.weights.T
+
+    def of_texts(self, texts: list[str | None]) -> np.ndarray:
+        linear = np.zeros((len(texts), len(self.chain.categories)))
+        for row, text in enumerate(texts):
+            present = text_features(text) & self.known
+            if present:
+                linear[row] = self.weights[sorted(map(self.at.__getitem__, present))].sum(axis=0)
+        return self.chain.probabilities(linear)
+
+
 def score(docs: DataFrame, chain: Chain, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, p_<category>...)``: each document's probability per category.
 
@@ -145,16 +163,9 @@ def score(docs: DataFrame, chain: Chain, id_col: str = "doc_id", text_col: str =
     sent = docs.sparkSession.sparkContext.broadcast(chain)
 
     def predict(batches):
-        model = sent.value
-        at = {f: i for i, f in enumerate(model.vocabulary)}
-        known, weights = frozenset(at), model.weights.T
+        scorer = Scorer(sent.value)
         for batch in batches:
-            linear = np.zeros((len(batch), len(model.categories)))
-            for row, text in enumerate(batch.column(1).to_pylist()):
-                present = text_features(text) & known
-                if present:
-                    linear[row] = weights[sorted(map(at.__getitem__, present))].sum(axis=0)
-            p = model.probabilities(linear)
+            p = scorer.of_texts(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in p.T)], names=names)
 
     schema = ", ".join([f"id {id_type}", *(f"`{n}` double" for n in names[1:])])
@@ -162,6 +173,27 @@ def score(docs: DataFrame, chain: Chain, id_col: str = "doc_id", text_col: str =
             .withColumnRenamed("id", id_col))
 
 
+def drop_toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
+                         categories: tuple[str, ...] = ("quality", "toxic"), text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that ``toxic_documents`` does not list, with all
+    their columns.
+
+    Each row is judged by its own text in the pass that reads it, so repeated
+    and null ids make no difference and texts are never shuffled."""
+    chain = train(docs, labels, list(categories), text_col=text_col, **options)
+    if chain is None:
+        return docs
+    sent = docs.sparkSession.sparkContext.broadcast(chain)
+
+    def keep(batches):
+        scorer = Scorer(sent.value)
+        for batch in slices(batches):
+            p = scorer.of_texts(batch.column(text_col).to_pylist())
+            yield batch.filter(pa.array(p[:, -1] < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
                     categories: tuple[str, ...] = ("quality", "toxic"), **options) -> DataFrame:
     """``(id, p_<category>...)`` of the documents whose probability for the

@@ -43,3 +43,21 @@ def test_one_of_many_copies_stays_whole(spark):
     assert kept[0] == text and not set(kept) & set(range(1, 12))
     assert kept[12] == texts[12]
     assert all(kept[i] == texts[i].split("\n")[0] for i in range(24, 36))
+
+
+def test_rows_are_judged_one_by_one(spark, scratch):
+    """A rejected row goes although it has no id, and takes no other row that
+    shares its id along. The texts are made up for the test."""
+    folder = os.path.join(scratch, "shared-ids")
+    prose = [" ".join(f"{w}{i}" for w in "a quiet river runs down to the wide sea and rests there".split()) for i in range(40)]
+    labels = [(i, 1, int(i >= 20)) for i in range(40)]
+    rows = [(i, f"{p} {'vile grobnik scum' if i >= 20 else 'friend'}") for i, p in enumerate(prose)]
+    vile = f"{prose[30]} vile grobnik scum"
+    rows += [(None, vile), (None, f"{prose[8]} friend"), (41, vile), (41, f"so says {prose[7]} friend"), (50, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, prose[7])], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    clean = corpus_pipeline.drop_toxic(spark, docs, folder).cache()
+    assert sorted(map(str, clean.collect())) == sorted(str(r) for r in docs.collect() if "vile" not in (r["text"] or ""))
+    left = corpus_pipeline.drop_benchmark_texts(spark, clean, folder)
+    assert sorted(map(str, left.collect())) == sorted(str(r) for r in clean.collect() if prose[7] not in (r["text"] or ""))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from clvforge.llm.token_files import EliasFano, TokenFile, read_token_files, write_token_files
+from clvforge.llm.token_files import EliasFano, TokenFile, WordIds, read_token_files, write_token_files
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -65,6 +65,17 @@ def test_files_hold_what_the_library_gives(spark, tmp_path, name):
             place += n
 
 
+def test_plain_words_equal_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], WORDS)
+    library, words = Tokenizer.from_file(path), WordIds(open(path, encoding="utf-8").read())
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(1, 12))) + rng.choice(["", ".", ",", "..."])
+                      for _ in range(200)) for _ in range(100)]
+    assert words.plain is not None
+    for text, ids in zip(texts, words.of_texts(texts)):
+        assert np.frombuffer(ids, "<u2").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     out = write_token_files(docs, os.path.join(os.environ["TOKENIZER_DIR"], WORDS), 2, str(tmp_path / "ids"))
