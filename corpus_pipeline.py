@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clvforge.llm.decontamination import contaminated_documents
+from clvforge.llm.decontamination import drop_contaminated_documents
 from clvforge.llm.line_dedup import drop_frequent_lines
 from clvforge.llm.ngram_join import similar_documents
 from clvforge.llm.packing import pack_documents
 from clvforge.llm.queries import BYTE_BPE, END_ID, table, tokenizer
-from clvforge.llm.toxicity import toxic_documents
+from clvforge.llm.toxicity import drop_toxic_documents
 from clvforge.session import written
 
 
@@ -26,7 +26,7 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents judged toxic go."""
-    return without(docs, toxic_documents(docs, table(spark, tables_dir, "labels")))
+    return drop_toxic_documents(docs, table(spark, tables_dir, "labels"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items go."""
-    return without(docs, contaminated_documents(docs, table(spark, tables_dir, "benchmark")))
+    return drop_contaminated_documents(docs, table(spark, tables_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
