@@ -9,10 +9,13 @@ reaches a threshold given in percent.
   document with fewer shared ones among them has no links. Passages that many
   documents contain stand last in the order and are seldom among them.
 * Documents with equal sets are one node from the start.
-* Every shingle first proposes two of its documents as partners for all others.
-  That joins large groups of near copies with a number of pairs in proportion
-  to their size. Afterwards, pairs are only formed between documents of one
-  shingle that are not yet connected.
+* Every shingle first proposes two of its documents as partners for all others:
+  those with the fewest shingles of their own, such as the text that the others
+  were copied from. That joins large groups of near copies with a number of
+  pairs in proportion to their size. Afterwards, pairs are only formed between
+  documents of one shingle that are not yet connected.
+* Shingles that a document shares with no other one limit what it can have in
+  common with any. Pairs that this rules out are not compared.
 * Similarity is counted exactly by vertical partitioning: the order of hashes
   is cut into fragments, each fragment counts the overlap of its part of a
   pair, and the counts are summed per pair. Pairs that the first fragment
@@ -33,8 +36,8 @@ from clvforge.llm.shingles import shingle_set, slices
 from clvforge.operators.names import connected_clusters
 from clvforge.session import written
 
-# Shingles with a place at the end of the global order, and the documents of an
-# Arrow batch that must share one to propose it. Neither changes the result.
+# Shingles with a place at the end of the global order, and how many of the
+# documents read together must share one to propose it. Neither changes the result.
 FREQUENT = 1 << 17
 SHARED = 3
 FRAGMENTS = 8
@@ -45,7 +48,7 @@ def frequent_shingles(texts: DataFrame, words: int) -> np.ndarray:
     """The most frequent shingles, from rare to common; at most ``FREQUENT``."""
 
     def count(batches):
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(t, words) for t in batch.column(0).to_pylist()]
             found, n = np.unique(np.concatenate([np.empty(0, "u8"), *sets]), return_counts=True)
             common = n >= SHARED
@@ -76,9 +79,17 @@ def first_shingles(shingles: np.ndarray, common: np.ndarray, rank: np.ndarray, p
     return first
 
 
+def last_place(first: np.ndarray, common: np.ndarray, rank: np.ndarray) -> int:
+    """The place of the last of the ``first_shingles`` in the global order."""
+    if not len(first):
+        return 0
+    at = min(int(np.searchsorted(common, first[-1])), max(len(common) - 1, 0))
+    return (1 << 62) + int(rank[at]) if len(common) and common[at] == first[-1] else int(first[-1]) >> 2
+
+
 def describe(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(id, n, node, first)``: set size, hash of the whole set, and the
-    shingles to compare."""
+    """``(id, n, node, first, last)``: set size, hash of the whole set, the
+    shingles to compare, and the place of the last of these in the global order."""
     order = frequent_shingles(texts, words)
     by_hash = np.argsort(order)
     sent = texts.sparkSession.sparkContext.broadcast((order[by_hash], by_hash))
@@ -88,21 +99,31 @@ def describe(texts: DataFrame, words: int, percent: int) -> DataFrame:
         common, rank = sent.value
         for batch in slices(batches):
             sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
-            first = [first_shingles(s, common, rank, percent).view("i8") for s in sets]
+            first = [first_shingles(s, common, rank, percent) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([set_hash(s) for s in sets], pa.int64()), pa.array(first, pa.list_(pa.int64()))],
-                names=["id", "n", "node", "first"])
+                 pa.array([set_hash(s) for s in sets], pa.int64()), pa.array([f.view("i8") for f in first], pa.list_(pa.int64())),
+                 pa.array([last_place(f, common, rank) for f in first], pa.int64())],
+                names=["id", "n", "node", "first", "last"])
 
-    return texts.mapInArrow(run, f"id {id_type}, n long, node long, first array<long>")
+    return texts.mapInArrow(run, f"id {id_type}, n long, node long, first array<long>, last long")
 
 
 def set_hash(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view("i8"))
 
 
-def _near_size(a: str, b: str, percent: int):
-    return F.lit(100) * F.least(a, b) >= F.lit(percent) * F.greatest(a, b)
+def _may_reach(a: str, b: str, percent: int):
+    """Whether the sets of two nodes can be similar enough, from their sizes and
+    their ``own`` shingles, which no other document has among its first ones.
+
+    The node whose first shingles end earlier in the global order has none of
+    its own shingles in common with the other: there they would be among the
+    first too. So it shares at most the others."""
+    earlier = F.when(F.col(f"{a}last") <= F.col(f"{b}last"), F.col(f"{a}n") - F.col(f"{a}own")).otherwise(
+        F.col(f"{b}n") - F.col(f"{b}own"))
+    most = F.least(earlier, f"{a}n", f"{b}n")
+    return F.lit(100) * most >= F.lit(percent) * (F.col(f"{a}n") + F.col(f"{b}n") - most)
 
 
 def _filter_words(nodes: DataFrame) -> np.ndarray:
@@ -191,36 +212,38 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     described = written(describe(texts, words, percent), "shingle-sets")
     sets = written(described.where("n > 0").groupBy("node")
-                   .agg(F.min("id").alias("least"), F.first("n").alias("n"), F.first("first").alias("first")), "set-classes")
-    of_shingle = Window.partitionBy("shingle").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = [f("node" if c == "node" else "n").over(of_shingle).alias(f"{side}_{c}")
-            for side, f in (("low", F.first), ("high", F.last)) for c in ("node", "n")]
-    entries = sets.select("node", "n", "least", F.explode("first").alias("shingle"))
-    shared = written(entries.select("*", *ends).where("low_node != high_node").select(*entries.columns), "shared-shingles")
+                   .agg(F.min("id").alias("least"), *[F.first(c).alias(c) for c in ("n", "first", "last")]), "set-classes")
+    of_shingle = Window.partitionBy("shingle")
+    entries = sets.select("node", "n", "least", "last", F.size("first").alias("compared"), F.explode("first").alias("shingle"))
+    several = F.min("node").over(of_shingle) != F.max("node").over(of_shingle)
+    shared = written(entries.withColumn("several", several).where("several").drop("several"), "shared-shingles")
     # A link's other document may be shorter and so need fewer shared shingles.
-    enough = (shared.groupBy("node").agg(F.count("*").alias("found"), F.first("n").alias("n"))
+    enough = (shared.groupBy("node").agg(F.count("*").alias("found"), F.first("n").alias("n"), F.first("compared").alias("compared"))
               .where(F.col("found") >= least_shared(F.floor(F.col("n") * percent / 100))))
-    shared = written(shared.join(enough.select("node"), "node", "left_semi").select("*", *ends)
-                     .where("low_node != high_node"), "near-shingles")
+    by_own = of_shingle.orderBy("own", "node").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    node = F.struct("node", "n", "own", "last")
+    shared = written(shared.join(enough.select("node", (F.col("compared") - F.col("found")).alias("own")), "node")
+                     .select("shingle", "node", "n", "own", "last", "least", F.first(node).over(by_own).alias("hub"),
+                             F.nth_value(node, 2).over(by_own).alias("second")).where("second is not null"), "near-shingles")
     nodes = written(shared.select("node", "least").distinct(), "near-nodes")
     parts = written(fragments(texts, nodes, words), "shingle-fragments")
 
     def pair(rows: DataFrame, other: str) -> DataFrame:
-        swap = F.col("node") > F.col(f"{other}_node")
-        return (rows.where(F.col("node") != F.col(f"{other}_node")).where(_near_size("n", f"{other}_n", percent))
-                .select(F.least("node", f"{other}_node").alias("a"), F.greatest("node", f"{other}_node").alias("b"),
-                        F.when(swap, F.col(f"{other}_n")).otherwise(F.col("n")).alias("n_a"),
-                        F.when(swap, F.col("n")).otherwise(F.col(f"{other}_n")).alias("n_b")))
+        swap = F.col("node") > F.col(f"{other}node")
+        return (rows.where(F.col("node") != F.col(f"{other}node")).where(_may_reach("", other, percent))
+                .select(F.least("node", f"{other}node").alias("a"), F.greatest("node", f"{other}node").alias("b"),
+                        F.when(swap, F.col(f"{other}n")).otherwise(F.col("n")).alias("n_a"),
+                        F.when(swap, F.col("n")).otherwise(F.col(f"{other}n")).alias("n_b")))
 
-    links = written(linked(pair(shared, "low").unionByName(pair(shared, "high")).distinct(), parts, percent), "near-links")
+    links = written(linked(pair(shared, "hub.").unionByName(pair(shared, "second.")).distinct(), parts, percent), "near-links")
     clusters = written(_clusters(nodes, links), "near-clusters")
 
-    marked = shared.select("shingle", "node", "n").join(clusters, "node")
+    marked = shared.select("shingle", "node", "n", "own", "last").join(clusters, "node")
     open_ones = marked.groupBy("shingle").agg(F.min("cluster").alias("c1"), F.max("cluster").alias("c2")).where("c1 != c2")
     marked = written(marked.join(open_ones.select("shingle"), "shingle"), "open-shingles")
-    other = marked.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "cluster")))
+    other = marked.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "own", "last", "cluster")))
     across = marked.join(other, "shingle").where("node < other_node and cluster != other_cluster")
-    across = (pair(across, "other").groupBy("a", "b", "n_a", "n_b").count()
+    across = (pair(across, "other_").groupBy("a", "b", "n_a", "n_b").count()
               .where(F.col("count") >= least_shared(F.least("n_a", "n_b"))).drop("count"))
     more = written(linked(across, parts, percent), "far-links")
     clusters = _clusters(nodes, links.unionByName(more))
