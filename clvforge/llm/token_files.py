@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,17 +161,53 @@ def letters_and_mark(word: str) -> tuple[str, str]:
     return (letters.lower(), word[len(letters):]) if letters.isascii() and letters.isalpha() else (word, "")
 
 
+class PlainWords:
+    """Ids of words of the letters a to z, from the same vocabulary by ``tiktoken``,
+    which is several times faster. A zero byte stands for the end of a word."""
+
+    def __init__(self, model: dict):
+        tokens = {t.removesuffix(model["end_of_word_suffix"]) + "\0" * t.endswith(model["end_of_word_suffix"]): i
+                  for t, i in model["vocab"].items()}
+        ranks = {t.encode(): i for t, i in tokens.items() if re.fullmatch("[a-z]+\0?", t)}
+        self.ends = np.zeros(max(tokens.values()) + 2, dtype=bool)
+        self.ends[[i for t, i in ranks.items() if t.endswith(b"\0")]] = True
+        self.encoding = tiktoken.Encoding("plain-words", pat_str=r"[a-z]+\x00", special_tokens={},
+                                          mergeable_ranks=ranks | {b"\0": len(self.ends) - 1})
+
+    @staticmethod
+    def fits(model: dict) -> bool:
+        """Whether merges are in id order, so that both libraries merge alike."""
+        merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        made = [model["vocab"]["".join(m)] for m in merges]
+        return bool(model["end_of_word_suffix"] and made == sorted(set(made)) and made[0] >= 512
+                    and not (model["dropout"] or model["ignore_merges"]))
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
+        """All ids, and where each word's end."""
+        ids = self.encoding.encode_to_numpy("\0".join(words) + "\0")
+        return ids, (np.flatnonzero(self.ends[ids]) + 1).tolist()
+
+
 class WordIds:
     """Token ids of texts as bytes. Where blanks split texts, words are encoded
     when they are first met, many at a time, and remembered."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.by_word = splits_plainly(json.loads(definition))
+        spec = json.loads(definition)
+        self.by_word = splits_plainly(spec)
+        self.plain = PlainWords(spec["model"]) if self.by_word and PlainWords.fits(spec["model"]) else None
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
+        if self.plain:
+            letters = [w for w in words if w.isascii() and w.isalpha() and w.islower()]
+            if letters:
+                ids, ends = self.plain.encode(letters)
+                ids = ids.astype(f"<u{self.width}").tobytes()
+                self.known.update(zip(letters, [ids[a * self.width:b * self.width] for a, b in zip([0, *ends], ends)]))
+            words = [w for w in words if w not in self.known]
         parts = [words[i:i + WORDS_ENCODED] for i in range(0, len(words), WORDS_ENCODED)]
         for part, found in zip(parts, self.tokenizer.encode_batch([" ".join(p) for p in parts], add_special_tokens=False)):
             starts = np.cumsum([0] + [len(w) + 1 for w in part])
