@@ -90,9 +90,14 @@ def train(texts: DataFrame) -> tuple[DataFrame, float] | None:
 
 
 def look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The numbers of ``keys`` among the sorted ``known`` ones, else 0."""
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[at] == keys, values[at], np.float32(0))
+    """The numbers of ``keys`` among the sorted ``known`` ones, else 0. Asked in
+    order, neighbours are found near each other in memory."""
+    order = np.argsort(keys)
+    asked = keys[order]
+    at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+    out = np.empty(len(keys), dtype="f8")
+    out[order] = np.where(known[at] == asked, values[at], np.float32(0))
+    return out
 
 
 def perplexities(texts: DataFrame, table: DataFrame, unknown: float) -> DataFrame:
@@ -109,13 +114,14 @@ def perplexities(texts: DataFrame, table: DataFrame, unknown: float) -> DataFram
         def add_up(batches):
             known, values = sent.value
             for batch in slices(batches):
-                n, total = [], []
-                for text in batch.column(3).to_pylist():
-                    keys = pair_keys(text or b"").view("i8")
-                    word = keys & 0xFFFFFFFF
-                    n.append(len(keys))
-                    total.append(sum(float(look_up(k, known, values).sum(dtype="f8")) for k in (word, keys - word, keys)))
-                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(n, pa.int64()), pa.array(total, pa.float64())],
+                texts = [pair_keys(text or b"").view("i8") for text in batch.column(3).to_pylist()]
+                keys = np.concatenate([np.empty(0, "i8"), *texts])
+                word = keys & 0xFFFFFFFF
+                sums = np.cumsum(sum(look_up(k, known, values) for k in (word, keys - word, keys)))
+                ends = np.cumsum([len(t) for t in texts], dtype="i8")
+                total = np.diff(np.concatenate([[0.0], sums])[ends], prepend=0.0)
+                n = np.array([len(t) for t in texts], dtype="i8")
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(n), pa.array(total)],
                                                  names=names)
 
         id_type, lang_type = (texts.schema[c].dataType.simpleString() for c in ("id", "lang"))
