@@ -22,6 +22,8 @@ from clvforge.sources.european_csv import field_value, format_text, split_fields
 
 OUTPUT_CONF = "spark.clvforge.output.dir"
 CURRENT = "current"
+# A text file whose records may hold line breaks is read by one task.
+LINES_PER_FILE = 1_000_000
 
 
 def output_root(spark: SparkSession) -> str:
@@ -81,14 +83,14 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str, order_col: str = "line_no",
-                text_col: str = "line") -> str:
+                text_col: str = "line", lines_per_file: int = LINES_PER_FILE) -> str:
     """Write text lines in ``order_col`` order as range-sorted part files.
 
     Concatenating the part files in name order gives the whole file; the sort
     is a distributed range sort, so no single task holds every line.
     """
     (lines.repartitionByRange(order_col).sortWithinPartitions(order_col)
-     .select(text_col).write.mode("errorifexists").text(path))
+     .select(text_col).write.mode("errorifexists").option("maxRecordsPerFile", lines_per_file).text(path))
     return path
 
 
@@ -105,14 +107,15 @@ def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
                       F.coalesce("record", "field").alias("line"))
 
 
-def write_csv(df: DataFrame, path: str) -> str:
+def write_csv(df: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> str:
     """Write ``df`` as comma-separated text: a header line, NA for null, and
     quotes around text that needs them or is NA itself. The part files make up
-    the file in name order."""
+    the file in name order, each with at most ``lines_per_file`` rows."""
     fields = [format_text(F.col(f.name), ",") if isinstance(f.dataType, T.StringType)
               else F.coalesce(F.col(f.name).cast("string"), F.lit("NA")) for f in df.schema]
     header = df.sparkSession.createDataFrame([(",".join(df.columns),)], "line string").coalesce(1)
-    header.unionByName(df.select(F.concat_ws(",", *fields).alias("line"))).write.mode("errorifexists").text(path)
+    lines = header.unionByName(df.select(F.concat_ws(",", *fields).alias("line")))
+    lines.write.mode("errorifexists").option("maxRecordsPerFile", lines_per_file).text(path)
     return path
 
 

@@ -50,6 +50,18 @@ def test_csv_keeps_odd_text(spark, scratch):
     assert sorted(map(tuple, sinks.read_csv(spark, path, df.schema).collect())) == rows
 
 
+def test_files_of_an_extract_have_a_bounded_number_of_lines(spark, scratch):
+    df = spark.range(1000, numPartitions=2).select("id", F.concat(F.lit("two\nlines "), "id").alias("name"))
+    path = sinks.write_csv(df, os.path.join(scratch, "many-lines"), lines_per_file=100)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 11  # the header has its own
+    assert sorted(map(tuple, sinks.read_csv(spark, path, df.schema).collect())) == sorted(map(tuple, df.collect()))
+    numbered = spark.range(1000).select(F.col("id").alias("line_no"), F.col("id").cast("string").alias("line"))
+    path = sinks.write_lines(numbered, os.path.join(scratch, "many-numbers"), lines_per_file=100)
+    files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    found = [open(os.path.join(path, f)).read().split() for f in files]
+    assert max(map(len, found)) <= 100 and sum(found, []) == [str(i) for i in range(1000)]
+
+
 def test_written_table_cuts_lineage(spark):
     base = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "k long, v string")
     joined = base.join(base.withColumnRenamed("v", "w"), "k")
