@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 MEASURE_KEYS = ["CLTVtodateProfit", "CLTVtogo540Profit"]
 PROFILE_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 RANGE_LOW, RANGE_HIGH, MARKER = -100.0, 5000.0, 130.0
+# Sketches of up to 2^14 registers: a standard error of 0.8%.
+SKETCH_BITS = 14
 
 
 def cltv_export_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,14 +79,15 @@ def clv_measure_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFr
 def company_customer_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct ordering customers and exact order rows per company.
 
-    HyperLogLog++ sketches merge map-side, so a company with a huge order
-    history needs no more memory than any other.
+    HyperLogLog sketches merge map-side, so a company with a huge order history
+    needs no more memory than any other, and one with few customers takes a few
+    bytes for each of them.
     """
     orders = Tables(spark, tables_dir).order_fact
     return (orders.where((F.col("company_key") > 0) & (F.col("customer_key") > 0))
             .groupBy("company_key")
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.approx_count_distinct("customer_key", 0.01).alias("customers")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", SKETCH_BITS)).alias("customers")))
 
 
 def ordered_lines(rows: DataFrame, header: str, order: list[str]) -> DataFrame:

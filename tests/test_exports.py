@@ -4,10 +4,12 @@ comma-separated order extract."""
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from clvforge.plans import export_jobs, rollup_jobs
 from clvforge.sources import european_csv as EC
+from clvforge.sources.tables import ORDER_FACT
 
 
 def _lines(spark, lines, name="f.csv"):
@@ -103,3 +105,16 @@ def test_order_extract_round_trip(spark, odd_dir, scratch):
             .join(t.company_dim.select("company_key", "company_name", "cvr"), "company_key")
             .select(*back.columns))
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_customer_sketches_take_room_by_their_customers(spark, tmp_path):
+    rows = spark.range(40_000).selectExpr("id as order_id", "1 as date_ordered_key", "id + 1 as customer_key",
+                                          "if(id < 20000, 1, id) as company_key", "0.0 as net_revenue", "0.0 as profit",
+                                          "timestamp'2024-01-01' as loaded_at")
+    rows.select(*[F.col(f.name).cast(f.dataType) for f in ORDER_FACT]).write.parquet(f"{tmp_path}/order_fact.parquet")
+    counts = export_jobs.company_customer_count_approx(spark, str(tmp_path))
+    found = {r.company_key: (r.rows, r.customers) for r in counts.collect()}
+    assert len(found) == 20_001 and found.pop(1) == (20_000, pytest.approx(20_000, rel=0.05))
+    assert set(found.values()) == {(1, 1)}
+    # Fixed registers for each company would be columns of the hash table.
+    assert "ObjectHashAggregate" in counts._jdf.queryExecution().executedPlan().toString()
