@@ -9,13 +9,16 @@ groups with few pairs; then nodes of a bucket that are still in different groups
 meet each other. Pairs count only if their exact Jaccard similarity reaches the
 threshold, and connected pairs form a component.
 
+Most bands meet no other node. A first step finds those that do from five bytes
+a band, and only nodes with such a band are shuffled with their shingles.
+
 With 16 bands of 5 hashes, a pair at a similarity of 0.8 meets with a
 probability of 0.998.
 """
 
 from __future__ import annotations
 
-import re
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,75 +26,168 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clvforge.llm.bits import among, bit_array
+from clvforge.llm.bits import among, bit_array, bits_for
 from clvforge.llm.ngram_join import overlap, set_hash
-from clvforge.llm.shingles import shingle_set, slices
+from clvforge.llm.shingles import STEP, mix, placed_words, slices, word_runs
 from clvforge.operators.names import connected_clusters
 from clvforge.session import written
 
 BANDS, ROWS = 16, 5
-FACTORS = np.array([xxhash.xxh3_64_intdigest(bytes([i])) | 1 for i in range(BANDS * ROWS)], dtype="u8")[:, None]
-BLOCK = 2048
-SENTENCE_END = re.compile(rb"(?<=[.!?])[ \t\v\f\r]+")
+FACTORS = np.array([xxhash.xxh3_64_intdigest(bytes([i])) | 1 for i in range(BANDS * ROWS)], dtype="u8")
+# Bands that are compared in one group, on average, and the least number of groups.
+GROUP, GROUPS = 1 << 22, 256
+
+
+class Sets(NamedTuple):
+    """Shingle sets of paragraphs and sentences, one after the other."""
+
+    text: np.ndarray
+    paragraph: np.ndarray
+    sentence: np.ndarray  # -1 for a whole paragraph
+    node: np.ndarray
+    edges: np.ndarray  # where each set starts in ``shingles``, and the end
+    shingles: np.ndarray
+
+    @property
+    def size(self) -> np.ndarray:
+        return np.diff(self.edges)
+
+
+def paragraph_sets(texts: list[bytes], words: int, min_words: int) -> Sets:
+    """The sets of all paragraphs with enough words, and of the sentences with
+    enough words where a paragraph has several."""
+    data = b"\n".join(texts)
+    each, starts, ends = placed_words(data)
+    each = mix(each)
+    raw = np.frombuffer(data, dtype="u1")
+    breaks = np.flatnonzero(raw == ord("\n"))
+    line = np.searchsorted(breaks, starts)
+    new_line = np.diff(line, prepend=-1) > 0
+    stop = np.isin(raw[ends - 1], list(b".!?"))
+    new_sentence = new_line | np.concatenate([[False], stop[:-1]])[:len(stop)]
+
+    lines, sentences = np.flatnonzero(new_line), np.flatnonzero(new_sentence)
+    first = np.searchsorted(sentences, lines)  # each line's first sentence
+    several = np.diff(first, append=len(sentences))
+    number = np.arange(len(sentences)) - np.repeat(first, several)
+    inner = np.repeat(several > 1, several)
+    begin = np.concatenate([lines, sentences[inner]])
+    length = np.concatenate([np.diff(lines, append=len(each)), np.diff(sentences, append=len(each))[inner]])
+    number = np.concatenate([np.full(len(lines), -1), number[inner]])
+    enough = length >= max(min_words, 1)
+    begin, length, number = begin[enough], length[enough], number[enough]
+
+    count = np.maximum(length - words + 1, 1)
+    edges = np.concatenate([[0], np.cumsum(count)])
+    at = np.repeat(begin - edges[:-1], count) + np.arange(edges[-1])
+    shingles = np.empty(edges[-1], dtype="u8")
+    for n in range(min(min_words, words), words + 1):  # fewer words than a shingle has are one shingle
+        chosen = np.repeat(np.minimum(length, words) == n, count)
+        shingles[chosen] = word_runs(each, n)[at[chosen]]
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        shingles[a:b].sort()
+    distinct = np.ones(len(shingles), dtype=bool)
+    distinct[1:] = shingles[1:] != shingles[:-1]
+    distinct[edges[:-1]] = True
+    edges = np.concatenate([[0], np.cumsum(distinct)])[edges]
+    shingles = shingles[distinct]
+    node = np.fromiter((set_hash(shingles[a:b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())), "i8", len(begin))
+
+    text_starts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
+    text = np.searchsorted(text_starts, starts[begin], side="right") - 1
+    return Sets(text, line[begin] - np.searchsorted(breaks, text_starts)[text], number, node, edges, shingles)
+
+
+def different(sets: Sets, percent: int) -> Sets:
+    """Each node once, without those too small to be similar to any other."""
+    _, first = np.unique(sets.node, return_index=True)
+    size = sets.size[first]
+    first = first[100 * size >= percent * (size + 1)]
+    count = sets.size[first]
+    edges = np.concatenate([[0], np.cumsum(count)])
+    at = np.repeat(sets.edges[first] - edges[:-1], count) + np.arange(edges[-1])
+    return Sets(sets.text[first], sets.paragraph[first], sets.sentence[first], sets.node[first], edges, sets.shingles[at])
+
+
+def band_hashes(sets: Sets) -> np.ndarray:
+    """One hash per set and band of the minimum hashes of the set."""
+    out = np.empty((len(sets.node), BANDS), dtype="u8")
+    if len(out):
+        for band in range(BANDS):
+            found = np.full(len(out), band, dtype="u8")
+            for factor in FACTORS[band * ROWS:(band + 1) * ROWS]:
+                found = mix(found * STEP + np.minimum.reduceat(sets.shingles * factor, sets.edges[:-1]))
+            out[:, band] = found
+    return out
 
 
-def band_hashes(shingles: np.ndarray) -> np.ndarray:
-    """One hash per band of the minimum hashes of a set."""
-    least = np.full(len(FACTORS), 2**64 - 1, dtype="u8")
-    for at in range(0, len(shingles), BLOCK):
-        least = np.minimum(least, (shingles[at:at + BLOCK] * FACTORS).min(axis=1))
-    least = least.reshape(BANDS, ROWS)
-    return np.array([xxhash.xxh3_64_intdigest(band.tobytes(), seed=i) for i, band in enumerate(least)], "u8").view("i8")
+def members(texts: DataFrame, words: int, min_words: int) -> DataFrame:
+    """One row per paragraph or sentence: document, numbers, node and set size."""
 
+    def run(batches):
+        for batch in slices(batches):
+            sets = paragraph_sets(batch.column("text").to_pylist(), words, min_words)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(sets.text)), pa.array(sets.paragraph),
+                 pa.array(sets.sentence, mask=sets.sentence < 0), pa.array(sets.node), pa.array(sets.size)],
+                names=["id", "paragraph", "sentence", "node", "n"])
 
-def paragraph_sets(text: bytes, words: int, min_words: int):
-    """``(number, sentence, shingle set)`` of the paragraphs with enough words,
-    where ``sentence`` is None, and of their sentences with enough words."""
-    for number, line in enumerate(text.split(b"\n")):
-        sentences = SENTENCE_END.split(line.strip())
-        for k, part in [(None, line), *(enumerate(sentences) if len(sentences) > 1 else ())]:
-            if len(part) >= 2 * min_words - 1 and len(part.split()) >= min_words:
-                yield number, k, shingle_set(part, words)
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(run, f"id {kind}, paragraph long, sentence long, node long, n long")
 
 
-def members(texts: DataFrame, words: int, min_words: int) -> DataFrame:
-    """One row per paragraph or sentence: document, numbers, node, set size and bands."""
+def packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Binary values that hold the numbers between two edges each."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * values.itemsize).astype("i4")),
+                                                               pa.py_buffer(values)])
+
+
+def met_bands(texts: DataFrame, words: int, min_words: int, percent: int, groups: int) -> DataFrame:
+    """``value``: the lower half of each band hash that different nodes have.
+
+    The upper half deals the bands to groups. A byte that depends on node and
+    band tells copies of a node from other nodes."""
 
     def run(batches):
         for batch in slices(batches):
-            row, number, sentence, node, size, bands = [], [], [], [], [], []
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                for k, part, found in paragraph_sets(text, words, min_words):
-                    row.append(i)
-                    number.append(k)
-                    sentence.append(part)
-                    node.append(set_hash(found))
-                    size.append(len(found))
-                    bands.append(band_hashes(found))
+            sets = different(paragraph_sets(batch.column("text").to_pylist(), words, min_words), percent)
+            bands = band_hashes(sets)
+            mark = (mix(bands ^ sets.node.view("u8")[:, None]) >> np.uint64(56)).astype("u1").ravel()
+            bands = bands.ravel()
+            group = (bands >> np.uint64(32)) % np.uint64(groups)
+            order = np.argsort(group, kind="stable")
+            edges = np.searchsorted(group[order], np.arange(groups + 1, dtype="u8"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row, pa.int64())), pa.array(number, pa.int64()),
-                 pa.array(sentence, pa.int64()), pa.array(node, pa.int64()), pa.array(size, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["id", "paragraph", "sentence", "node", "n", "bands"])
+                [pa.array(np.arange(groups)), packed(bands[order].astype("u4"), edges), packed(mark[order], edges)],
+                names=["group", "bands", "marks"])
 
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, paragraph long, sentence long, node long, n long, bands array<long>")
+    def compare(table: pa.Table) -> pa.Table:
+        bands, marks = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("bands", "u4"), ("marks", "u1")))
+        found = np.unique(bands.astype("u8") << np.uint64(8) | marks) >> np.uint64(8)
+        return pa.table({"value": np.unique(found[1:][found[1:] == found[:-1]]).view("i8")})
+
+    return (texts.mapInArrow(run, "group long, bands binary, marks binary").groupBy("group")
+            .applyInArrow(compare, "value long"))
 
 
-def sets_of(texts: DataFrame, nodes: DataFrame, words: int, min_words: int) -> DataFrame:
-    """``(node, shingles)`` for the given nodes, from the texts."""
-    sent = texts.sparkSession.sparkContext.broadcast(bit_array(nodes.select(F.col("node").alias("value"))))
+def meeting_sets(texts: DataFrame, words: int, min_words: int, percent: int, met: np.ndarray) -> DataFrame:
+    """``(node, n, shingles, buckets)`` of the nodes with a band among ``met``."""
+    sent = texts.sparkSession.sparkContext.broadcast(met)
 
     def run(batches):
         for batch in slices(batches):
-            found = {set_hash(s): s.tobytes() for text in batch.column("text").to_pylist()
-                     for *_, s in paragraph_sets(text, words, min_words)}
-            node = np.fromiter(found, "i8", len(found))
-            wanted = node[among(node, sent.value)]
-            yield pa.RecordBatch.from_arrays([pa.array(wanted), pa.array([found[x] for x in wanted.tolist()], pa.binary())],
-                                             names=["node", "shingles"])
+            sets = different(paragraph_sets(batch.column("text").to_pylist(), words, min_words), percent)
+            bands = band_hashes(sets)
+            chosen = among(bands, sent.value)
+            some = np.flatnonzero(chosen.any(axis=1))
+            ends = np.concatenate([[0], np.cumsum(chosen.sum(axis=1)[some])]).astype("i4")
+            shingles = [sets.shingles[a:b].tobytes() for a, b in zip(sets.edges[some].tolist(), sets.edges[some + 1].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(sets.node[some]), pa.array(sets.size[some]), pa.array(shingles, pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(bands[chosen].view("i8")))],
+                names=["node", "n", "shingles", "buckets"])
 
-    return (texts.mapInArrow(run, "node long, shingles binary").join(nodes, "node", "left_semi")
-            .dropDuplicates(["node"]))
+    return (texts.mapInArrow(run, "node long, n long, shingles binary, buckets array<long>").dropDuplicates(["node"]))
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -118,17 +214,15 @@ def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80, min_
     texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
              .where("id is not null and text is not null"))
     found = written(members(texts, words, min_words), "paragraphs")
-    buckets = found.groupBy("node").agg(F.first("n").alias("n"), F.first("bands").alias("bands")).select(
-        "node", "n", F.explode("bands").alias("bucket"))
-    buckets = written(buckets, "paragraph-bands")
+    met = written(met_bands(texts, words, min_words, percent, max(GROUPS, found.count() * BANDS // GROUP)), "paragraph-bands")
+    sets = written(meeting_sets(texts, words, min_words, percent, bit_array(met, bits_for(met.count()))), "paragraph-sets")
+    buckets = sets.select("node", "n", F.explode("buckets").alias("bucket"))
     meeting = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = written(buckets.join(meeting.select("bucket", "low"), "bucket"), "paragraph-buckets")
-    nodes = written(shared.select("node").distinct(), "paragraph-nodes")
-    sets = written(sets_of(texts, nodes, words, min_words), "paragraph-sets")
 
     near = shared.where("low < node").select(F.col("low").alias("name_a"), F.col("node").alias("name_b")).distinct()
     links = written(similar(near, sets, percent), "paragraph-links")
-    names = nodes.withColumnRenamed("node", "name")
+    names = sets.select(F.col("node").alias("name"))
     groups = written(connected_clusters(names, links).select(F.col("name").alias("node"), "cluster"), "paragraph-groups")
 
     marked = shared.select("bucket", "node", "n").join(groups, "node")
@@ -139,13 +233,13 @@ def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80, min_
               .where(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
               .select(F.col("node").alias("name_a"), F.col("other_node").alias("name_b")).distinct())
     links = links.unionByName(written(similar(across, sets, percent), "paragraph-links"))
-    groups = connected_clusters(names, links).select(F.col("name").alias("node"), "cluster")
-
-    each = (found.select("id", "paragraph", "sentence", "node").join(groups, "node", "left")
-            .withColumn("cluster", F.coalesce("cluster", "node")))
-    each = written(each, "paragraph-members")
-    first = (each.groupBy("cluster").agg(F.min(F.struct("id", "paragraph", "sentence")).alias("first"), F.max("id").alias("last"))
-             .where("first.id < last"))
-    return (each.join(first, "cluster")
+    groups = connected_clusters(names, links).where("size > 1").select(F.col("name").alias("node"), "cluster")
+
+    place = F.struct("id", "paragraph", "sentence")
+    each = found.groupBy("node").agg(F.min(place).alias("first"), F.max("id").alias("last"))
+    each = written(each.join(groups, "node", "left").where("cluster is not null or first.id < last")
+                   .withColumn("cluster", F.coalesce("cluster", "node")), "paragraph-members")
+    first = each.groupBy("cluster").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first.id < last")
+    return (found.join(each.select("node", "cluster").join(first, "cluster"), "node")
             .select(F.col("id").alias(id_col), "paragraph", "sentence", F.col("first.id").alias("component_id"),
-                    (~F.struct("id", "paragraph", "sentence").eqNullSafe(F.col("first"))).alias("repeated")))
+                    (~place.eqNullSafe(F.col("first"))).alias("repeated")))

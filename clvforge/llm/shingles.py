@@ -29,6 +29,11 @@ VALUES = np.array([xxhash.xxh3_64_intdigest(bytes([b])) | 1 for b in range(256)]
 def word_hashes(text: bytes) -> np.ndarray:
     """A hash per word. Words are separated by ASCII white space and compared
     with A-Z lower-cased."""
+    return placed_words(text)[0]
+
+
+def placed_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, the first byte and the end of every word."""
     data = np.frombuffer(text.lower(), dtype="u1")  # for bytes, this is ASCII alone
     blank = np.concatenate([[True], BLANK[data], [True]])
     edges = np.flatnonzero(blank[1:] != blank[:-1])
@@ -49,7 +54,7 @@ def word_hashes(text: bytes) -> np.ndarray:
         begin = starts[at:stop] - first
         out[at:stop] = (sums[ends[at:stop] - first] - sums[begin]) * INVERSES[begin]
         at = stop
-    return out
+    return out, starts, ends
 
 
 def slices(batches, rows: int = 1000):
@@ -63,6 +68,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def word_runs(each: np.ndarray, n: int) -> np.ndarray:
+    """A hash of every run of ``n`` consecutive words, from the words' hashes."""
+    rows = max(len(each) - n + 1, 0)
+    out = np.full(rows, n, dtype="u8")
+    for i in range(n):
+        out *= STEP
+        out += each[i:i + rows]
+    return mix(out)
+
+
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``words`` consecutive words.
 
@@ -72,11 +87,6 @@ def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     n = min(words, len(each))
     if not n:
         return each
-    rows = len(each) - n + 1
-    out = np.full(rows, n, dtype="u8")
-    for i in range(n):
-        out *= STEP
-        out += each[i:i + rows]
-    out = mix(out)
+    out = word_runs(each, n)
     out.sort()
     return out[np.concatenate([[True], out[1:] != out[:-1]])]

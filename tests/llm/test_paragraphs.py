@@ -1,7 +1,9 @@
 """Repeated paragraphs against a comparison of all pairs."""
 
+import os
 import random
 
+from clvforge.llm import paragraphs
 from clvforge.llm.paragraphs import repeated_paragraphs
 
 
@@ -58,3 +60,13 @@ def test_finds_a_passage_inside_longer_paragraphs(spark):
 
 def test_empty_table(spark):
     assert repeated_paragraphs(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_paragraphs_without_a_partner_are_kept_short(spark, monkeypatch):
+    tables, write = [], paragraphs.written
+    monkeypatch.setattr(paragraphs, "written", lambda *given: tables.append(write(*given)) or tables[-1])
+    rng = random.Random(8)
+    rows = [(i, "\n".join(" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=30)) for _ in range(100))) for i in range(200)]
+    assert repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect() == []
+    files = [f.removeprefix("file://") for table in tables for f in table.inputFiles()]
+    assert sum(map(os.path.getsize, files)) < sum(len(text) for _, text in rows)
