@@ -14,9 +14,9 @@ FILTER_BITS = 27
 
 
 def bits_for(count: int) -> int:
-    """The size, as a power of two, at which about a sixteenth of other values
-    are found too. At most half a gigabyte."""
-    return min(max(FILTER_BITS, (16 * count).bit_length() - 1), 32)
+    """The size, as a power of two, at which few other values are found too.
+    At most 128 MB, so that the driver and every task can hold it."""
+    return min(max(FILTER_BITS, (16 * count).bit_length()), 30)
 
 
 def bit_array(values: DataFrame, size: int = FILTER_BITS) -> np.ndarray:

@@ -10,7 +10,8 @@ meet each other. Pairs count only if their exact Jaccard similarity reaches the
 threshold, and connected pairs form a component.
 
 Most bands meet no other node. A first step finds those that do from five bytes
-a band, and only nodes with such a band are shuffled with their shingles.
+a band, and only nodes with such a band are shuffled with their shingles. For
+each node, both steps use the paragraphs of one document that holds it.
 
 With 16 bands of 5 hashes, a pair at a similarity of 0.8 meets with a
 probability of 0.998.
@@ -21,13 +22,15 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from clvforge.llm.bits import among, bit_array, bits_for
-from clvforge.llm.ngram_join import overlap, set_hash
+from clvforge.llm.ngram_join import set_hash
 from clvforge.llm.shingles import STEP, mix, placed_words, slices, word_runs
 from clvforge.operators.names import connected_clusters
 from clvforge.session import written
@@ -36,6 +39,7 @@ BANDS, ROWS = 16, 5
 FACTORS = np.array([xxhash.xxh3_64_intdigest(bytes([i])) | 1 for i in range(BANDS * ROWS)], dtype="u8")
 # Bands that are compared in one group, on average, and the least number of groups.
 GROUP, GROUPS = 1 << 22, 256
+WIDTH = 5
 
 
 class Sets(NamedTuple):
@@ -98,9 +102,13 @@ def paragraph_sets(texts: list[bytes], words: int, min_words: int) -> Sets:
     return Sets(text, line[begin] - np.searchsorted(breaks, text_starts)[text], number, node, edges, shingles)
 
 
-def different(sets: Sets, percent: int) -> Sets:
-    """Each node once, without those too small to be similar to any other."""
-    _, first = np.unique(sets.node, return_index=True)
+def different(batch: pa.RecordBatch, words: int, min_words: int, percent: int, holders: np.ndarray) -> Sets:
+    """The sets of the nodes whose holder is in the batch, each once, without
+    those too small to be similar to any other."""
+    sets = paragraph_sets(batch.column("text").to_pylist(), words, min_words)
+    held = np.flatnonzero(among(sets.node ^ batch.column("key").to_numpy()[sets.text], holders))
+    _, first = np.unique(sets.node[held], return_index=True)
+    first = held[first]
     size = sets.size[first]
     first = first[100 * size >= percent * (size + 1)]
     count = sets.size[first]
@@ -142,7 +150,7 @@ def packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
                                                                pa.py_buffer(values)])
 
 
-def met_bands(texts: DataFrame, words: int, min_words: int, percent: int, groups: int) -> DataFrame:
+def met_bands(texts: DataFrame, words: int, min_words: int, percent: int, holders, groups: int) -> DataFrame:
     """``value``: the lower half of each band hash that different nodes have.
 
     The upper half deals the bands to groups. A byte that depends on node and
@@ -150,7 +158,7 @@ def met_bands(texts: DataFrame, words: int, min_words: int, percent: int, groups
 
     def run(batches):
         for batch in slices(batches):
-            sets = different(paragraph_sets(batch.column("text").to_pylist(), words, min_words), percent)
+            sets = different(batch, words, min_words, percent, holders.value)
             bands = band_hashes(sets)
             mark = (mix(bands ^ sets.node.view("u8")[:, None]) >> np.uint64(56)).astype("u1").ravel()
             bands = bands.ravel()
@@ -170,31 +178,51 @@ def met_bands(texts: DataFrame, words: int, min_words: int, percent: int, groups
             .applyInArrow(compare, "value long"))
 
 
-def meeting_sets(texts: DataFrame, words: int, min_words: int, percent: int, met: np.ndarray) -> DataFrame:
-    """``(node, n, shingles, buckets)`` of the nodes with a band among ``met``."""
+def meeting_sets(texts: DataFrame, words: int, min_words: int, percent: int, holders, met: np.ndarray) -> DataFrame:
+    """``(node, n, shingles, buckets)`` of the nodes with a band among ``met``.
+    Some nodes may come more than once."""
     sent = texts.sparkSession.sparkContext.broadcast(met)
 
     def run(batches):
         for batch in slices(batches):
-            sets = different(paragraph_sets(batch.column("text").to_pylist(), words, min_words), percent)
+            sets = different(batch, words, min_words, percent, holders.value)
             bands = band_hashes(sets)
             chosen = among(bands, sent.value)
             some = np.flatnonzero(chosen.any(axis=1))
             ends = np.concatenate([[0], np.cumsum(chosen.sum(axis=1)[some])]).astype("i4")
-            shingles = [sets.shingles[a:b].tobytes() for a, b in zip(sets.edges[some].tolist(), sets.edges[some + 1].tolist())]
+            shingles = [packed_set(sets.shingles[a:b]) for a, b in zip(sets.edges[some].tolist(), sets.edges[some + 1].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(sets.node[some]), pa.array(sets.size[some]), pa.array(shingles, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(bands[chosen].view("i8")))],
                 names=["node", "n", "shingles", "buckets"])
 
-    return (texts.mapInArrow(run, "node long, n long, shingles binary, buckets array<long>").dropDuplicates(["node"]))
+    return texts.mapInArrow(run, "node long, n long, shingles binary, buckets array<long>")
+
+
+def packed_set(shingles: np.ndarray) -> bytes:
+    """The upper five bytes of each shingle, enough to compare two sets."""
+    return (shingles >> np.uint64(24)).view("u1").reshape(-1, 8)[:, :WIDTH].tobytes()
+
+
+def unpacked_set(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // WIDTH, 8), dtype="u1")
+    out[:, :WIDTH] = np.frombuffer(data, dtype="u1").reshape(-1, WIDTH)
+    return out.view("u8").ravel()
+
+
+@F.pandas_udf(LongType())
+def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
+    """The number of shingles that two sets have in common."""
+    both = [np.sort(unpacked_set(x + y)) for x, y in zip(a, b)]
+    return pd.Series([np.count_nonzero(s[1:] == s[:-1]) for s in both], dtype="int64")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``name_a``, ``name_b``) that reach the threshold."""
+    sets = sets.select("node", "shingles").dropDuplicates(["node"])
     for name in ("name_a", "name_b"):
         pairs = pairs.join(sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}")), name)
-    both = F.octet_length("set_name_a") / 8 + F.octet_length("set_name_b") / 8
+    both = (F.octet_length("set_name_a") + F.octet_length("set_name_b")) / WIDTH
     return (pairs.withColumn("n", overlap("set_name_a", "set_name_b"))
             .where(100 * F.col("n") >= percent * (both - F.col("n"))).select("name_a", "name_b"))
 
@@ -211,11 +239,17 @@ def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80, min_
     paragraph of a component alone, so removing the others leaves one of each.
     Rows without a text or an id take no part. Words are compared with A-Z
     lower-cased."""
+    spark = docs.sparkSession
     texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-             .where("id is not null and text is not null"))
+             .where("id is not null and text is not null").withColumn("key", F.xxhash64("id")))
     found = written(members(texts, words, min_words), "paragraphs")
-    met = written(met_bands(texts, words, min_words, percent, max(GROUPS, found.count() * BANDS // GROUP)), "paragraph-bands")
-    sets = written(meeting_sets(texts, words, min_words, percent, bit_array(met, bits_for(met.count()))), "paragraph-sets")
+    place = F.struct("id", "paragraph", "sentence")
+    each = written(found.groupBy("node").agg(F.min(place).alias("first"), F.max("id").alias("last"), F.min(F.xxhash64("id")).alias("key")),
+                   "paragraph-nodes")
+    count = each.count()
+    holders = spark.sparkContext.broadcast(bit_array(each.select(F.col("node").bitwiseXOR(F.col("key")).alias("value")), bits_for(count)))
+    met = written(met_bands(texts, words, min_words, percent, holders, max(GROUPS, count * BANDS // GROUP)), "paragraph-bands")
+    sets = written(meeting_sets(texts, words, min_words, percent, holders, bit_array(met, bits_for(met.count()))), "paragraph-sets")
     buckets = sets.select("node", "n", F.explode("buckets").alias("bucket"))
     meeting = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = written(buckets.join(meeting.select("bucket", "low"), "bucket"), "paragraph-buckets")
@@ -227,7 +261,7 @@ def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80, min_
 
     marked = shared.select("bucket", "node", "n").join(groups, "node")
     apart = marked.groupBy("bucket").agg(F.min("cluster").alias("c1"), F.max("cluster").alias("c2")).where("c1 < c2")
-    marked = written(marked.join(apart.select("bucket"), "bucket"), "paragraph-open")
+    marked = written(marked.join(apart.select("bucket"), "bucket").distinct(), "paragraph-open")
     other = marked.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "cluster")))
     across = (marked.join(other, "bucket").where("node < other_node and cluster != other_cluster")
               .where(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
@@ -235,8 +269,6 @@ def repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80, min_
     links = links.unionByName(written(similar(across, sets, percent), "paragraph-links"))
     groups = connected_clusters(names, links).where("size > 1").select(F.col("name").alias("node"), "cluster")
 
-    place = F.struct("id", "paragraph", "sentence")
-    each = found.groupBy("node").agg(F.min(place).alias("first"), F.max("id").alias("last"))
     each = written(each.join(groups, "node", "left").where("cluster is not null or first.id < last")
                    .withColumn("cluster", F.coalesce("cluster", "node")), "paragraph-members")
     first = each.groupBy("cluster").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first.id < last")
