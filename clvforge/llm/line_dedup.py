@@ -1,7 +1,7 @@
 """Removal of lines that many documents share (menus, licences, disclaimers).
 
 Lines are compared by key: white space stripped at both ends, A-Z lower-cased.
-Counting sends one row per distinct line and Arrow batch. The lines found in
+Counting sends one row per distinct line of a thousand texts. The lines found in
 enough documents then form an index of shards, each a minimal perfect hash
 over its lines with an array of fingerprints and one of document counts.
 Documents look their lines up in these arrays, so texts are never shuffled or
@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clvforge.llm.shingles import slices
 from clvforge.session import written
 
 BLANK = b" \t\n\v\f\r"
@@ -119,7 +120,7 @@ def frequent_lines(docs: DataFrame, min_docs: int, min_chars: int, text_col: str
     that at least ``min_docs`` documents hold."""
 
     def count(batches):
-        for batch in batches:
+        for batch in slices(batches):
             seen: Counter[bytes] = Counter()
             for text in batch.column(0).to_pylist():
                 seen.update({line_key(line) for line in (text or b"").split(b"\n")})
@@ -155,7 +156,7 @@ def _drop_pass(docs: DataFrame, shards: int, rows: list, min_chars: int) -> Data
 
     def drop(batches):
         index = LineIndex(shards, sent.value)
-        for batch in batches:
+        for batch in slices(batches):
             texts = [(t or b"").split(b"\n") for t in batch.column("text").to_pylist()]
             keys = [line_key(line) for lines in texts for line in lines]
             long = np.fromiter((len(k) >= min_chars and (min_chars < 2 or len(k.decode()) >= min_chars)

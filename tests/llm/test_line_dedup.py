@@ -1,9 +1,11 @@
 """Line removal against a direct count, and the perfect hash by itself."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from clvforge.llm import line_dedup
 from clvforge.llm.line_dedup import PerfectHash, drop_frequent_lines, hashes
@@ -52,3 +54,31 @@ def test_several_shards_and_passes(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "SHARD_LINES", 2)
     monkeypatch.setattr(line_dedup, "PASS_BYTES", 17 * 4)
     check(spark, odd_texts())
+
+
+def test_memory_follows_few_texts_of_a_batch(spark):
+    """A batch may hold thousands of texts; only some are cut into lines at a time."""
+    class Docs:
+        sparkSession, schema = spark, None
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            self.run = run
+            return self
+
+        def groupBy(self, *columns):
+            return spark.createDataFrame([], "h1 long, h2 long, docs long").groupBy("h1", "h2")
+
+    texts = ["\n".join(f"text {i} line {j}" for j in range(50)).encode() for i in range(10_000)]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts), "n_dropped": pa.array([0] * len(texts), pa.int64())})
+    for job in (lambda docs: line_dedup._drop_pass(docs, 1, [], 1), lambda docs: line_dedup.frequent_lines(docs, 2, 1)):
+        docs = Docs()
+        job(docs)
+        tracemalloc.start()
+        rows = sum(len(out) for out in docs.run([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows >= len(texts)
+        assert peak < 3 * batch.nbytes
