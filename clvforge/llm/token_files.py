@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +37,12 @@ START = slice(8, 32)
 HEADER = slice(32, 64)
 BLOCK = 64  # bytes of upper bits per stored rank
 FILE_IDS = 1 << 24
-# Ids per Arrow batch when files are read back, characters encoded together, and
-# words remembered by a Python process.
+# Ids per Arrow batch when files are read back, and characters encoded together.
 BATCH_IDS = 1 << 20
 PART_CHARS = 1 << 20
-WORDS_ENCODED = 2000
-MEMO_WORDS = 600_000
-MARKS = set(".,;:!?")
+# Kinds of characters, of which those up to CHARACTERS are told apart.
+SPACE, LETTER, DIGIT, OTHER, UNSURE = range(5)
+CHARACTERS = 0x20000
 
 BITS = (np.arange(256)[:, None] >> np.arange(8)) & 1
 # The place of the n-th set bit of every byte.
@@ -138,40 +139,64 @@ def file_bytes(doc_ids: list[int | None], documents: list[bytes], width: int) ->
 
 
 def splits_plainly(spec: dict) -> bool:
-    """Whether a tokenizer drops case and white space and then encodes runs of
-    letters, digits and other characters one by one.
-
-    Its ids for a text are then those for the parts between blanks, one after
-    the other, and a final mark can be encoded apart from the letters before it."""
-    first = ((spec["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0]
-    runs = [p for p in first.get("pattern", {}).get("Regex", "").split("|") if not re.fullmatch("'[a-z]+", p)]
-    apart = (first.get("type"), first.get("behavior"), first.get("invert")) == ("Split", "Removed", True)
-    steps = [dict(s) for s in (spec["normalizer"] or {}).get("normalizers", [])]
+    """Whether a tokenizer drops case and white space and then merges the bytes
+    of runs of letters, single digits and runs of other characters."""
+    split, *rest = (spec["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
+    steps = [{k: v for k, v in s.items() if k != "trim_offsets"} for s in rest]
+    apart = (split.get("type"), split.get("behavior"), split.get("invert")) == ("Split", "Removed", True)
+    runs = split.get("pattern", {}).get("Regex", "").split("|")[len(endings(spec)):]
     spaced = {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}
-    added = any(re.search(r"^[\w\W]$|\s|^\w", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"]
-                for t in spec["added_tokens"])
-    return (apart and runs == [r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"] and steps == [{"type": "NFC"}, spaced, {"type": "Lowercase"}]
-            and not (added or spec["post_processor"] or spec["truncation"] or spec["padding"]))
+    return (apart and runs == [r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"]
+            and steps == [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]
+            and (spec["normalizer"] or {}).get("normalizers") == [{"type": "NFC"}, spaced, {"type": "Lowercase"}]
+            and not (any(t["normalized"] for t in spec["added_tokens"]) or spec["post_processor"] or spec["truncation"] or spec["padding"]))
 
 
-def letters_and_mark(word: str) -> tuple[str, str]:
-    """A word of plain letters in lower case, and a mark at its end; any other
-    word as it is."""
-    letters = word[:-1] if word[-1:] in MARKS else word
-    return (letters.lower(), word[len(letters):]) if letters.isascii() and letters.isalpha() else (word, "")
+def endings(spec: dict) -> list[str]:
+    """Letters that stay with an apostrophe before them, such as the s of 's."""
+    first = ((spec["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0].get("pattern", {}).get("Regex", "")
+    return [p[1:] for p in takewhile(re.compile("'[a-z]+").fullmatch, first.split("|"))]
+
+
+def kind_of(char: str) -> int:
+    """SPACE, LETTER, DIGIT or OTHER where all versions of Unicode agree and the
+    character neither joins with one before it nor changes its length in lower case."""
+    if char in " \t\n\v\f\r":
+        return SPACE
+    now, before = unicodedata.category(char), unicodedata.ucd_3_2_0.category(char)
+    if (len(char.lower()) > 1 or "\u1100" <= char <= "\u11ff" or now == "Cs" or not unicodedata.is_normalized("NFC", char)
+            or now[0] not in "LNPS"):
+        return UNSURE
+    if now[0] in "LN":
+        return UNSURE if before[0] != now[0] else LETTER if now[0] == "L" else DIGIT
+    return OTHER if before == "Cn" or before[0] in "PS" else UNSURE
+
+
+@lru_cache(maxsize=1)
+def characters() -> tuple[np.ndarray, np.ndarray]:
+    """The kind and the lower case of every character; the last entry is for those beyond."""
+    chars = [chr(i) for i in range(CHARACTERS)]
+    kinds = np.array([*map(kind_of, chars), UNSURE], dtype="u1")
+    return kinds, np.array([ord(c.lower()) if k != UNSURE else 0 for c, k in zip(chars, kinds)] + [0], dtype="<u4")
 
 
 class PlainWords:
-    """Ids of words of the letters a to z, from the same vocabulary by ``tiktoken``,
-    which is several times faster. A zero byte stands for the end of a word."""
-
-    def __init__(self, model: dict):
-        tokens = {t.removesuffix(model["end_of_word_suffix"]) + "\0" * t.endswith(model["end_of_word_suffix"]): i
-                  for t, i in model["vocab"].items()}
-        ranks = {t.encode(): i for t, i in tokens.items() if re.fullmatch("[a-z]+\0?", t)}
-        self.ends = np.zeros(max(tokens.values()) + 2, dtype=bool)
+    """Token ids from the same vocabulary by ``tiktoken``, which is several times
+    faster. A zero byte stands for the end of a word."""
+
+    def __init__(self, spec: dict):
+        model, suffix = spec["model"], spec["model"]["end_of_word_suffix"]
+        printed = [*range(33, 127), *range(161, 173), *range(174, 256)]  # as themselves; the other bytes from 256 on
+        others = [b for b in range(256) if b not in printed]
+        to_byte = {b: b for b in printed} | {256 + i: b for i, b in enumerate(others)}
+        special = {t["content"] for t in spec["added_tokens"]}
+        tokens = {t.removesuffix(suffix).translate(to_byte).encode("latin-1") + b"\0" * t.endswith(suffix): i
+                  for t, i in model["vocab"].items() if t not in special}
+        ranks = {t: i for t, i in tokens.items() if 0 not in t[:-1] and t != b"\0"}
+        self.endings = [np.array([*map(ord, e)]) for e in endings(spec)]
+        self.ends = np.zeros(max(ranks.values()) + 2, dtype=bool)
         self.ends[[i for t, i in ranks.items() if t.endswith(b"\0")]] = True
-        self.encoding = tiktoken.Encoding("plain-words", pat_str=r"[a-z]+\x00", special_tokens={},
+        self.encoding = tiktoken.Encoding("plain-words", pat_str=r"[^\x00]+\x00", special_tokens={},
                                           mergeable_ranks=ranks | {b"\0": len(self.ends) - 1})
 
     @staticmethod
@@ -182,59 +207,71 @@ class PlainWords:
         return bool(model["end_of_word_suffix"] and made == sorted(set(made)) and made[0] >= 512
                     and not (model["dropout"] or model["ignore_merges"]))
 
-    def encode(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
-        """All ids, and where each word's end."""
-        ids = self.encoding.encode_to_numpy("\0".join(words) + "\0")
-        return ids, (np.flatnonzero(self.ends[ids]) + 1).tolist()
+    def _words(self, chars: np.ndarray, kinds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """All words with their zero byte, and how many end before each character."""
+        ends = np.append(kinds[1:] != kinds[:-1], True) | (kinds == DIGIT)
+        quotes = np.flatnonzero((chars == ord("'")) & ends & (np.append(SPACE, kinds[:-1]) != OTHER))
+        for ending in self.endings:
+            after = quotes[:, None] + np.arange(1, len(ending) + 1)
+            own = (chars[np.minimum(after, len(chars) - 1)] == ending).all(axis=1)
+            ends[quotes[own]], ends[quotes[own] + len(ending)] = False, True
+            quotes = quotes[~own]
+        ends &= kinds != SPACE
+        before = np.cumsum(ends) - ends
+        own = np.flatnonzero(kinds != SPACE)
+        out = np.zeros(len(own) + int(ends.sum()), dtype="<u4")
+        out[np.arange(len(own)) + before[own]] = chars[own]
+        data = out.tobytes().decode("utf-32-le").encode()
+        edges = np.append(0, np.flatnonzero(np.frombuffer(data, "u1") == 0) + 1).astype("i4")
+        return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]), before
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids, where each text's begin and end, and which texts have
+        characters that only the other library is sure to read alike."""
+        kinds, lower = characters()
+        chars = np.minimum(np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), "<u4"), CHARACTERS)
+        starts = np.cumsum([0] + [len(t) + 1 for t in texts])
+        found = kinds[chars]
+        unsure = np.zeros(len(texts), dtype=bool)
+        unsure[np.searchsorted(starts, np.flatnonzero(found == UNSURE), side="right") - 1] = True
+        found[found == UNSURE] = SPACE
+        words, before = self._words(lower[chars], found)
+        words = words.dictionary_encode()
+        # Every different word is encoded once.
+        ids = self.encoding.encode_to_numpy(b"".join(words.dictionary.to_pylist()).decode())
+        edges = np.append(0, np.flatnonzero(self.ends[ids]) + 1)
+        at = words.indices.to_numpy()
+        size = np.diff(edges)[at]
+        total = np.append(0, np.cumsum(size))
+        ids = ids[np.repeat(edges[at] - total[:-1], size) + np.arange(total[-1])]
+        return ids, total[np.append(before, len(at))[starts]], unsure
 
 
 class WordIds:
-    """Token ids of texts as bytes. Where blanks split texts, words are encoded
-    when they are first met, many at a time, and remembered."""
+    """Token ids of texts as bytes."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         spec = json.loads(definition)
-        self.by_word = splits_plainly(spec)
-        self.plain = PlainWords(spec["model"]) if self.by_word and PlainWords.fits(spec["model"]) else None
+        self.plain = PlainWords(spec) if splits_plainly(spec) and PlainWords.fits(spec["model"]) else None
+        self.special = [t["content"] for t in spec["added_tokens"]]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        if self.plain:
-            letters = [w for w in words if w.isascii() and w.isalpha() and w.islower()]
-            if letters:
-                ids, ends = self.plain.encode(letters)
-                ids = ids.astype(f"<u{self.width}").tobytes()
-                self.known.update(zip(letters, [ids[a * self.width:b * self.width] for a, b in zip([0, *ends], ends)]))
-            words = [w for w in words if w not in self.known]
-        parts = [words[i:i + WORDS_ENCODED] for i in range(0, len(words), WORDS_ENCODED)]
-        for part, found in zip(parts, self.tokenizer.encode_batch([" ".join(p) for p in parts], add_special_tokens=False)):
-            starts = np.cumsum([0] + [len(w) + 1 for w in part])
-            first = np.fromiter((start for start, _ in found.offsets), "i8", len(found))
-            cuts = (np.searchsorted(first, starts) * self.width).tolist()
-            ids = np.array(found.ids, dtype=f"<u{self.width}").tobytes()
-            self.known.update(zip(part, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
 
     def of_texts(self, texts: list[str]) -> list[bytes]:
-        if not self.by_word:
-            return [np.array(e.ids, dtype=f"<u{self.width}").tobytes()
-                    for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        cut = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        words = set().union(*cut)
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > MEMO_WORDS:
-            self.known, new = {}, list(words)
-        if new:
-            pairs = [letters_and_mark(w) for w in new]
-            self._learn([w for w in set().union(*pairs) if w not in self.known])
-            self.known.update([(w, self.known[letters] + self.known[mark]) for w, (letters, mark) in zip(new, pairs)])
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        out, left = [b""] * len(texts), range(len(texts))
+        if self.plain and texts:
+            ids, edges, unsure = self.plain.encode(texts)
+            ids, edges = ids.astype(f"<u{self.width}").tobytes(), (edges * self.width).tolist()
+            out = [ids[a:b] for a, b in zip(edges, edges[1:])]
+            left = [i for i, t in enumerate(texts) if unsure[i] or any(s in t for s in self.special)]
+        for i, found in zip(left, self.tokenizer.encode_batch([texts[i] for i in left], add_special_tokens=False)):
+            out[i] = np.array(found.ids, dtype=f"<u{self.width}").tobytes()
+        return out
 
 
 @lru_cache(maxsize=1)
 def word_ids(definition: str) -> WordIds:
-    """Tasks that run one after the other in a Python process share the words."""
+    """Tasks that run one after the other in a Python process share the vocabulary."""
     return WordIds(definition)
 
 
